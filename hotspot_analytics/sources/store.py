@@ -85,24 +85,39 @@ def current_version(spark: SparkSession, root: str, table: str) -> int | None:
     return int(text.strip()) if text else None
 
 
-def write_snapshot(df: DataFrame, root: str, table: str) -> str:
-    """Write ``df`` as the next version of ``table`` and publish it.
+def snapshot_versions(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Versions of ``table`` whose folders exist."""
+    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{root}/{table}")
+                  if d.startswith("v=") and d.split("=", 1)[1].isdigit())
 
-    The new version goes to a fresh folder; the pointer is rewritten only after
-    the data is complete, so readers see either the old or the new snapshot.
+
+def write_snapshot(df: DataFrame, root: str, table: str, version: int | None = None) -> str:
+    """Write ``df`` as a version of ``table`` and publish it.
+
+    Without ``version`` the next number after the published one is used. A
+    given version (for instance a load's sequence number) is rewritten when
+    the load is replayed. The pointer is rewritten only after the data is
+    complete, so readers see either the old or the new snapshot.
     """
     spark = df.sparkSession
-    cur = current_version(spark, root, table)
-    nxt = 1 if cur is None else cur + 1
-    path = f"{root}/{table}/v={nxt}"
+    if version is None:
+        cur = current_version(spark, root, table)
+        version = 1 if cur is None else cur + 1
+    path = f"{root}/{table}/v={version}"
     df.write.mode("overwrite").parquet(path)
-    write_text(spark, f"{root}/{table}/_current", str(nxt))
+    write_text(spark, f"{root}/{table}/_current", str(version))
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The published version of ``table``, or None when it was never written."""
-    v = current_version(spark, root, table)
+def read_snapshot(spark: SparkSession, root: str, table: str,
+                  before: int | None = None) -> DataFrame | None:
+    """The published version of ``table`` (or the newest one older than
+    ``before``), or None when there is none."""
+    if before is None:
+        v = current_version(spark, root, table)
+    else:
+        older = [x for x in snapshot_versions(spark, root, table) if x < before]
+        v = older[-1] if older else None
     if v is None:
         return None
     return spark.read.parquet(f"{root}/{table}/v={v}")
@@ -142,13 +157,37 @@ def _manifest(spark: SparkSession, table_path: str) -> list[str] | None:
     return None if text is None else json.loads(text)["partitions"]
 
 
+def _split_base(entry: str) -> tuple[str, str]:
+    """Split a manifest entry into its base folder and its ``name=value`` part."""
+    parts = entry.split("/")
+    i = next(k for k, p in enumerate(parts) if "=" in p)
+    return "/".join(parts[:i]), "/".join(parts[i:])
+
+
 def read_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
-    """A partitioned table, restricted to its manifest's folders when it has one."""
+    """A partitioned table, restricted to its manifest's folders when it has one.
+
+    Rewritten partitions live under ``_rewrites/<tag>/`` with the same
+    ``name=value`` folders, so each base is read with its own ``basePath`` and
+    the reads are unioned.
+    """
     parts = _manifest(spark, table_path)
     if parts is None:
         return spark.read.parquet(table_path)
-    return spark.read.option("basePath", table_path).parquet(
-        *[f"{table_path}/{p}" for p in parts])
+    groups: dict[str, list[str]] = {}
+    for entry in parts:
+        base, rel = _split_base(entry)
+        groups.setdefault(base, []).append(rel)
+    frames = []
+    for base, rels in sorted(groups.items()):
+        root = f"{table_path}/{base}" if base else table_path
+        frames.append(spark.read.option("basePath", root).parquet(*[f"{root}/{r}" for r in rels]))
+    if not frames:
+        return spark.read.parquet(table_path).limit(0)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
 
 
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +201,8 @@ def _leaf_partitions(spark: SparkSession, table_path: str) -> list[str]:
         return parts
     out = []
     for top in list_dirs(spark, table_path):
+        if "=" not in top:
+            continue
         subs = [s for s in list_dirs(spark, f"{table_path}/{top}") if "=" in s]
         out.extend(f"{top}/{s}" for s in subs) if subs else out.append(top)
     return [p for p in out if "=" in p.split("/")[0]]
@@ -170,14 +211,29 @@ def _leaf_partitions(spark: SparkSession, table_path: str) -> list[str]:
 def rewrite_partitions(spark: SparkSession, table_path: str, keep_row, touched: list[str],
                        dropped: list[str], tag: str) -> list[str]:
     """Rewrite ``touched`` partitions with only the rows where ``keep_row`` holds,
-    leave ``dropped`` out, and publish a manifest of the resulting folders."""
+    leave ``dropped`` out, and publish a manifest of the resulting folders.
+
+    All touched partitions of one base folder are rewritten by a single job
+    into ``_rewrites/<tag>/`` with the same partition folders; untouched
+    partitions are referenced as they are.
+    """
     live = _leaf_partitions(spark, table_path)
     new_parts = [p for p in live if p not in touched and p not in dropped]
+    groups: dict[str, list[str]] = {}
     for part in touched:
-        rows = spark.read.parquet(f"{table_path}/{part}").where(keep_row)
-        target = f"{part}-{tag}"
-        rows.write.mode("overwrite").parquet(f"{table_path}/{target}")
-        new_parts.append(target)
+        base, rel = _split_base(part)
+        groups.setdefault(base, []).append(rel)
+    target_root = f"{table_path}/_rewrites/{tag}"
+    for base, rels in sorted(groups.items()):
+        source = f"{table_path}/{base}" if base else table_path
+        part_cols = [kv.split("=", 1)[0] for kv in rels[0].split("/")]
+        rows = (spark.read.option("basePath", source).parquet(*[f"{source}/{r}" for r in rels])
+                .where(keep_row))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*part_cols).parquet(target_root))
+        for rel in rels:
+            if exists(spark, f"{target_root}/{rel}"):
+                new_parts.append(f"_rewrites/{tag}/{rel}")
     write_text(spark, f"{table_path}/_manifest.json", json.dumps({"partitions": sorted(new_parts)}))
     return sorted(new_parts)
 
@@ -201,7 +257,7 @@ def retain_facts(spark: SparkSession, root: str, as_of: dt.datetime | str,
     live = _leaf_partitions(spark, table)
 
     def month_of(part: str) -> str:
-        return part.split("/")[0].split("=", 1)[1]
+        return _split_base(part)[1].split("/")[0].split("=", 1)[1]
 
     dropped = [p for p in live if month_of(p) < cut_month]
     touched = [p for p in live if month_of(p) == cut_month]
@@ -229,7 +285,7 @@ def retain_summary_partitions(spark: SparkSession, table_path: str, as_of: dt.da
     """Drop date partitions of a summary table that lie before the 5-year cut-off."""
     cutoff = retention_cutoff(as_of, years).date().isoformat()
     live = _leaf_partitions(spark, table_path)
-    dropped = [p for p in live if p.split("/")[0].split("=", 1)[1] < cutoff]
+    dropped = [p for p in live if _split_base(p)[1].split("/")[0].split("=", 1)[1] < cutoff]
     return rewrite_partitions(spark, table_path, F.lit(True), [], dropped, "retained")
 
 
@@ -258,7 +314,8 @@ def cascade_delete(spark: SparkSession, root: str, ids: list[int]) -> dict:
                .select(F.input_file_name().alias("f")).distinct())
         files = [r["f"] for r in hit.collect()]
         live = _leaf_partitions(spark, path)
-        touched = sorted({p for p in live for f in files if f"/{p}/" in f})
+        touched = sorted({p for p in live for f in files if f"/{_split_base(p)[1]}/" in f
+                          and (not _split_base(p)[0] or f"/{_split_base(p)[0]}/" in f)})
         keep = F.col("hotspot_id").isNull() | ~F.col("hotspot_id").isin(*[F.lit(i) for i in ids])
         result[table] = rewrite_partitions(spark, path, keep, touched, [], "without-deleted")
     return result
