@@ -156,32 +156,34 @@ def start_daily_stats(conns: DataFrame, out: str, checkpoint: str,
     """Maintain per (date, hotspot) connections, distinct devices and bytes.
 
     Each micro-batch is reduced to per (date, hotspot, MAC) partials written
-    under its epoch; then only the dates it touched are recomputed from all
-    partials of those dates and replaced in the output (partitioned by date).
-    Late facts simply touch an older date.
+    under its epoch and month; then only the months it touched are recomputed
+    from all partials of those months and replaced in the output, which is
+    partitioned by month. Late facts simply touch an older month.
     """
     spark = conns.sparkSession
     partials = f"{out}/_partials"
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        part = (batch.groupBy(utc_date("timestamp").alias("connection_date"), "hotspot_id",
-                              "src_mac")
+        day = utc_date("timestamp")
+        part = (batch.groupBy(day.alias("connection_date"), "hotspot_id", "src_mac")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("packet_size").alias("b"))
+                .withColumn("month", F.date_format("connection_date", "yyyy_MM"))
                 .withColumn("epoch", F.lit(epoch)))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("connection_date", "epoch").parquet(partials))
-        dates = [r[0] for r in part.select("connection_date").distinct().collect()]
-        if not dates:
+         .partitionBy("month", "epoch").parquet(partials))
+        months = [r[0] for r in spark.read.parquet(partials).where(F.col("epoch") == epoch)
+                  .select("month").distinct().collect()]
+        if not months:
             return
         allp = spark.read.parquet(partials).where(
-            F.col("connection_date").isin(*[F.lit(d) for d in dates])
-            & (F.col("epoch") <= epoch))
-        stats = (allp.groupBy("connection_date", "hotspot_id")
+            F.col("month").isin(*months) & (F.col("epoch") <= epoch))
+        stats = (allp.groupBy("month", "connection_date", "hotspot_id")
                  .agg(F.sum("n").cast("long").alias("connection_count"),
                       F.count_distinct("src_mac").alias("unique_users"),
                       F.sum("b").cast("long").alias("total_bytes")))
-        (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("connection_date").parquet(f"{out}/stats"))
+        (stats.repartition("month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month")
+         .parquet(f"{out}/stats"))
 
     return _start(conns, checkpoint, trigger, "append", merge)
 
