@@ -107,7 +107,9 @@ def read_log_tree(spark: SparkSession, roots: list[str] | str, recursive: bool =
             plain = re.sub(r"^file:(//)?", "", base)
             if "://" not in plain:
                 plain = os.path.abspath(plain)
-            rel = F.split(F.expr(f"substring(file, {len(plain) + 2})"), "/").getItem(0)
+            below = F.expr(f"substring(file, {len(plain) + 2})")
+            raw = raw.where(F.instr(below, "/") > 0)
+            rel = F.split(below, "/").getItem(0)
         else:
             raw = scan_text(spark, [f"{base}/*/{glob}"], glob=glob)
             rel = F.regexp_extract("file", r"([^/]+)/[^/]+$", 1)
@@ -152,7 +154,7 @@ def list_log_directories(spark: SparkSession, roots: list[str] | str) -> DataFra
         if not _exists(spark, root):
             continue
         df = (spark.read.format("binaryFile").option("pathGlobFilter", "*.log")
-              .load(f"{root.rstrip('/')}/*/").select("path"))
+              .load(f"{root.rstrip('/')}/*/*.log").select("path"))
         frames.append(df.select(
             F.regexp_extract(_path_text(F.col("path")), r"([^/]+)/[^/]+$", 1).alias("directory")))
     if not frames:

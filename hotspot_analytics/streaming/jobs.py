@@ -313,25 +313,26 @@ def log_text_stream(spark: SparkSession, root: str, glob: str = "*.log",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw lines of closed log files under ``<root>/<hotspot>/`` as a stream.
 
-    Rows carry the file path, mtime, split start and scan position; line
-    numbers are assigned per micro-batch by ``number_batch_lines``.
+    Rows carry the file path, mtime and split start; line numbers are
+    assigned per micro-batch by ``number_batch_lines``.
     """
     reader = spark.readStream.format("text").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(f"{root.rstrip('/')}/*/")
+    df = reader.load(f"{root.rstrip('/')}/*/{glob}")
     return df.select(
         F.make_valid_utf8("value").alias("line"),
         F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("file"),
         F.col("_metadata.file_modification_time").alias("mtime"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"))
+        F.col("_metadata.file_block_start").alias("_block"))
 
 
 def number_batch_lines(batch: DataFrame) -> DataFrame:
     """Numbered lines (``file, directory, mtime, line_no, line``) of one micro-batch
-    of whole files, by the same split-offset method as the batch reader."""
+    of whole files, by the same split-offset method as the batch reader: the
+    micro-batch is a plain file scan, so the scan position is taken here."""
     from ..sources.logs import number_lines
+    batch = batch.withColumn("_pos", F.monotonically_increasing_id())
     return number_lines(batch).select(
         "file", F.regexp_extract("file", r"([^/]+)/[^/]+$", 1).alias("directory"),
         "mtime", "line_no", "line")
