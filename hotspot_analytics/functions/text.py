@@ -20,6 +20,9 @@ WS_BODY = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 WS = f"[{WS_BODY}]"
+# The same set as literal characters, for btrim.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 NOT_WS = f"[^{WS_BODY}]"
 NOT_WS_COMMA = f"[^{WS_BODY},]"
 # A word character: a Unicode letter or number, or underscore.
@@ -29,7 +32,7 @@ WORD = r"[\p{L}\p{N}_]"
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs and CR included)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_blank(col: Column | str) -> Column:

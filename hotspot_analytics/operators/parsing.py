@@ -25,34 +25,42 @@ from ..functions.time import syslog_timestamp
 # per-group extraction path, so it can never corrupt a field.
 _SEP = "\u0001"
 
-_HEAD = (
-    f"^({WORD}{{3}}){WS}+([0-9]{{1,2}}){WS}+([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}}){WS}+"
-    f"({NOT_WS}+){WS}+srcnat:{WS}+in:({NOT_WS}+){WS}+"
-)
-_STATE_MAC = (
-    f"connection-state:({NOT_WS_COMMA}+),?{WS}+"
-    f"src-mac{WS}+({NOT_WS_COMMA}+),?{WS}+"
-)
-_LEN = f"len{WS}+([0-9]+)"
+def _grammar(lenient: bool) -> str:
+    """The line grammar as a Java regular expression.
+
+    In the strict grammar no quantifier can usefully give characters back
+    (each is followed by a character its class excludes), so they are
+    possessive: same matches, linear time even on long junk lines. The
+    tolerant grammar needs backtracking to find the longest protocol value
+    when commas are missing, so its quantifiers stay greedy.
+    """
+    q = "+" if lenient else "++"
+    head = (
+        f"^({WORD}{{3}}){WS}{q}([0-9]{{1,2}}){WS}{q}([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}}){WS}{q}"
+        f"({NOT_WS}{q}){WS}{q}srcnat:{WS}{q}in:({NOT_WS}{q}){WS}{q}"
+    )
+    out = f"out:([^,]{q}),?{WS}{q}" if lenient else f"out:({NOT_WS_COMMA}{q}),?{WS}{q}"
+    state_mac = (
+        f"connection-state:({NOT_WS_COMMA}{q}),?{WS}{q}"
+        f"src-mac{WS}{q}({NOT_WS_COMMA}{q}),?{WS}{q}"
+    )
+    comma = ",?" if lenient else ","
+    tail = f"proto{WS}{q}([^,]{q}){comma}{WS}{q}([^,]{q}){comma}{WS}{q}len{WS}{q}([0-9]{q})"
+    return head + out + state_mac + tail
+
 
 # Strict grammar: out value without whitespace or comma; commas after the
 # protocol and the endpoints are required.
-STRICT_PATTERN = (
-    _HEAD + f"out:({NOT_WS_COMMA}+),?{WS}+" + _STATE_MAC
-    + f"proto{WS}+([^,]+),{WS}+([^,]+),{WS}+" + _LEN
-)
+STRICT_PATTERN = _grammar(lenient=False)
 # Tolerant grammar: the out value may hold spaces, and the commas after the
 # protocol and the endpoints are optional.
-LENIENT_PATTERN = (
-    _HEAD + f"out:([^,]+),?{WS}+" + _STATE_MAC
-    + f"proto{WS}+([^,]+),?{WS}+([^,]+),?{WS}+" + _LEN
-)
+LENIENT_PATTERN = _grammar(lenient=True)
 _GROUPS = ["mon", "day", "hh", "mi", "ss", "host", "in_interface", "out_interface",
            "connection_state", "src_mac", "protocol", "endpoints", "len_digits"]
 
 # The first ``a.b.c.d:port->a.b.c.d:port`` inside the endpoints value.
 ENDPOINT_PATTERN = (
-    r"([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+):([0-9]+)->([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+):([0-9]+)"
+    r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++):([0-9]++)->([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++):([0-9]++)"
 )
 _EP_GROUPS = ["src_ip", "src_port_digits", "dst_ip", "dst_port_digits"]
 
@@ -67,6 +75,19 @@ LENGTH_LIMITS = [("src_mac", 17), ("protocol", 10), ("connection_state", 50),
 REJECT_REASONS = ["format", "timestamp", "endpoints"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound; a small input stored as one file part would run in a
+    single task. A large input already has many splits and is left as it is,
+    so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _group_array(df: DataFrame, text: str, pattern: str, n: int, search: bool,
                  out: str) -> DataFrame:
     """Add column ``out``: the ``n`` match groups of ``pattern`` in column ``text``
@@ -98,7 +119,7 @@ def parse_stage(lines: DataFrame, year: int, lenient: bool = False) -> DataFrame
     signed 32 bits become null.
     """
     pattern = LENIENT_PATTERN if lenient else STRICT_PATTERN
-    staged = lines.withColumn("raw_line", strip_ws(F.coalesce(F.col("line"), F.lit(""))))
+    staged = spread(lines).withColumn("raw_line", strip_ws(F.coalesce(F.col("line"), F.lit(""))))
     staged = _group_array(staged, "raw_line", pattern, len(_GROUPS), False, "_g")
     g = {k: F.get(F.col("_g"), i) for i, k in enumerate(_GROUPS)}
     staged = staged.withColumn("_endpoints", g["endpoints"])
