@@ -55,27 +55,16 @@ def _next_ids(new_rows: DataFrame, existing_ids: DataFrame, order: list[str]) ->
     return (new_rows.withColumn("id", (F.lit(base) + F.row_number().over(w)).cast("long")))
 
 
-def hotspot_ids_for_names(names: DataFrame, hotspots: DataFrame) -> DataFrame:
-    """``(name, hotspot_id, is_new)`` for each distinct name.
+def assign_hotspot_ids(parsed: DataFrame, hotspots: DataFrame) -> DataFrame:
+    """Add ``hotspot_id`` to parsed facts by exact host name.
 
-    A name equal (case-sensitively) to a stored name takes its id; other names
-    get fresh ids above the stored maximum, numbered in name order.
+    ``hotspots`` must already hold every host name (see ``register_hotspots``,
+    which gives unseen names fresh ids); the dimension is broadcast after a
+    size check.
     """
-    distinct = names.select("name").where(F.col("name").isNotNull()).distinct()
-    stored = hotspots.select("id", "name")
-    known = distinct.join(stored, "name", "inner").select(
-        "name", F.col("id").alias("hotspot_id"), F.lit(False).alias("is_new"))
-    unknown = distinct.join(stored, "name", "left_anti")
-    fresh = _next_ids(unknown, hotspots, ["name"]).select(
-        "name", F.col("id").alias("hotspot_id"), F.lit(True).alias("is_new"))
-    return known.unionByName(fresh)
-
-
-def assign_hotspot_ids(parsed: DataFrame, hotspots: DataFrame) -> DataFrame:
-    """Add ``hotspot_id`` to parsed facts by exact host name, new names numbered fresh."""
-    ids = hotspot_ids_for_names(parsed.select(F.col("hotspot_name").alias("name")), hotspots)
-    ids = bounded_broadcast(ids.select(F.col("name").alias("_name"), "hotspot_id"))
-    return parsed.join(ids, parsed["hotspot_name"] == ids["_name"], "left").drop("_name")
+    dim = bounded_broadcast(hotspots.select(F.col("name").alias("_name"),
+                                            F.col("id").alias("hotspot_id")))
+    return parsed.join(dim, parsed["hotspot_name"] == dim["_name"], "left").drop("_name")
 
 
 def register_hotspots(hotspots: DataFrame, facts: DataFrame) -> DataFrame:

@@ -156,6 +156,7 @@ def browse_users(users: DataFrame, conns: DataFrame, hotspots: DataFrame,
         df = df.where(utc_date("last_seen") == F.lit(as_date(date)))
     df = with_hotspot_name(df, hotspots)
     paged = paginate(df, [F.col("last_seen").desc(), F.col("id").desc()], page, page_size)
+    # The page holds at most page_size rows, so both hints below are bounded.
     keys = F.broadcast(paged.select(F.col("mac_address").alias("src_mac"),
                                     F.col("hotspot_id").alias("_h")).distinct())
     facts = conns if hotspot_id is None else conns.where(F.col("hotspot_id") == hotspot_id)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.network import octet_over_255
 from ..functions.text import NOT_WS, NOT_WS_COMMA, WORD, WS, is_blank, strip_ws
 from ..functions.time import syslog_timestamp
+from .entities import bounded_broadcast
 
 # Separator used to splice match groups; lines containing it take the slower
 # per-group extraction path, so it can never corrupt a field.
@@ -80,8 +81,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound; a small input stored as one file part would run in a
     single task. A large input already has many splits and is left as it is,
-    so this never adds a shuffle at scale.
+    so this never adds a shuffle at scale. Streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -175,8 +178,8 @@ def canonical_host(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     folded = (aliases.where(F.col("alias").isNotNull())
               .groupBy(F.lower("alias").alias("_alias_key"))
               .agg(F.min_by("hotspot_name", "alias").alias("_canonical")))
-    joined = parsed.join(F.broadcast(folded),
-                         F.lower(parsed["hotspot_name"]) == folded["_alias_key"], "left")
+    folded = bounded_broadcast(folded)
+    joined = parsed.join(folded, F.lower(parsed["hotspot_name"]) == folded["_alias_key"], "left")
     return joined.withColumn(
         "hotspot_name", F.coalesce(F.col("_canonical"), F.col("hotspot_name"))
     ).drop("_alias_key", "_canonical")

@@ -141,5 +141,6 @@ def unregistered_host_traffic(spark: SparkSession, tables_dir: str, year: int =
                      F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
     folded = (hotspots.groupBy(F.lower("name").alias("_k"))
               .agg(F.min("id").alias("case_match_id")))
-    return (per_host.join(F.broadcast(folded), F.lower(per_host["host"]) == folded["_k"], "left")
+    folded = E.bounded_broadcast(folded)
+    return (per_host.join(folded, F.lower(per_host["host"]) == folded["_k"], "left")
             .drop("_k"))
