@@ -86,6 +86,19 @@ def register_hotspots(hotspots: DataFrame, facts: DataFrame) -> DataFrame:
     return hotspots.select(*HOTSPOT_COLUMNS).unionByName(new_rows)
 
 
+def with_display_name(df: DataFrame, aliases: DataFrame, col: str = "name") -> DataFrame:
+    """Add ``display_name``: the friendly label of the alias whose stored name or
+    spelling equals ``col``, else ``col`` itself."""
+    by_alias = aliases.select(F.col("alias").alias("_k"), "display_name")
+    by_name = aliases.select(F.col("hotspot_name").alias("_k"), "display_name")
+    labels = (by_alias.unionByName(by_name).where(F.col("display_name").isNotNull())
+              .groupBy("_k").agg(F.min("display_name").alias("_label")))
+    labels = bounded_broadcast(labels)
+    return (df.join(labels, df[col] == labels["_k"], "left")
+            .withColumn("display_name", F.coalesce(F.col("_label"), F.col(col)))
+            .drop("_k", "_label"))
+
+
 def resolve_hotspot_ids(parsed: DataFrame, hotspots: DataFrame, ignore_case: bool = False,
                         keep_unknown: bool = False) -> DataFrame:
     """Map each parsed line's host to a stored hotspot id.

@@ -195,10 +195,19 @@ def legal_report(conns: DataFrame, hotspots: DataFrame, start: dt.date | str,
         "dst_ip", "dst_port", "protocol")
 
 
-def list_hotspots(hotspots: DataFrame) -> DataFrame:
-    """All hotspots by name (binary order), then id."""
-    return hotspots.orderBy("name", "id").select(
-        "id", "name", "location", "ip_range", "status", "created_at", "updated_at")
+def list_hotspots(hotspots: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """All hotspots by name (binary order), then id.
+
+    With ``aliases`` a ``display_name`` and a ``status_label`` (active or
+    passive) are added for display.
+    """
+    cols = ["id", "name", "location", "ip_range", "status", "created_at", "updated_at"]
+    if aliases is None:
+        return hotspots.orderBy("name", "id").select(*cols)
+    from .entities import with_display_name
+    return (with_display_name(hotspots, aliases)
+            .withColumn("status_label", hotspot_status_label())
+            .orderBy("name", "id").select(*cols, "display_name", "status_label"))
 
 
 def recent_connections(conns: DataFrame, limit: int = 10) -> DataFrame:

@@ -38,9 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming checkpoints under it. When the setting
-    is absent (a local run), a fresh folder is made and recorded in the session.
+    is absent in a local-mode session, a fresh folder is made and recorded in
+    the session; on a cluster the setting is required, since a folder on one
+    machine is not visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     if not root:
         root = tempfile.mkdtemp(prefix="hotspot-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -337,8 +337,12 @@ def search_documents(facts: DataFrame) -> DataFrame:
 
 
 def write_search_documents(docs: DataFrame, path: str) -> None:
-    """JSON documents in one folder per day label; rewriting a day replaces its folder."""
-    (docs.repartition("day").write.mode("overwrite")
+    """JSON documents in one folder per day label; rewriting a day replaces its folder.
+
+    Range partitioning on (day, time) splits a busy day over several tasks
+    instead of sending each day to one.
+    """
+    (docs.repartitionByRange("day", "timestamp_text").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").json(path))
 
 

@@ -186,3 +186,12 @@ def test_usage_trend_does_not_bridge_gaps(spark):
     rows = {(r["month"]): r for r in R.usage_trend(monthly).collect()}
     assert rows[2]["connections_change"] == 1.0 and rows[2]["bytes_change"] == -1.0
     assert rows[4]["prev_connections"] is None and rows[4]["connections_change"] is None
+
+
+def test_display_names(spark):
+    h = hotspots(spark, [(1, "stadium.example.net", "active"), (2, "kiosk", None)])
+    aliases = spark.createDataFrame([("Stadium", "stadium.example.net", "Stadium")],
+                                    "alias string, hotspot_name string, display_name string")
+    rows = {r["id"]: (r["display_name"], r["status_label"])
+            for r in L.list_hotspots(h, aliases).collect()}
+    assert rows == {1: ("Stadium", "active"), 2: ("kiosk", "passive")}

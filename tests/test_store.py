@@ -140,3 +140,15 @@ def test_device_ids_are_stable_and_above_serial_range(spark):
     a = df.select(E.device_id(F.col("m"), F.col("h"))).first()[0]
     b = df.select(E.device_id(F.col("m"), F.col("h"))).first()[0]
     assert a == b and a >= 1 << 62
+
+
+def test_user_merge_refuses_a_replayed_batch(spark, workdir):
+    root = f"{workdir}/store"
+    facts = spark.createDataFrame(
+        [(1, 1, dt.datetime(2025, 1, 1, tzinfo=UTC), "02:00:00:00:00:01", 10)],
+        "id bigint, hotspot_id bigint, timestamp timestamp, src_mac string, packet_size int")
+    assert I.merge_user_batch(spark, root, facts, "b1")
+    assert not I.merge_user_batch(spark, root, facts, "b1")
+    rows = S.read_snapshot(spark, root, "users").collect()
+    assert [(r["total_connections"], r["total_bytes"]) for r in rows] == [(1, 10)]
+    assert S.current_version(spark, root, "users") == 1
