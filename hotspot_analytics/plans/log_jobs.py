@@ -65,9 +65,13 @@ def preview_parse(spark: SparkSession, tables_dir: str, n: int = 10, year: int =
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
-    """Per file counts of a load; the rows are appended to the audit log as JSON."""
-    audit = P.ingest_audit(_lines(spark, tables_dir), year)
+    """Per file counts of a load; the rows are appended to the audit log as JSON.
+
+    The counts (one row per file) are checkpointed once, so the audit write
+    and the returned rows do not parse the lines twice.
+    """
     root = new_work_dir(spark, "audit")
+    audit = P.ingest_audit(_lines(spark, tables_dir), year).checkpoint()
     S.append_audit(P.audit_log_rows(audit, ts_lit(dt.datetime(2025, 7, 1, tzinfo=UTC))),
                    root, "audit")
     return audit
