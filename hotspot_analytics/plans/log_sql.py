@@ -230,3 +230,24 @@ plan AS (
 SELECT l.file, l.line_no, l.line FROM log_lines l JOIN plan p ON p.file = l.file
 WHERE p.after IS NOT NULL AND l.line_no > p.after
 """
+
+# Streaming loader: tolerant parse, aliases, directories upserted as hotspots
+# first (new ones numbered after the stored maximum in name order), then hosts
+# still unknown numbered after those.
+STREAM_INGEST_LOGS_SQL = _LENIENT_ALIASED + """
+, acc AS (SELECT * FROM lv WHERE reject_reason IS NULL),
+dirs AS (
+  SELECT name, (SELECT max(id) FROM hotspots) + row_number() OVER (ORDER BY name COLLATE "C") AS id
+  FROM (SELECT DISTINCT directory AS name FROM log_lines
+        WHERE directory NOT IN (SELECT name FROM hotspots))),
+known AS (SELECT name, id FROM hotspots UNION ALL SELECT name, id FROM dirs),
+hosts AS (
+  SELECT name, (SELECT max(id) FROM known) + row_number() OVER (ORDER BY name COLLATE "C") AS id
+  FROM (SELECT DISTINCT hotspot_name AS name FROM acc
+        WHERE hotspot_name NOT IN (SELECT name FROM known))),
+ids AS (SELECT * FROM known UNION ALL SELECT * FROM hosts)
+SELECT acc.file, acc.line_no, ids.id AS hotspot_id, acc.hotspot_name, acc."timestamp",
+       acc.in_interface, acc.out_interface, acc.connection_state, acc.src_mac, acc.protocol,
+       acc.src_ip, acc.src_port, acc.dst_ip, acc.dst_port, acc.packet_size
+FROM acc LEFT JOIN ids ON ids.name = acc.hotspot_name
+"""

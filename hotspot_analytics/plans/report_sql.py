@@ -360,3 +360,42 @@ m AS (
 SELECT ipn.id, ipn.src_ip, m.range_id, m.network, m.location, m.isp
 FROM ipn LEFT JOIN m ON m.id = ipn.id AND m.k = 1
 """
+
+STREAM_DASHBOARD_SQL = """
+SELECT count(*) AS total_connections, CAST(coalesce(sum(packet_size), 0) AS BIGINT) AS total_bytes,
+       count(DISTINCT src_mac) AS unique_devices,
+       (SELECT list({'protocol': protocol, 'count': n} ORDER BY n DESC, protocol ASC NULLS LAST)
+        FROM (SELECT protocol, count(*) AS n FROM connections GROUP BY protocol)) AS protocol_counts,
+       (SELECT list(id ORDER BY "timestamp" DESC, id DESC)
+        FROM (SELECT id, "timestamp" FROM connections ORDER BY "timestamp" DESC, id DESC LIMIT 10))
+         AS newest_ids
+FROM connections
+"""
+
+
+def _top_list_sql(column: str, name: str) -> str:
+    return f"""
+{name}_c AS (
+  SELECT hotspot_id, d, CAST({column} AS VARCHAR) AS value, count(*) AS count FROM f
+  WHERE {column} IS NOT NULL GROUP BY 1, 2, 3),
+{name}_r AS (
+  SELECT *, row_number() OVER (PARTITION BY hotspot_id, d ORDER BY count DESC, value COLLATE "C")
+         AS rk FROM {name}_c),
+{name} AS (
+  SELECT hotspot_id, d, list({{'value': value, 'count': count}} ORDER BY rk) AS lst
+  FROM {name}_r WHERE rk <= 5 GROUP BY 1, 2)"""
+
+
+DAILY_SUMMARIES_SQL = """
+WITH f AS (
+  SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS d FROM connections
+  WHERE hotspot_id IS NOT NULL),
+base AS (
+  SELECT hotspot_id, d, count(*) AS total_connections, count(DISTINCT src_mac) AS unique_users,
+         CAST(coalesce(sum(packet_size), 0) AS BIGINT) AS total_bytes
+  FROM f GROUP BY 1, 2),""" + _top_list_sql("protocol", "tp") + "," + _top_list_sql("dst_ip", "td") + """
+SELECT base.hotspot_id, base.d AS date, total_connections, unique_users, total_bytes,
+       coalesce(tp.lst, []) AS top_protocols, coalesce(td.lst, []) AS top_destinations
+FROM base LEFT JOIN tp ON tp.hotspot_id = base.hotspot_id AND tp.d = base.d
+LEFT JOIN td ON td.hotspot_id = base.hotspot_id AND td.d = base.d
+"""
