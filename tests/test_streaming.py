@@ -100,3 +100,55 @@ def test_log_ingest_stream_from_files(spark, workdir):
     assert {r["hotspot_name"] for r in facts} == {"cafe", "stadium.example.net"}
     assert {r["hotspot_id"] for r in facts if r["hotspot_name"] == "stadium.example.net"} == {1}
     assert sorted({r["line_no"] for r in facts}) == [1, 2, 3, 4]
+
+
+def test_log_ingest_replay_after_crash_changes_nothing(spark, workdir):
+    from hotspot_analytics.operators import entities as E
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    src = f"{workdir}/lines"
+    for i in range(3):
+        lines.where(F.pmod(F.xxhash64("file"), F.lit(3)) == i).write.parquet(f"{src}/part{i}")
+    store = f"{workdir}/store"
+    S.write_snapshot(spark.read.parquet(f"{data_dir('sf0.001')}/hotspots.parquet"), store,
+                     "hotspots", 1)
+    users = spark.read.parquet(f"{data_dir('sf0.001')}/users.parquet").select(*E.USER_COLUMNS)
+    S.write_snapshot(users, store, "users", 1)
+    aliases = spark.read.parquet(f"{data_dir('sf0.001')}/host_aliases.parquet")
+    ck = f"{workdir}/ck"
+
+    def run():
+        stream = _stream(spark, src, lines.schema)
+        J.start_log_ingest(stream, store, ck, 2025, aliases, trigger=None).awaitTermination()
+
+    def tables():
+        facts = sorted((tuple(r) for r in S.read_facts(spark, store)
+                        .select("file", "line_no", "hotspot_id", "timestamp").collect()), key=sort_key)
+        devices = sorted((tuple(r) for r in S.read_snapshot(spark, store, "users")
+                          .select("mac_address", "hotspot_id", "total_connections").collect()),
+                         key=sort_key)
+        return facts, devices
+
+    run()
+    first = tables()
+    commits = sorted(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    assert len(commits) == 3
+    last = commits[-1]
+    def drop_commit():
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(f"{ck}/commits/{name}"):
+                os.remove(f"{ck}/commits/{name}")
+
+    # Crash after the side effects but before the commit: the batch is replayed.
+    drop_commit()
+    run()
+    assert tables() == first
+    # Crash before the batch was published: it is rebuilt from the versions before it.
+    drop_commit()
+    for name in (f"epoch-{last}", f".epoch-{last}.crc"):
+        if os.path.exists(f"{store}/batches/{name}"):
+            os.remove(f"{store}/batches/{name}")
+    run()
+    assert tables() == first
+    assert len(first[0]) == lines.count() - spark.read.parquet(
+        f"{store}/quarantine").count() - sum(
+        1 for r in lines.collect() if not r["line"].strip())
