@@ -152,3 +152,16 @@ def test_user_merge_refuses_a_replayed_batch(spark, workdir):
     rows = S.read_snapshot(spark, root, "users").collect()
     assert [(r["total_connections"], r["total_bytes"]) for r in rows] == [(1, 10)]
     assert S.current_version(spark, root, "users") == 1
+
+
+def test_invalid_bytes_and_crlf(spark, workdir):
+    # Made-up bytes for the test: an invalid UTF-8 sequence inside a line, CRLF endings.
+    path = f"{workdir}/cafe/raw.log"
+    os.makedirs(os.path.dirname(path))
+    good = LINE.format(s=1, host="cafe", m=1).encode()
+    with open(path, "wb") as f:
+        f.write(good + b"\r\n" + b"junk \xff\xfe text\r\n" + good + b"\r\n")
+    rows = sorted((r["line_no"], r["line"]) for r in LG.read_log_lines(spark, path).collect())
+    assert [n for n, _ in rows] == [1, 2, 3]
+    assert rows[0][1] == good.decode() and rows[2][1] == good.decode()
+    assert "�" in rows[1][1] and rows[1][1].startswith("junk ")
