@@ -118,8 +118,11 @@ def raw_lines_to_daily_stats(spark: SparkSession, tables_dir: str, year: int = Y
 
 
 def incremental_log_load(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
-    """Lines not yet loaded according to the file ledger; loads them and publishes
-    the new ledger after the facts."""
+    """Lines not yet loaded according to the file ledger.
+
+    The job also loads them into a fresh store and publishes the new ledger
+    only after the facts are written.
+    """
     lines = _lines(spark, tables_dir)
     ledger = load_table(spark, tables_dir, "file_ledger")
     todo = I.unprocessed_lines(lines, ledger).select("file", "line_no", "line")
