@@ -344,10 +344,11 @@ def traffic_anomalies(conns: DataFrame, baseline_days: int = 28, min_history: in
 
     For each entity and UTC day, connections and bytes are compared with the
     mean and standard deviation of the same entity over the preceding
-    ``baseline_days`` days (days without traffic count as zero are not
-    imputed; only days with traffic form the baseline). A day is flagged when
-    it has at least ``min_history`` baseline days and its connections lie more
-    than ``threshold`` standard deviations from the mean. The window runs over
+    ``baseline_days`` days; only days with traffic form the baseline (no
+    zero days are imputed). A day is flagged when it has at least
+    ``min_history`` baseline days and its connections lie more than
+    ``threshold`` spreads from the mean, the spread being the standard
+    deviation but at least the square root of the mean. The window runs over
     daily aggregates, so each partition holds one row per entity and day.
     """
     def score(entity_type: str, key: Column, facts: DataFrame) -> DataFrame:
@@ -363,8 +364,12 @@ def traffic_anomalies(conns: DataFrame, baseline_days: int = 28, min_history: in
             F.avg("connections").over(w).alias("mean_connections"),
             F.stddev_samp("connections").over(w).alias("std_connections"),
             F.avg("bytes").over(w).alias("mean_bytes"))
-        z = F.when(F.col("std_connections") > 0,
-                   (F.col("connections") - F.col("mean_connections")) / F.col("std_connections"))
+        # Counts vary at least as much as a Poisson count would, so the spread
+        # has a floor of sqrt(mean) (and 1): a flat history still yields a score.
+        spread = F.greatest(F.coalesce(F.col("std_connections"), F.lit(0.0)),
+                            F.sqrt(F.col("mean_connections")), F.lit(1.0))
+        z = F.when(F.col("history_days") > 0,
+                   (F.col("connections") - F.col("mean_connections")) / spread)
         return s.select(
             F.lit(entity_type).alias("entity_type"), F.col("entity").cast("string").alias("entity"),
             "date", "connections", "bytes", "history_days", "mean_connections",

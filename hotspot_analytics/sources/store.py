@@ -310,12 +310,14 @@ def cascade_delete(spark: SparkSession, root: str, ids: list[int]) -> dict:
         part_cols = [c for c in ("month", "batch", "date", "year") if c in df.columns]
         if not part_cols:
             continue
+        # Only the partition folders that hold such rows reach the driver (one
+        # row per folder, not per file or row).
+        folder = F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]*$", 1)
         hit = (df.where(F.col("hotspot_id").isin(*[F.lit(i) for i in ids]))
-               .select(F.input_file_name().alias("f")).distinct())
-        files = [r["f"] for r in hit.collect()]
+               .select(folder.alias("d")).distinct())
+        folders = [r["d"] for r in hit.collect()]
         live = _leaf_partitions(spark, path)
-        touched = sorted({p for p in live for f in files if f"/{_split_base(p)[1]}/" in f
-                          and (not _split_base(p)[0] or f"/{_split_base(p)[0]}/" in f)})
+        touched = sorted({p for p in live for d in folders if d.endswith(f"/{p}")})
         keep = F.col("hotspot_id").isNull() | ~F.col("hotspot_id").isin(*[F.lit(i) for i in ids])
         result[table] = rewrite_partitions(spark, path, keep, touched, [], "without-deleted")
     return result

@@ -195,3 +195,46 @@ def test_display_names(spark):
     rows = {r["id"]: (r["display_name"], r["status_label"])
             for r in L.list_hotspots(h, aliases).collect()}
     assert rows == {1: ("Stadium", "active"), 2: ("kiosk", "passive")}
+
+
+def test_upsert_users_matches_brute_force_on_odd_tables(spark):
+    from compare import duckdb_rows, plain_rows, sort_key, spark_rows
+    tables = data_dir("odd")
+    users = spark.read.parquet(f"{tables}/users.parquet")
+    conns = spark.read.parquet(f"{tables}/connections.parquet")
+    merged = E.upsert_users(users, conns).select(
+        "mac_address", "hotspot_id", "first_seen", "last_seen", "total_connections", "total_bytes")
+    _, want = duckdb_rows("""
+        WITH b AS (SELECT src_mac AS mac_address, hotspot_id, min("timestamp") AS f,
+                          max("timestamp") AS l, count(*) AS n,
+                          CAST(coalesce(sum(packet_size), 0) AS BIGINT) AS s
+                   FROM connections WHERE hotspot_id IS NOT NULL GROUP BY 1, 2),
+             u AS (SELECT * FROM users WHERE hotspot_id IS NOT NULL)
+        SELECT coalesce(u.mac_address, b.mac_address), coalesce(u.hotspot_id, b.hotspot_id),
+               CASE WHEN u.first_seen IS NULL THEN b.f WHEN b.f IS NULL THEN u.first_seen
+                    ELSE least(u.first_seen, b.f) END,
+               CASE WHEN u.last_seen IS NULL THEN b.l WHEN b.l IS NULL THEN u.last_seen
+                    ELSE greatest(u.last_seen, b.l) END,
+               coalesce(u.total_connections, 0) + coalesce(b.n, 0),
+               coalesce(u.total_bytes, 0) + coalesce(b.s, 0)
+        FROM u FULL OUTER JOIN b ON u.mac_address = b.mac_address AND u.hotspot_id = b.hotspot_id
+    """, tables)
+    assert sorted(spark_rows(merged), key=sort_key) == sorted(plain_rows(want), key=sort_key)
+    stored = {(r["mac_address"], r["hotspot_id"]): r["id"]
+              for r in users.where("hotspot_id is not null").collect()}
+    for r in E.upsert_users(users, conns).collect():
+        key = (r["mac_address"], r["hotspot_id"])
+        assert r["id"] == stored.get(key, r["id"])
+
+
+def test_anomaly_flags_a_spike(spark):
+    rows = []
+    i = 0
+    for day in range(1, 22):
+        for k in range(10 if day < 21 else 100):
+            i += 1
+            rows.append((i, 1, dt.datetime(2024, 3, day, 9, 0, k % 60, tzinfo=UTC),
+                         f"02:00:00:00:00:{k % 5:02x}" if day % 2 else "02:00:00:00:00:01"))
+    flagged = R.traffic_anomalies(conn(spark, rows)).collect()
+    hot = [r for r in flagged if r["entity_type"] == "hotspot"]
+    assert [(r["entity"], r["date"]) for r in hot] == [("1", dt.date(2024, 3, 21))]
