@@ -304,6 +304,20 @@ def usage_trend(monthly: DataFrame) -> DataFrame:
         change("total_bytes", F.col("_prev_bytes")).alias("bytes_change"))
 
 
+def late_arrivals(conns: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
+    """Per (hotspot, UTC event date): facts, facts stored more than
+    ``late_after_seconds`` after their event time, and the largest delay.
+
+    Late storage points at files that were re-read or delivered late, which
+    also shows up as replayed facts.
+    """
+    delay = (F.unix_micros("created_at") - F.unix_micros("timestamp")) / 1_000_000
+    return (conns.groupBy("hotspot_id", utc_date("timestamp").alias("date"))
+            .agg(F.count(F.lit(1)).alias("facts"),
+                 F.count_if(delay > late_after_seconds).alias("late_facts"),
+                 F.max(delay).cast("long").alias("max_delay_seconds")))
+
+
 # --- approximate distinct counts ------------------------------------------
 
 # HLL sketch size: 2^14 registers give a relative standard error near 0.8%,

@@ -88,3 +88,10 @@ def recent_activity(spark: SparkSession, tables_dir: str, limit: int = 5) -> Dat
     """The newest connections with hotspot names, as a service monitor shows them."""
     return L.recent_activity(_t(spark, tables_dir, "connections"),
                              _t(spark, tables_dir, "hotspots"), limit)
+
+
+def hotspot_display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hotspot with its friendly display name and an active/passive label."""
+    return L.list_hotspots(_t(spark, tables_dir, "hotspots"),
+                           _t(spark, tables_dir, "host_aliases")).select(
+        "id", "name", "display_name", "status_label")

@@ -134,3 +134,9 @@ def approx_hotspot_unique_devices(spark: SparkSession, tables_dir: str) -> DataF
 def traffic_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotspot-days and device-days far from their own recent history."""
     return R.traffic_anomalies(_t(spark, tables_dir, "connections"))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str,
+                        late_after_seconds: int = 86_400) -> DataFrame:
+    """Per hotspot and event day: facts, facts stored over a day late, largest delay."""
+    return R.late_arrivals(_t(spark, tables_dir, "connections"), late_after_seconds)

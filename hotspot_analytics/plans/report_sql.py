@@ -399,3 +399,24 @@ SELECT base.hotspot_id, base.d AS date, total_connections, unique_users, total_b
 FROM base LEFT JOIN tp ON tp.hotspot_id = base.hotspot_id AND tp.d = base.d
 LEFT JOIN td ON td.hotspot_id = base.hotspot_id AND td.d = base.d
 """
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT hotspot_id, CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(*) AS facts,
+       count(*) FILTER (WHERE epoch_us(created_at) - epoch_us("timestamp") > 86400000000)
+         AS late_facts,
+       CAST(trunc(max((epoch_us(created_at) - epoch_us("timestamp")) / 1000000.0)) AS BIGINT)
+         AS max_delay_seconds
+FROM connections GROUP BY 1, 2
+"""
+
+HOTSPOT_DISPLAY_NAMES_SQL = """
+WITH l AS (
+  SELECT k, min(display_name) AS label FROM (
+    SELECT alias AS k, display_name FROM host_aliases
+    UNION ALL SELECT hotspot_name AS k, display_name FROM host_aliases)
+  WHERE display_name IS NOT NULL GROUP BY k)
+SELECT h.id, h.name, coalesce(l.label, h.name) AS display_name,
+       CASE WHEN h.status = 'active' THEN 'active' ELSE 'passive' END AS status_label
+FROM hotspots h LEFT JOIN l ON l.k = h.name
+ORDER BY h.name COLLATE "C", h.id
+"""
