@@ -38,6 +38,23 @@ def _start(df: DataFrame, checkpoint: str, trigger: str | None, mode: str, batch
     return w.start(path)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, off the JVM heap) unless the
+    session already names a provider other than the in-memory default.
+
+    Device state grows with the number of devices and never expires, so it
+    must not live on the executor heap. The provider is fixed in a query's
+    checkpoint at its first run.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _versions_before(spark: SparkSession, path: str, epoch: int) -> int | None:
     older = [int(d.split("=", 1)[1]) for d in S.list_dirs(spark, path)
              if d.startswith("epoch=") and int(d.split("=", 1)[1]) < epoch]
@@ -88,6 +105,7 @@ def start_user_state(conns: DataFrame, out: str, checkpoint: str,
     holds every key for as long as the query runs.
     """
     spark = conns.sparkSession
+    use_rocksdb_state(spark)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         _merge_keyed(spark, out, epoch, batch, ["mac_address", "hotspot_id"])
@@ -123,6 +141,7 @@ def start_connection_cache(conns: DataFrame, out: str, checkpoint: str, ttl: str
     """Maintain the cache table in ``out``: updated keys replace their rows, and
     rows older than ``ttl`` before the newest second seen are expired."""
     spark = conns.sparkSession
+    use_rocksdb_state(spark)
     ttl_seconds = _ttl_seconds(ttl)
 
     def merge(batch: DataFrame, epoch: int) -> None:
