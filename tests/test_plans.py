@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from compare import data_dir
 from hotspot_analytics.operators import lookups as L
