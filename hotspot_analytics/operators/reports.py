@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import first_word
-from ..functions.time import add_months, as_date, ts_lit, utc, utc_date
+from ..functions.time import as_date, retention_cutoff, ts_lit, utc, utc_date
 from .entities import bounded_broadcast
 
 
@@ -169,11 +169,6 @@ def device_usage(conns: DataFrame) -> DataFrame:
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
 
 
-def retention_cutoff(as_of: dt.datetime | str, years: int) -> dt.datetime:
-    """``as_of`` minus ``12 * years`` calendar months."""
-    return add_months(utc(as_of), -12 * years)
-
-
 def retention_compliance(conns: DataFrame, as_of: dt.datetime | str, years: int = 2) -> DataFrame:
     """Per hotspot: oldest/newest record, days covered and missing, rows past the limit."""
     cutoff = ts_lit(retention_cutoff(as_of, years))

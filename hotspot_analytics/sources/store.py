@@ -26,7 +26,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import add_months, day_label, iso_text, month_label, utc, utc_date
+from ..functions.time import day_label, iso_text, month_label, retention_cutoff
 
 
 # --- file system helpers (Hadoop API, so any cluster file system works) ----
@@ -238,11 +238,6 @@ def rewrite_partitions(spark: SparkSession, table_path: str, keep_row, touched:
     return sorted(new_parts)
 
 
-def retention_cutoff(as_of: dt.datetime | str, years: int) -> dt.datetime:
-    """``as_of`` minus ``12 * years`` calendar months; a row exactly at it is kept."""
-    return add_months(utc(as_of), -12 * years)
-
-
 def retain_facts(spark: SparkSession, root: str, as_of: dt.datetime | str,
                  years: int = 2) -> list[str]:
     """Expire facts older than the retention period in a month-partitioned store.
@@ -377,7 +372,3 @@ def batch_published(spark: SparkSession, root: str, batch_id: str) -> bool:
 
 def publish_batch(spark: SparkSession, root: str, batch_id: str, info: dict) -> None:
     write_text(spark, f"{root}/batches/{batch_id}", json.dumps(info, default=str))
-
-
-def utc_date_col(col: str = "timestamp"):
-    return utc_date(col)

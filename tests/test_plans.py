@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from compare import data_dir
 from hotspot_analytics.operators import lookups as L
 from hotspot_analytics.plans import log_jobs, lookup_jobs, report_jobs, table_jobs
