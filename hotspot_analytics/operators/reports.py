@@ -337,6 +337,15 @@ def approx_daily_unique_devices(conns: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("devices_sketch").cast("double").alias("unique_devices_estimate"))
 
 
+def approx_weekly_unique_devices(daily_sketches: DataFrame) -> DataFrame:
+    """Per week (starting Monday): facts and distinct devices estimated by merging
+    the daily sketches, so longer periods never rescan the facts."""
+    return (daily_sketches.groupBy(F.trunc("date", "week").alias("week_start"))
+            .agg(F.sum("connections").cast("long").alias("connections"),
+                 F.hll_sketch_estimate(F.hll_union_agg("devices_sketch"))
+                 .cast("double").alias("unique_devices_estimate")))
+
+
 def approx_hotspot_unique_devices(conns: DataFrame) -> DataFrame:
     """Per hotspot over all history: exact facts and an estimate of distinct devices."""
     return (conns.where(F.col("hotspot_id").isNotNull()).groupBy("hotspot_id")

@@ -140,3 +140,9 @@ def late_arrival_report(spark: SparkSession, tables_dir: str,
                         late_after_seconds: int = 86_400) -> DataFrame:
     """Per hotspot and event day: facts, facts stored over a day late, largest delay."""
     return R.late_arrivals(_t(spark, tables_dir, "connections"), late_after_seconds)
+
+
+def approx_weekly_unique_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: facts and distinct devices estimated from merged daily sketches."""
+    daily = R.daily_device_sketches(_t(spark, tables_dir, "connections"))
+    return R.approx_weekly_unique_devices(daily)

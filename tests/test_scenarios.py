@@ -238,3 +238,16 @@ def test_anomaly_flags_a_spike(spark):
     flagged = R.traffic_anomalies(conn(spark, rows)).collect()
     hot = [r for r in flagged if r["entity_type"] == "hotspot"]
     assert [(r["entity"], r["date"]) for r in hot] == [("1", dt.date(2024, 3, 21))]
+
+
+def test_weekly_estimates_from_merged_sketches(spark):
+    conns = spark.read.parquet(f"{data_dir('sf0.01')}/connections.parquet")
+    d = R.utc_date("timestamp")
+    exact = {r["w"]: (r["n"], r["c"]) for r in conns.groupBy(R.F.trunc(d, "week").alias("w")).agg(
+        R.F.count_distinct("src_mac").alias("n"), R.F.count(R.F.lit(1)).alias("c")).collect()}
+    rows = R.approx_weekly_unique_devices(R.daily_device_sketches(conns)).collect()
+    assert {r["week_start"] for r in rows} == set(exact)
+    for r in rows:
+        n, c = exact[r["week_start"]]
+        assert r["connections"] == c
+        assert abs(r["unique_devices_estimate"] - n) <= 0.1 * n
