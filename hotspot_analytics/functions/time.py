@@ -126,17 +126,24 @@ def second_floor(col: Column | str) -> Column:
 
 
 def syslog_timestamp(month: Column, day: Column, hour: Column, minute: Column,
-                     second: Column, year: int) -> Column:
-    """The UTC instant of a syslog ``Mon d HH:MM:SS`` stamp in ``year``.
-
-    Null when the month is not an English abbreviation or the fields do not
-    form a real date and time (``Feb 29`` in a common year, hour 24, second 60).
+                     second: Column, year: int | dt.date) -> Column:
+    """The UTC instant of a syslog ``Mon d HH:MM:SS`` stamp.
+
+    ``year`` is either the year of every stamp or a reference date: then a
+    stamp whose month lies after the reference month belongs to the year
+    before (December lines loaded in January). Null when the month is not an
+    English abbreviation or the fields do not form a real date and time
+    (``Feb 29`` in a common year, hour 24, second 60).
     """
     months = F.create_map(*[x for i, name in enumerate(MONTH_ABBREVIATIONS)
                             for x in (F.lit(name), F.lit(i + 1))])
     month_no = F.try_element_at(months, F.lower(month))
+    if isinstance(year, dt.date):
+        year_col = F.when(month_no > year.month, F.lit(year.year - 1)).otherwise(F.lit(year.year))
+    else:
+        year_col = F.lit(year)
     sec = second.cast("int")
     valid = month_no.isNotNull() & (sec < 60)
-    stamp = F.try_make_timestamp(F.lit(year), month_no, day.cast("int"), hour.cast("int"),
+    stamp = F.try_make_timestamp(year_col, month_no, day.cast("int"), hour.cast("int"),
                                  minute.cast("int"), sec, F.lit("UTC"))
     return F.when(valid, stamp)

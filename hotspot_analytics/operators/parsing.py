@@ -113,9 +113,12 @@ def _group_array(df: DataFrame, text: str, pattern: str, n: int, search: bool,
     return df.withColumn(out, F.when(has_sep, slow).otherwise(fast)).drop(spl)
 
 
-def parse_stage(lines: DataFrame, year: int, lenient: bool = False) -> DataFrame:
+def parse_stage(lines: DataFrame, year, lenient: bool = False) -> DataFrame:
     """Every input line with its parse outcome.
 
+    ``year`` is the year of the stamps, or a reference date from which each
+    stamp's year is inferred (see ``syslog_timestamp``).
+
     Adds ``raw_line`` (the line without outer whitespace), ``parse_status``
     (``blank``, ``format``, ``timestamp``, ``endpoints`` or ``ok``) and the
     typed fields, which are null unless the status is ``ok``. Numbers beyond

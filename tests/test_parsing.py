@@ -119,3 +119,10 @@ def test_matches_python_grammar_on_table(spark):
            for r in P.parse_stage(lines, 2025).select("file", "line_no", "parse_status").collect()}
     for r in lines.collect():
         assert got[(r["file"], r["line_no"])] == _python_status(r["line"]), r["line"]
+
+
+def test_year_inferred_from_reference_date(spark):
+    rows = [BASE.replace("Mar 14", "Dec 31"), BASE.replace("Mar 14", "Jan  2")]
+    got = sorted(r["timestamp"] for r in
+                 P.parse_connections(_lines(spark, rows), dt.date(2025, 1, 5)).collect())
+    assert [t.date() for t in got] == [dt.date(2024, 12, 31), dt.date(2025, 1, 2)]
