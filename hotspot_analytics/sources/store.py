@@ -6,6 +6,7 @@ Layout under a store root::
     facts/_manifest.json                 live partition folders (after retention
                                          or deletes); absent = every folder
     <table>/v=<n>/ + <table>/_current    snapshots (hotspots, users, devices...)
+    staging/batch=<id>/                  every line of a load with its parse outcome
     quarantine/batch=<id>/               refused and unreadable lines
     audit/batch=<id>/                    one audit row per file and load
     batches/<id>                         marker written last: the load is published
