@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.network import cidr_network, cidr_prefix, ipv4_to_long, network_key
 from ..functions.time import ts_lit
+from ..session import checkpoint_root
 
 # Largest hotspot dimension that is broadcast; beyond it joins shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -48,11 +49,33 @@ def with_hotspot_name(df: DataFrame, hotspots: DataFrame, key: str = "hotspot_id
 def _next_ids(new_rows: DataFrame, existing_ids: DataFrame, order: list[str]) -> DataFrame:
     """Number ``new_rows`` as ``max(existing id) + 1, + 2, ...`` in ``order``.
 
-    Used for the hotspot dimension, whose new rows are one per distinct name.
+    The numbering is distributed: rows are range-partitioned and sorted on
+    ``order``, each partition counts its rows (one small row per partition),
+    and a row's id is the base plus its partition's offset plus its position
+    in the partition. The tagged rows are checkpointed first, so the counts
+    and the ids see the same partitions even if a task is recomputed.
+    ``order`` must be unique per row (names are).
     """
+    spark = new_rows.sparkSession
     base = existing_ids.agg(F.max("id")).first()[0] or 0
-    w = Window.orderBy(*order)
-    return (new_rows.withColumn("id", (F.lit(base) + F.row_number().over(w)).cast("long")))
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    tagged = (new_rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    checkpoint_root(spark)
+    tagged = tagged.withColumn(
+        "_idx", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)).checkpoint()
+    counts = sorted((r["_pid"], r["_n"]) for r in
+                    tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    if not counts:
+        return tagged.withColumn("id", F.lit(None).cast("long")).drop("_pid", "_pos", "_idx")
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += n
+    offset = F.element_at(F.create_map(*offsets), F.col("_pid"))
+    return (tagged.withColumn("id", (F.lit(base) + offset + F.col("_idx") + 1).cast("long"))
+            .drop("_pid", "_pos", "_idx"))
 
 
 def assign_hotspot_ids(parsed: DataFrame, hotspots: DataFrame) -> DataFrame:
