@@ -251,3 +251,23 @@ def test_weekly_estimates_from_merged_sketches(spark):
         n, c = exact[r["week_start"]]
         assert r["connections"] == c
         assert abs(r["unique_devices_estimate"] - n) <= 0.1 * n
+
+
+def test_pages_and_grains(spark):
+    h = hotspots(spark, [(1, "lobby", "active")])
+    c = conn(spark, [(i, 1, t(9, i), "m") for i in range(1, 8)])
+    pages = [[r["id"] for r in L.browse_connections(c, h, hotspot_id=1, page=p, page_size=3).collect()]
+             for p in (1, 2, 3, 4)]
+    assert pages == [[7, 6, 5], [4, 3, 2], [1], []]
+    assert {r["total_pages"] for r in L.browse_connections(c, h, page=1, page_size=3).collect()} == {3}
+    days = R.period_report(c, "day", "2024-03-14", "2024-03-14").collect()
+    months = R.period_report(c, "month", "2024-03-01", "2024-03-31").collect()
+    assert [(r["period_start"], r["connections"]) for r in days] == [(dt.date(2024, 3, 14), 7)]
+    assert [(r["period_start"], r["connections"]) for r in months] == [(dt.date(2024, 3, 1), 7)]
+    for bad in (lambda: R.period_report(c, "year", "2024-01-01", "2024-12-31"),
+                lambda: L.paginate(c, ["id"], page=0)):
+        try:
+            bad()
+            raise AssertionError("accepted")
+        except ValueError:
+            pass
