@@ -165,3 +165,32 @@ def test_invalid_bytes_and_crlf(spark, workdir):
     assert [n for n, _ in rows] == [1, 2, 3]
     assert rows[0][1] == good.decode() and rows[2][1] == good.decode()
     assert "�" in rows[1][1] and rows[1][1].startswith("junk ")
+
+
+def test_round_trip_render_write_read_parse(spark, workdir):
+    from compare import data_dir
+    from hotspot_analytics.operators import parsing as P
+    conns = spark.read.parquet(f"{data_dir('sf0.01')}/connections.parquet")
+    plain = r"^[^\s,]+$"
+    rows = conns.where(
+        (F.year("timestamp") == 2025) & F.col("src_port").isNotNull() & F.col("dst_port").isNotNull()
+        & F.col("packet_size").isNotNull() & F.col("protocol").rlike(r"^[^,]+$")
+        & F.col("in_interface").rlike(plain) & F.col("out_interface").rlike(plain)
+        & F.col("connection_state").rlike(plain) & F.col("src_mac").rlike(plain))
+    line = F.format_string(
+        "%s %s srcnat: in:%s out:%s, connection-state:%s src-mac %s, proto %s, %s:%d->%s:%d, len %d",
+        F.date_format("timestamp", "MMM d HH:mm:ss"), F.lit("cafe"), "in_interface",
+        "out_interface", "connection_state", "src_mac", "protocol", "src_ip", "src_port",
+        "dst_ip", "dst_port", "packet_size")
+    rendered = rows.select("id", line.alias("line"))
+    rendered.select("line").coalesce(2).write.text(f"{workdir}/cafe")
+    read = LG.read_log_lines(spark, f"{workdir}/cafe", glob="*.txt")
+    parsed = P.parse_connections(read, 2025).select(
+        "timestamp", "in_interface", "out_interface", "connection_state", "src_mac", "protocol",
+        "src_ip", "src_port", "dst_ip", "dst_port", "packet_size")
+    original = rows.select(
+        F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / 1_000_000)).alias("timestamp"),
+        "in_interface", "out_interface", "connection_state", "src_mac", "protocol", "src_ip",
+        "src_port", "dst_ip", "dst_port", "packet_size")
+    assert rows.count() > 1000
+    assert parsed.exceptAll(original).count() == 0 and original.exceptAll(parsed).count() == 0
