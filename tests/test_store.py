@@ -194,3 +194,16 @@ def test_round_trip_render_write_read_parse(spark, workdir):
         "src_port", "dst_ip", "dst_port", "packet_size")
     assert rows.count() > 1000
     assert parsed.exceptAll(original).count() == 0 and original.exceptAll(parsed).count() == 0
+
+
+def test_every_line_is_accounted_for(spark):
+    from compare import data_dir
+    from hotspot_analytics.operators import parsing as P
+    lines = spark.read.parquet(f"{data_dir('odd')}/log_lines.parquet")
+    audit = P.ingest_audit(lines, 2025).collect()
+    for r in audit:
+        assert r["lines_read"] == r["blank_lines"] + r["stored"] + r["rejected"]
+        assert r["rejected"] == (r["format_rejects"] + r["timestamp_rejects"]
+                                 + r["endpoint_rejects"] + r["refused_rows"])
+    assert sum(r["lines_read"] for r in audit) == lines.count()
+    assert sum(r["stored"] for r in audit) == P.accepted_connections(lines, 2025).count()
