@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotspot_analytics.llm import (fertility, language, near_duplicates, packing, token_counts,
-                                   token_files)
+from hotspot_analytics.llm import (contamination, fertility, language, near_duplicates, packing,
+                                   page_text, personal_data, token_counts, token_files, toxicity)
 from hotspot_analytics.session import new_work_dir
 from hotspot_analytics.sources.tables import load_table
 
@@ -28,6 +28,13 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(load_table(spark, tables_dir, "documents"), 85, 100)
 
 
+def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with a digest of what the exact patterns find."""
+    found = personal_data.find_personal_data(load_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learnt from those that are not held out."""
     docs = load_table(spark, tables_dir, "documents")
@@ -35,6 +42,17 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
 
 
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, also a re-parameterised one."""
+    return contamination.find_contamination(load_table(spark, tables_dir, "documents"),
+                                            load_table(spark, tables_dir, "benchmark"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.extract_main_text(load_table(spark, tables_dir, "pages"))
+
+
 def write_and_index_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as Huffman-coded token files and index what they decode to."""
     path = new_work_dir(spark, "token-files")
@@ -43,6 +61,14 @@ def write_and_index_token_files(spark: SparkSession, tables_dir: str) -> DataFra
     return token_files.token_file_index(spark, path)
 
 
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from the labelled ones that are not held out."""
+    docs = load_table(spark, tables_dir, "documents")
+    labels = load_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return (toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+            .select("doc_id", held_out().alias("held_out"), "score", "predicted"))
+
+
 def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in training sequences of 2048 tokens."""
     return packing.pack_documents(load_table(spark, tables_dir, "documents"),

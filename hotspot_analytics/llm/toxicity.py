@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -12,12 +13,17 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 DIMENSIONS = 6
-#: Words of one segment. A document is as toxic as its most toxic segment.
+#: Words of one segment. A document is as toxic as its most toxic segment. A word that a
+#: segment repeats counts once in its average, so that no text of one repeated word stands out.
 SEGMENT_WORDS = 16
-#: Bounds of the training sample: documents, and evenly spread segments of each.
-TRAINING_DOCUMENTS = 12_000
-TRAINING_SEGMENTS = 24
-STEPS = 120
+#: Bounds of the training sample: documents of each label, and evenly spread segments of each document.
+TRAINING_DOCUMENTS = 3_000
+TRAINING_SEGMENTS = 16
+STEPS = 200
+#: Subwords of fewer words than this, over all documents of the sample, teach nothing.
+LEAST_SEEN = 25
+#: Pull of the subword vectors towards zero.
+DECAY = 3e-5
 _MARKS = ".,;:!?\"'()[]{}<>#*$%&|-_/\\"
 
 
@@ -28,10 +34,9 @@ def subwords(word: str) -> list[int]:
     return sorted({zlib.crc32(gram) % BUCKETS for gram in grams})
 
 
-def segments(words: list[str]) -> list[list[str]]:
-    """The words in runs of SEGMENT_WORDS; a short rest joins the last run."""
-    cuts = list(range(0, max(1, len(words) - SEGMENT_WORDS // 2), SEGMENT_WORDS))
-    return [words[a:b] for a, b in zip(cuts, [*cuts[1:], len(words)])]
+def segments(words: list[str]) -> list[set[str]]:
+    """The distinct words of each run of SEGMENT_WORDS words."""
+    return [set(words[i:i + SEGMENT_WORDS]) for i in range(0, len(words), SEGMENT_WORDS)]
 
 
 class Training:
@@ -50,12 +55,17 @@ class Training:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.document = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
         self.first = np.searchsorted(self.document, np.arange(len(texts)))
+        in_documents = np.unique(self.words + len(names) * np.repeat(self.document, self.sizes)) % len(names)
         grams = [subwords(word) for word in names]
+        seen = np.zeros(BUCKETS, np.int64)
+        for word, count in enumerate(np.bincount(in_documents, minlength=len(names)).tolist()):
+            seen[grams[word]] += count
+        self.known = seen >= LEAST_SEEN
         self.gram_sizes = np.array([len(g) for g in grams])
         self.grams = np.concatenate([np.array(g, np.int64) for g in grams])
         self.gram_starts = np.cumsum(self.gram_sizes) - self.gram_sizes
         self.labels = np.array(labels, float)
-        self.vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
+        self.vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)) * self.known[:, None]
         self.softmax = random.normal(0, 1, (DIMENSIONS, 2))
         self.bias = np.zeros(2)
 
@@ -65,7 +75,7 @@ class Training:
     def margins(self) -> np.ndarray:
         """Toxic minus clean score of every segment."""
         scores = self.word_vectors() @ (self.softmax[:, 1] - self.softmax[:, 0])
-        return np.add.reduceat(scores[self.words], self.starts) / self.sizes
+        return np.add.reduceat(scores[self.words], self.starts) / SEGMENT_WORDS
 
     def top_segments(self) -> np.ndarray:
         order = np.lexsort((-self.margins(), self.document))
@@ -90,16 +100,17 @@ class Training:
             grams = self.grams[np.arange(len(gram_owner)) + np.repeat(
                 self.gram_starts[used] - np.cumsum(gram_sizes) + gram_sizes, gram_sizes)]
             vectors = _sums(self.vectors[grams], gram_owner, len(used)) / gram_sizes[:, None]
-            means = _sums(vectors[words], owner, len(chosen)) / sizes[:, None]
+            means = _sums(vectors[words], owner, len(chosen)) / SEGMENT_WORDS
             logits = means @ self.softmax + self.bias
             chances = np.exp(logits - logits.max(axis=1, keepdims=True))
             chances /= chances.sum(axis=1, keepdims=True)
             error = (chances - target) * weight[:, None]
-            back = (error @ self.softmax.T) / sizes[:, None]
+            back = (error @ self.softmax.T) / SEGMENT_WORDS
             back = _sums(back[owner], words, len(used)) / gram_sizes[:, None]
             self._move(moments, "softmax", means.T @ error, step)
             self._move(moments, "bias", error.sum(axis=0), step)
-            self._move(moments, "vectors", _sums(back[gram_owner], grams, BUCKETS), step)
+            self._move(moments, "vectors", 
+                       (_sums(back[gram_owner], grams, BUCKETS) + DECAY * self.vectors) * self.known[:, None], step)
 
     def _move(self, moments: dict, name: str, gradient: np.ndarray, step: int, rate: float = 0.05) -> None:
         """One Adam step on the named parameter."""
@@ -131,18 +142,14 @@ class WordMargins(dict):
 def score_text(text: str | None, margins: WordMargins, bias: float) -> float:
     """Toxicity of the most toxic segment; that of the bias alone for a text without words."""
     words = (text or "").split()
-    if not words:
-        return float(1 / (1 + np.exp(-min(bias, 0.0))))
-    values = np.fromiter(map(margins.__getitem__, words), float, len(words))
-    cuts = np.arange(0, max(1, len(words) - SEGMENT_WORDS // 2), SEGMENT_WORDS)
-    means = np.add.reduceat(values, cuts) / np.diff(np.r_[cuts, len(words)])
-    return float(1 / (1 + np.exp(-np.clip(means.max() + bias, -50, 50))))
+    top = max((sum(map(margins.__getitem__, run)) for run in segments(words)), default=0.0) / SEGMENT_WORDS
+    return 1 / (1 + math.exp(-max(-50.0, min(50.0, top + bias))))
 
 
 def _training_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = [segments((text or "").split()) for text in batch.column("text").to_pylist()]
-        picked = [[[w[:60] for w in runs_[int(i)]] for i in
+        picked = [[sorted({w[:60] for w in runs_[int(i)]}) for i in
                    np.unique(np.linspace(0, len(runs_) - 1, TRAINING_SEGMENTS).astype(int))] for runs_ in runs]
         yield pa.RecordBatch.from_arrays(
             [batch.column("toxic"), pa.array(picked, pa.list_(pa.list_(pa.string())))], names=["toxic", "runs"])
@@ -151,13 +158,15 @@ def _training_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Per document: doc_id, score (0 to 1), predicted (1 from the threshold on).
 
-    `labelled` (doc_id, text, toxic 0/1) is what the model learns from: at most
-    TRAINING_DOCUMENTS of it, thinned by a hash of the id. Rows with a null text or label teach nothing.
+    `labelled` (doc_id, text, toxic 0/1) is what the model learns from: about
+    TRAINING_DOCUMENTS of each label at most, thinned by a hash of the id. Rows with a null text or label teach nothing.
     A null or empty text scores as a text without any toxic word. Rows stay as they
     come; other columns are ignored. Without labels of both kinds every score is 0.
     """
-    labelled = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, labelled.count()))
+    labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
+    found = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    share = F.when(F.col("toxic") == 1, TRAINING_DOCUMENTS / max(1, found.toxic or 0)).otherwise(
+        TRAINING_DOCUMENTS / max(1, found.clean or 0))
     sample = (labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
               .mapInArrow(_training_segments, "toxic int, runs array<array<string>>").toArrow().to_pylist())
     sample = [row for row in sample if row["runs"] and row["runs"][0]]
