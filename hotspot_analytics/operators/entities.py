@@ -1,8 +1,8 @@
 """Hotspot and device tables: registration, id resolution, merges and enrichment.
 
 Upserts are set-based merges (anti/outer joins plus unions) producing a new
-snapshot; nothing is updated in place. Joins against the hotspot dimension use
-a broadcast only after its size has been checked.
+snapshot; nothing is updated in place. Whether the hotspot dimension is broadcast
+is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
@@ -16,24 +16,10 @@ from ..functions.network import cidr_network, cidr_prefix, ipv4_to_long, network
 from ..functions.time import ts_lit
 from ..session import checkpoint_root
 
-# Largest hotspot dimension that is broadcast; beyond it joins shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
 HOTSPOT_COLUMNS = ["id", "name", "location", "ip_range", "created_at", "updated_at",
                    "status", "description", "contact_info"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    The check is a bounded count (it stops after ``max_rows + 1`` rows), so
-    a table that turns out large is joined by a shuffle instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_hotspot_name(df: DataFrame, hotspots: DataFrame, key: str = "hotspot_id",
                       extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``hotspot_name`` (and ``extra`` hotspot columns) by an inner join on the id.
@@ -42,12 +28,12 @@ def with_hotspot_name(df: DataFrame, hotspots: DataFrame, key: str = "hotspot_id
     """
     dim = hotspots.select(F.col("id").alias("_hid"), F.col("name").alias("hotspot_name"),
                           *[F.col(c) for c in extra])
-    dim = bounded_broadcast(dim)
+    dim = dim
     return df.join(dim, df[key] == dim["_hid"], "inner").drop("_hid")
 
 
-def _next_ids(new_rows: DataFrame, existing_ids: DataFrame, order: list[str]) -> DataFrame:
-    """Number ``new_rows`` as ``max(existing id) + 1, + 2, ...`` in ``order``.
+def _next_ids(new_rows: DataFrame, existing_ids: DataFrame, order: list[str], highest_id: int = 0) -> DataFrame:
+    """Number ``new_rows`` in ``order``, from the first id above ``highest_id`` and all existing ones.
 
     The numbering is distributed: rows are range-partitioned and sorted on
     ``order``, each partition counts its rows (one small row per partition),
@@ -57,7 +43,7 @@ def _next_ids(new_rows: DataFrame, existing_ids: DataFrame, order: list[str]) ->
     ``order`` must be unique per row (names are).
     """
     spark = new_rows.sparkSession
-    base = existing_ids.agg(F.max("id")).first()[0] or 0
+    base = max(highest_id, existing_ids.agg(F.max("id")).first()[0] or 0)
     parts = max(1, spark.sparkContext.defaultParallelism)
     tagged = (new_rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
@@ -82,15 +68,14 @@ def assign_hotspot_ids(parsed: DataFrame, hotspots: DataFrame) -> DataFrame:
     """Add ``hotspot_id`` to parsed facts by exact host name.
 
     ``hotspots`` must already hold every host name (see ``register_hotspots``,
-    which gives unseen names fresh ids); the dimension is broadcast after a
-    size check.
+    which gives unseen names fresh ids).
     """
-    dim = bounded_broadcast(hotspots.select(F.col("name").alias("_name"),
-                                            F.col("id").alias("hotspot_id")))
+    dim = hotspots.select(F.col("name").alias("_name"),
+                                            F.col("id").alias("hotspot_id"))
     return parsed.join(dim, parsed["hotspot_name"] == dim["_name"], "left").drop("_name")
 
 
-def register_hotspots(hotspots: DataFrame, facts: DataFrame) -> DataFrame:
+def register_hotspots(hotspots: DataFrame, facts: DataFrame, highest_id: int = 0) -> DataFrame:
     """Stored hotspots plus one ``active`` row per host name not stored yet.
 
     A new row's ``created_at`` is the earliest event of its lines; existing rows
@@ -99,7 +84,7 @@ def register_hotspots(hotspots: DataFrame, facts: DataFrame) -> DataFrame:
     seen = facts.groupBy(F.col("hotspot_name").alias("name")).agg(
         F.min("timestamp").alias("created_at"))
     new = seen.join(hotspots.select("name"), "name", "left_anti")
-    new = _next_ids(new, hotspots, ["name"])
+    new = _next_ids(new, hotspots, ["name"], highest_id)
     new_rows = new.select(
         "id", "name", F.lit(None).cast("string").alias("location"),
         F.lit(None).cast("string").alias("ip_range"), "created_at",
@@ -116,7 +101,7 @@ def with_display_name(df: DataFrame, aliases: DataFrame, col: str = "name") -> D
     by_name = aliases.select(F.col("hotspot_name").alias("_k"), "display_name")
     labels = (by_alias.unionByName(by_name).where(F.col("display_name").isNotNull())
               .groupBy("_k").agg(F.min("display_name").alias("_label")))
-    labels = bounded_broadcast(labels)
+    labels = labels
     return (df.join(labels, df[col] == labels["_k"], "left")
             .withColumn("display_name", F.coalesce(F.col("_label"), F.col(col)))
             .drop("_k", "_label"))
@@ -134,14 +119,14 @@ def resolve_hotspot_ids(parsed: DataFrame, hotspots: DataFrame, ignore_case: boo
     dim = (hotspots.where(F.col("name").isNotNull())
            .groupBy(key(F.col("name")).alias("_key"))
            .agg(F.min("id").alias("hotspot_id")))
-    dim = bounded_broadcast(dim)
+    dim = dim
     joined = parsed.join(dim, key(parsed["hotspot_name"]) == dim["_key"],
                          "left" if keep_unknown else "inner")
     return joined.drop("_key")
 
 
 def upsert_discovered_hotspots(hotspots: DataFrame, names: DataFrame,
-                               as_of: dt.datetime) -> DataFrame:
+                               as_of: dt.datetime, highest_id: int = 0) -> DataFrame:
     """Insert directories not stored as hotspots; reactivate stored ones.
 
     A new hotspot takes its name as location, status ``active`` and ``as_of``
@@ -158,7 +143,7 @@ def upsert_discovered_hotspots(hotspots: DataFrame, names: DataFrame,
         F.when(touched, now).otherwise(F.col("updated_at")).alias("updated_at"),
         F.when(touched, F.lit("active")).otherwise(F.col("status")).alias("status"),
         "description", "contact_info")
-    new = _next_ids(found.join(hotspots.select("name"), "name", "left_anti"), hotspots, ["name"])
+    new = _next_ids(found.join(hotspots.select("name"), "name", "left_anti"), hotspots, ["name"], highest_id)
     new_rows = new.select(
         "id", "name", F.col("name").alias("location"),
         F.lit(None).cast("string").alias("ip_range"), now.alias("created_at"),
@@ -173,7 +158,7 @@ def seed_hotspots(hotspots: DataFrame, seeds: DataFrame,
     """Stored hotspots plus curated seeds whose names are not stored (case-sensitive)."""
     now = ts_lit(as_of) if as_of else F.lit(None).cast("timestamp")
     new = seeds.join(hotspots.select("name"), "name", "left_anti")
-    new = _next_ids(new, hotspots, ["name"])
+    new = _next_ids(new, hotspots, ["name"], highest_id)
     new_rows = new.select(
         "id", "name", "location", "ip_range", now.alias("created_at"), now.alias("updated_at"),
         F.lit("active").alias("status"), "description",
@@ -193,14 +178,13 @@ def discover_hotspots(directories: DataFrame, hotspots: DataFrame) -> DataFrame:
 USER_COLUMNS = ["id", "mac_address", "hotspot_id", "first_seen", "last_seen",
                 "total_connections", "total_bytes", "device_info", "created_at", "updated_at"]
 
-# New device rows get ids from a 64-bit hash of their key, placed above 2^62 so
-# they cannot meet serial ids; the merge checks that all ids stay unique.
-_HASH_ID_FLOOR = 1 << 62
-
+def with_new_ids(df: DataFrame, highest: int) -> DataFrame:
+    """Give every row an id above ``highest``, without counting or sorting the rows.
 
-def device_id(*cols: Column) -> Column:
-    """A stable id for a device key: ``2^62 + (xxhash64(key) mod 2^62)``."""
-    return (F.pmod(F.xxhash64(*cols), F.lit(_HASH_ID_FLOOR)) + F.lit(_HASH_ID_FLOOR)).cast("long")
+    Ids are unique and grow within a partition, with gaps between partitions.
+    They are settled once the result is written.
+    """
+    return df.withColumn("id", F.lit(highest + 1) + F.monotonically_increasing_id())
 
 
 def batch_device_totals(facts: DataFrame) -> DataFrame:
@@ -216,21 +200,23 @@ def batch_device_totals(facts: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("packet_size"), F.lit(0)).cast("long").alias("b_bytes")))
 
 
-def upsert_users(users: DataFrame, facts: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def upsert_users(users: DataFrame, facts: DataFrame, as_of: dt.datetime | None = None,
+                 highest_id: int = 0) -> DataFrame:
     """Merge a batch of facts into the per-device, per-hotspot state table.
 
     Per ``(mac_address, hotspot_id)``: first seen is the earlier of stored and
     batch minimum, last seen the later (event time, not arrival), counts and
-    bytes add. Stored ids are kept, new pairs get hash ids, touched rows get
-    ``updated_at``. Rows with a null hotspot id are not part of the result.
+    bytes add. Stored ids are kept, new pairs get ids above all stored ones and
+    above ``highest_id``, touched rows get ``updated_at``. Rows with a null hotspot id are not part of the result.
     """
     now = ts_lit(as_of) if as_of else F.current_timestamp()
     stored = users.where(F.col("hotspot_id").isNotNull()).select(*USER_COLUMNS)
     batch = batch_device_totals(facts)
     m = stored.join(batch, ["mac_address", "hotspot_id"], "full_outer")
+    highest_id = max(highest_id, users.agg(F.max("id")).first()[0] or 0)
     in_batch = F.col("b_count").isNotNull()
     return m.select(
-        F.coalesce(F.col("id"), device_id(F.col("mac_address"), F.col("hotspot_id"))).alias("id"),
+        F.coalesce(F.col("id"), F.lit(highest_id + 1) + F.monotonically_increasing_id()).alias("id"),
         "mac_address", "hotspot_id",
         F.least("first_seen", "b_first").alias("first_seen"),
         F.greatest("last_seen", "b_last").alias("last_seen"),
@@ -299,39 +285,31 @@ def without_hotspots(df: DataFrame, ids: list[int], key: str = "hotspot_id") ->
 
 # --- address enrichment ----------------------------------------------------
 
-def enrich_by_cidr(conns: DataFrame, ranges: DataFrame, ip_col: str = "src_ip",
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_by_cidr(conns: DataFrame, ranges: DataFrame, ip_col: str = "src_ip") -> DataFrame:
     """Tag each row with the most specific matching range (longest prefix wins).
 
-    The range join is rewritten as one equi-join per prefix length present in
-    ``ranges`` (at most 33): ``ip >> (32 - p) = network >> (32 - p)``. Each join
-    is a broadcast hash join when the ranges are small, so the facts stream
-    through without a shuffle; the first non-null match, longest prefix first,
-    wins. Equal networks go to the smallest ``range_id``; unmatched rows stay.
+    Every distinct address is resolved once: it is tried at each prefix length
+    that occurs in ``ranges`` (at most 33) by one equi-join on length and
+    network, and the longest hit is joined back to the rows. Equal networks go
+    to the smallest ``range_id``; unmatched rows stay.
     """
-    r = ranges.select(
-        "range_id", "network", "location", "isp",
-        cidr_prefix("network").alias("_p"), cidr_network("network").alias("_net"))
-    r = (r.where(F.col("_p").isNotNull())
-         .groupBy("_p", "_net")
-         .agg(F.min_by(F.struct("range_id", "network", "location", "isp"), "range_id")
-              .alias("_r")))
-    prefixes = sorted((row[0] for row in r.select("_p").distinct().collect()), reverse=True)
-    small = r.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    out = conns.withColumn("_ip", ipv4_to_long(ip_col))
-    match_cols = []
-    for p in prefixes:
-        side = r.where(F.col("_p") == p).select(
-            F.col("_net").alias(f"_net{p}"), F.col("_r").alias(f"_r{p}"))
-        if small:
-            side = F.broadcast(side)
-        out = out.join(side, network_key(F.col("_ip"), p) == side[f"_net{p}"], "left")
-        match_cols.append(f"_r{p}")
-    best = F.coalesce(*[F.col(c) for c in match_cols]) if match_cols else F.lit(None).cast(
-        "struct<range_id:bigint,network:string,location:string,isp:string>")
-    out = out.withColumn("_best", best)
-    return out.select(
-        *conns.columns,
-        F.col("_best.range_id").alias("range_id"), F.col("_best.network").alias("network"),
-        F.col("_best.location").alias("location"), F.col("_best.isp").alias("isp"),
-    )
+    r = ranges.select("range_id", "network", "location", "isp",
+                      cidr_prefix("network").alias("_p"), cidr_network("network").alias("_net"))
+    r = (r.where(F.col("_p").isNotNull()).groupBy("_p", "_net")
+         .agg(F.min_by(F.struct("range_id", "network", "location", "isp"), "range_id").alias("_r")))
+    prefixes = sorted(row[0] for row in r.select("_p").distinct().collect())
+    if not prefixes:
+        none = F.lit(None)
+        return conns.select(*conns.columns, none.cast("long").alias("range_id"), none.cast("string").alias("network"),
+                            none.cast("string").alias("location"), none.cast("string").alias("isp"))
+    ip = ipv4_to_long(ip_col)
+    tried = F.explode(F.array(*[F.struct(F.lit(p).cast("int").alias("_p"), network_key(ip, p).cast("long").alias("_net"))
+                                for p in prefixes]))
+    hits = (conns.select(F.col(ip_col).alias("_address")).distinct()
+            .withColumnRenamed("_address", ip_col).select(F.col(ip_col).alias("_address"), tried.alias("_try"))
+            .select("_address", "_try._p", "_try._net")
+            .join(r.select(F.col("_p").cast("int").alias("_p"), F.col("_net").cast("long").alias("_net"), "_r"),
+                  ["_p", "_net"])
+            .groupBy("_address").agg(F.max_by("_r", "_p").alias("_best")))
+    return conns.join(hits, conns[ip_col] == hits["_address"], "left").select(
+        *[conns[c] for c in conns.columns], "_best.range_id", "_best.network", "_best.location", "_best.isp")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import first_word, like_escape
 from ..functions.time import as_date, month_labels_between, ts_lit, utc, utc_date
-from .entities import bounded_broadcast, with_hotspot_name
+from .entities import with_hotspot_name
 
 def newest_first() -> list:
     """Timestamp descending, then id descending."""
@@ -236,8 +236,8 @@ def export_connections_rows(conns: DataFrame, hotspots: DataFrame, hotspot_id: i
     df = conns.where((F.col("hotspot_id") == hotspot_id) & (F.col("timestamp") >= ts_lit(lo))
                      & (F.col("timestamp") < ts_lit(hi)))
     df = _month_pruned(df, lo, hi - dt.timedelta(microseconds=1))
-    dim = bounded_broadcast(hotspots.select(F.col("id").alias("_hid"),
-                                            F.col("name").alias("hotspot_name")))
+    dim = hotspots.select(F.col("id").alias("_hid"),
+                                            F.col("name").alias("hotspot_name"))
     df = df.join(dim, df["hotspot_id"] == dim["_hid"], "left")
     return df.select("id", "timestamp", "hotspot_name", "src_mac", "src_ip", "src_port",
                      "dst_ip", "dst_port", "protocol", "packet_size", "connection_state")
@@ -246,8 +246,8 @@ def export_connections_rows(conns: DataFrame, hotspots: DataFrame, hotspot_id: i
 def export_users_rows(users: DataFrame, hotspots: DataFrame, hotspot_id: int) -> DataFrame:
     """Device state rows of one hotspot, for a CSV export."""
     df = users.where(F.col("hotspot_id") == hotspot_id)
-    dim = bounded_broadcast(hotspots.select(F.col("id").alias("_hid"),
-                                            F.col("name").alias("hotspot_name")))
+    dim = hotspots.select(F.col("id").alias("_hid"),
+                                            F.col("name").alias("hotspot_name"))
     df = df.join(dim, df["hotspot_id"] == dim["_hid"], "left")
     return df.select("id", "mac_address", "hotspot_name", "first_seen", "last_seen",
                      "total_connections", "total_bytes")

@@ -20,33 +20,38 @@ from pyspark.sql import functions as F
 from ..functions.network import octet_over_255
 from ..functions.text import NOT_WS, NOT_WS_COMMA, WORD, WS, is_blank, strip_ws
 from ..functions.time import syslog_timestamp
-from .entities import bounded_broadcast
 
 # Separator used to splice match groups; lines containing it take the slower
 # per-group extraction path, so it can never corrupt a field.
 _SEP = "\u0001"
 
+# White space, then a value that may hold white space: it starts at a visible
+# character, or is the last blank before the comma.
+_BLANKS = f"(?:{WS}++(?!,)|{WS}+(?={WS},))"
+
+
 def _grammar(lenient: bool) -> str:
     """The line grammar as a Java regular expression.
 
-    In the strict grammar no quantifier can usefully give characters back
-    (each is followed by a character its class excludes), so they are
-    possessive: same matches, linear time even on long junk lines. The
-    tolerant grammar needs backtracking to find the longest protocol value
-    when commas are missing, so its quantifiers stay greedy.
+    Quantifiers that can never usefully give characters back are possessive,
+    so a long junk line fails in linear time. The tolerant grammar has to try
+    several ends of the out, protocol and endpoints values, and only does so if a length
+    stands where one of these ends could be.
     """
-    q = "+" if lenient else "++"
     head = (
-        f"^({WORD}{{3}}){WS}{q}([0-9]{{1,2}}){WS}{q}([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}}){WS}{q}"
-        f"({NOT_WS}{q}){WS}{q}srcnat:{WS}{q}in:({NOT_WS}{q}){WS}{q}"
+        f"^({WORD}{{3}}){WS}++([0-9]{{1,2}}){WS}++([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}}){WS}++"
+        f"({NOT_WS}++){WS}++srcnat:{WS}++in:({NOT_WS}++){WS}++"
     )
-    out = f"out:([^,]{q}),?{WS}{q}" if lenient else f"out:({NOT_WS_COMMA}{q}),?{WS}{q}"
+    out = f"out:([^,]+),?{WS}+" if lenient else f"out:({NOT_WS_COMMA}++),?{WS}++"
     state_mac = (
-        f"connection-state:({NOT_WS_COMMA}{q}),?{WS}{q}"
-        f"src-mac{WS}{q}({NOT_WS_COMMA}{q}),?{WS}{q}"
+        f"connection-state:({NOT_WS_COMMA}++),?{WS}++"
+        f"src-mac{WS}++({NOT_WS_COMMA}++),?{WS}++"
     )
-    comma = ",?" if lenient else ","
-    tail = f"proto{WS}{q}([^,]{q}){comma}{WS}{q}([^,]{q}){comma}{WS}{q}len{WS}{q}([0-9]{q})"
+    if lenient:
+        length_ahead = f"(?=(?:[^,]++,{WS}++)?[^,]*(?:,{WS}+|{WS})len{WS}++[0-9])"
+        tail = f"proto{length_ahead}{WS}+([^,]+),?{WS}+([^,]+),?{WS}+len{WS}++([0-9]++)"
+    else:
+        tail = f"proto{_BLANKS}([^,]++),{_BLANKS}([^,]++),{WS}++len{WS}++([0-9]++)"
     return head + out + state_mac + tail
 
 
@@ -76,21 +81,6 @@ LENGTH_LIMITS = [("src_mac", 17), ("protocol", 10), ("connection_state", 50),
 REJECT_REASONS = ["format", "timestamp", "endpoints"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound; a small input stored as one file part would run in a
-    single task. A large input already has many splits and is left as it is,
-    so this never adds a shuffle at scale. Streams are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _group_array(df: DataFrame, text: str, pattern: str, n: int, search: bool,
                  out: str) -> DataFrame:
     """Add column ``out``: the ``n`` match groups of ``pattern`` in column ``text``
@@ -125,7 +115,7 @@ def parse_stage(lines: DataFrame, year, lenient: bool = False) -> DataFrame:
     signed 32 bits become null.
     """
     pattern = LENIENT_PATTERN if lenient else STRICT_PATTERN
-    staged = spread(lines).withColumn("raw_line", strip_ws(F.coalesce(F.col("line"), F.lit(""))))
+    staged = lines.withColumn("raw_line", strip_ws(F.coalesce(F.col("line"), F.lit(""))))
     staged = _group_array(staged, "raw_line", pattern, len(_GROUPS), False, "_g")
     g = {k: F.get(F.col("_g"), i) for i, k in enumerate(_GROUPS)}
     staged = staged.withColumn("_endpoints", g["endpoints"])
@@ -181,7 +171,7 @@ def canonical_host(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     folded = (aliases.where(F.col("alias").isNotNull())
               .groupBy(F.lower("alias").alias("_alias_key"))
               .agg(F.min_by("hotspot_name", "alias").alias("_canonical")))
-    folded = bounded_broadcast(folded)
+    folded = folded
     joined = parsed.join(folded, F.lower(parsed["hotspot_name"]) == folded["_alias_key"], "left")
     return joined.withColumn(
         "hotspot_name", F.coalesce(F.col("_canonical"), F.col("hotspot_name"))
@@ -258,7 +248,11 @@ def ingest_audit(lines: DataFrame, year: int) -> DataFrame:
     ``lines_read = blank_lines + stored + rejected``. Counting is one partial
     aggregation per file, so a very large file does not gather in one task.
     """
-    staged = parse_stage(lines, year)
+    return audit_staged(parse_stage(lines, year))
+
+
+def audit_staged(staged: DataFrame) -> DataFrame:
+    """``ingest_audit`` of lines that are parsed already."""
     refused = F.when(F.col("parse_status") == "ok", reject_reason(staged))
     status = F.col("parse_status")
     counts = staged.groupBy("file").agg(

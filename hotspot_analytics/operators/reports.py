@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import first_word
 from ..functions.time import as_date, retention_cutoff, ts_lit, utc, utc_date
-from .entities import bounded_broadcast
 
 
 def _bytes_or_zero(col: str = "packet_size") -> Column:
@@ -149,7 +148,7 @@ def location_statistics(conns: DataFrame, hotspots: DataFrame) -> DataFrame:
     per = (conns.where(F.col("hotspot_id").isNotNull())
            .groupBy("hotspot_id", "src_mac")
            .agg(F.count(F.lit(1)).alias("_n"), F.sum("packet_size").alias("_b")))
-    dim = bounded_broadcast(hotspots.select(F.col("id").alias("hotspot_id"), "location"))
+    dim = hotspots.select(F.col("id").alias("hotspot_id"), "location")
     joined = per.join(dim, "hotspot_id", "inner")
     return (joined.groupBy("location")
             .agg(F.count_distinct("hotspot_id").alias("hotspots"),

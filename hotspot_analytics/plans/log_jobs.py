@@ -121,7 +121,7 @@ def incremental_log_load(spark: SparkSession, tables_dir: str, year: int = YEAR)
     """Lines not yet loaded according to the file ledger.
 
     The job also loads them into a fresh store and publishes the new ledger
-    only after the facts are written.
+    with the facts.
     """
     lines = _lines(spark, tables_dir)
     ledger = load_table(spark, tables_dir, "file_ledger")
@@ -141,13 +141,13 @@ def unregistered_host_traffic(spark: SparkSession, tables_dir: str, year: int =
     """
     parsed = P.parse_connections(_lines(spark, tables_dir), year)
     hotspots = load_table(spark, tables_dir, "hotspots")
-    unknown = parsed.join(E.bounded_broadcast(hotspots.select(F.col("name").alias("hotspot_name"))),
+    unknown = parsed.join(hotspots.select(F.col("name").alias("hotspot_name")),
                           "hotspot_name", "left_anti")
     per_host = (unknown.groupBy(F.col("hotspot_name").alias("host"))
                 .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("src_mac").alias("devices"),
                      F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
     folded = (hotspots.groupBy(F.lower("name").alias("_k"))
               .agg(F.min("id").alias("case_match_id")))
-    folded = E.bounded_broadcast(folded)
+    folded = folded
     return (per_host.join(folded, F.lower(per_host["host"]) == folded["_k"], "left")
             .drop("_k"))

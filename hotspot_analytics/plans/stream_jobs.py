@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import ts_lit
+from ..functions.time import second_floor, ts_lit
 from ..operators import entities as E
 from ..session import new_work_dir
 from ..sources import store as S
@@ -55,7 +55,7 @@ def recent_connection_state(spark: SparkSession, tables_dir: str,
     """The one-hour cache of the latest fact per device and second, as of ``as_of``."""
     work = new_work_dir(spark, "cache")
     conns = table_stream(spark, tables_dir, "connections").where(
-        F.col("timestamp") <= ts_lit(as_of))
+        second_floor("timestamp") <= ts_lit(as_of))
     _run(J.start_connection_cache(conns, f"{work}/out", f"{work}/checkpoint", ttl, trigger=None))
     cache = J.latest_epoch_table(spark, f"{work}/out")
     return J.cache_as_of(cache, as_of, ttl).drop("second")
@@ -93,9 +93,9 @@ def stream_ingest_logs(spark: SparkSession, tables_dir: str, year: int = YEAR) -
     """Facts stored by the streaming log loader, read back from its store."""
     work = new_work_dir(spark, "ingest-stream")
     root = f"{work}/store"
-    S.write_snapshot(load_table(spark, tables_dir, "hotspots"), root, "hotspots", 1)
+    S.write_snapshot(load_table(spark, tables_dir, "hotspots"), root, "hotspots")
     S.write_snapshot(load_table(spark, tables_dir, "users").select(*E.USER_COLUMNS), root,
-                     "users", 1)
+                     "users")
     aliases = load_table(spark, tables_dir, "host_aliases")
     _run(J.start_log_ingest(table_stream(spark, tables_dir, "log_lines"), root,
                             f"{work}/checkpoint", year, aliases,

@@ -22,7 +22,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.entities import bounded_broadcast
 
 LINE_COLUMNS = ["file", "directory", "mtime", "line_no", "line"]
 
@@ -46,7 +45,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
               .agg(F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    splits = bounded_broadcast(splits.select("file", "_block", "_first_pos", "_offset"))
+    splits = splits.select("file", "_block", "_first_pos", "_offset")
     numbered = raw.join(splits, ["file", "_block"], "inner")
     return numbered.withColumn(
         "line_no", (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("long"))

@@ -2,27 +2,25 @@
 
 Layout under a store root::
 
-    facts/month=YYYY_MM/batch=<id>/      connection facts, one folder per load
-    facts/_manifest.json                 live partition folders (after retention
-                                         or deletes); absent = every folder
-    <table>/v=<n>/ + <table>/_current    snapshots (hotspots, users, devices...)
+    commits/<n>.json                     what is live after the n-th change
+    facts/month=YYYY_MM/load=<id>/       connection facts
+    <table>/<id>/                        snapshots (hotspots, users, devices...)
     staging/batch=<id>/                  every line of a load with its parse outcome
     quarantine/batch=<id>/               refused and unreadable lines
     audit/batch=<id>/                    one audit row per file and load
-    batches/<id>                         marker written last: the load is published
-
-Writes never go over data being read: a fact load only replaces its own
-``batch=<id>`` folders (dynamic partition overwrite), so a replay of the same
-load is idempotent; tables are written as a new version and published by
-rewriting a one-line pointer. Retention and cascading deletes rewrite only the
-partitions that lose rows, and drop the others from the manifest instead of
-deleting files, which keeps earlier snapshots readable.
+
+Every change writes new folders, then one commit file that names all live fact
+folders, the snapshot of each table, the loads taken in and the highest ids
+given out. Readers and writers start from the newest commit. A change that
+stops early has no commit and no effect; of two changes from the same commit,
+the second fails. Nothing is deleted, so earlier commits stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,37 +36,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (pointer, manifest or marker), replacing it."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
+def _names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -79,49 +49,57 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-# --- snapshots ---------------------------------------------------------------
+# --- commits -----------------------------------------------------------------
 
-def current_version(spark: SparkSession, root: str, table: str) -> int | None:
-    text = read_text(spark, f"{root}/{table}/_current")
-    return int(text.strip()) if text else None
+def latest_commit(spark: SparkSession, root: str) -> dict:
+    """The newest commit of the store; an empty one before the first change."""
+    names = [n for n in _names(spark, f"{root}/commits") if n.endswith(".json")]
+    if not names:
+        return {"number": 0, "tables": {}, "facts": [], "loads": [], "highest_ids": {}}
+    rows = spark.read.text(f"{root}/commits/{names[-1]}", wholetext=True).collect()
+    return json.loads(rows[0][0])
 
 
-def snapshot_versions(spark: SparkSession, root: str, table: str) -> list[int]:
-    """Versions of ``table`` whose folders exist."""
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{root}/{table}")
-                  if d.startswith("v=") and d.split("=", 1)[1].isdigit())
+def publish(spark: SparkSession, root: str, base: dict, **changes) -> dict:
+    """Write the commit after ``base`` with ``changes`` to its entries.
+
+    The file is complete before it gets its name. Raises if another change
+    followed ``base`` first.
+    """
+    new = {**base, **changes, "number": base["number"] + 1}
+    fs, final = _fs(spark, f"{root}/commits/{new['number']:010d}.json")
+    _, draft = _fs(spark, f"{root}/commits/_{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(json.dumps(new).encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"the store changed since commit {base['number']}; read it again and retry")
+    return new
 
 
-def write_snapshot(df: DataFrame, root: str, table: str, version: int | None = None) -> str:
-    """Write ``df`` as a version of ``table`` and publish it.
+# --- snapshots ---------------------------------------------------------------
 
-    Without ``version`` the next number after the published one is used. A
-    given version (for instance a load's sequence number) is rewritten when
-    the load is replayed. The pointer is rewritten only after the data is
-    complete, so readers see either the old or the new snapshot.
-    """
-    spark = df.sparkSession
-    if version is None:
-        cur = current_version(spark, root, table)
-        version = 1 if cur is None else cur + 1
-    path = f"{root}/{table}/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    write_text(spark, f"{root}/{table}/_current", str(version))
+def stage_table(df: DataFrame, root: str, table: str) -> str:
+    """Write a snapshot that no commit names yet; returns its folder below the root."""
+    path = f"{table}/{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{path}")
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str,
-                  before: int | None = None) -> DataFrame | None:
-    """The published version of ``table`` (or the newest one older than
-    ``before``), or None when there is none."""
-    if before is None:
-        v = current_version(spark, root, table)
-    else:
-        older = [x for x in snapshot_versions(spark, root, table) if x < before]
-        v = older[-1] if older else None
-    if v is None:
-        return None
-    return spark.read.parquet(f"{root}/{table}/v={v}")
+def write_snapshot(df: DataFrame, root: str, table: str) -> None:
+    """Replace ``table`` by ``df``."""
+    spark = df.sparkSession
+    base = latest_commit(spark, root)
+    path = stage_table(df, root, table)
+    publish(spark, root, base, tables={**base["tables"], table: path})
+
+
+def read_snapshot(spark: SparkSession, root: str, table: str, commit: dict | None = None) -> DataFrame | None:
+    """``table`` as of the commit (the newest by default), or None when there is none."""
+    path = (commit or latest_commit(spark, root))["tables"].get(table)
+    return spark.read.parquet(f"{root}/{path}") if path else None
 
 
 # --- facts -----------------------------------------------------------------
@@ -130,19 +108,42 @@ def with_month(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     return df.withColumn("month", month_label(ts_col))
 
 
-def write_facts(facts: DataFrame, root: str, batch_id: str) -> None:
-    """Write a load's facts under ``facts/month=*/batch=<batch_id>``.
+def stage_facts(facts: DataFrame, root: str) -> list[str]:
+    """Write facts as ``month=*/load=<new id>`` folders that no commit names yet.
 
     Range partitioning on (month, hotspot, time) splits a busy month over many
     tasks; each file is sorted by hotspot and time, which keeps parquet min/max
-    statistics tight for time and hotspot filters. Only this batch's folders
-    are replaced, so replaying a load is idempotent.
+    statistics tight for time and hotspot filters. Returns the folders.
     """
-    out = with_month(facts).withColumn("batch", F.lit(str(batch_id)))
-    (out.repartitionByRange("month", "hotspot_id", "timestamp")
-        .sortWithinPartitions("month", "hotspot_id", "timestamp")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "batch").parquet(f"{root}/facts"))
+    load = uuid.uuid4().hex
+    (with_month(facts).withColumn("load", F.lit(load))
+     .repartitionByRange("month", "hotspot_id", "timestamp")
+     .sortWithinPartitions("month", "hotspot_id", "timestamp")
+     .write.mode("append").partitionBy("month", "load").parquet(f"{root}/facts"))
+    return [f"{month}/load={load}" for month in list_dirs(facts.sparkSession, f"{root}/facts")
+            if f"load={load}" in list_dirs(facts.sparkSession, f"{root}/facts/{month}")]
+
+
+def write_facts(facts: DataFrame, root: str) -> None:
+    """Add facts to the store."""
+    spark = facts.sparkSession
+    base = latest_commit(spark, root)
+    folders = stage_facts(facts, root)
+    publish(spark, root, base, facts=base["facts"] + folders)
+
+
+def read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """The facts in these folders, with their month."""
+    return (spark.read.option("basePath", f"{root}/facts")
+            .parquet(*[f"{root}/facts/{folder}" for folder in folders]))
+
+
+def read_facts(spark: SparkSession, root: str) -> DataFrame:
+    """All live facts. Raises if none were ever stored."""
+    folders = latest_commit(spark, root)["facts"]
+    if folders:
+        return read_folders(spark, root, folders)
+    return spark.read.parquet(f"{root}/facts").limit(0)
 
 
 def partition_by_month(conns: DataFrame, path: str) -> None:
@@ -153,170 +154,75 @@ def partition_by_month(conns: DataFrame, path: str) -> None:
      .partitionBy("month").parquet(path))
 
 
-def _manifest(spark: SparkSession, table_path: str) -> list[str] | None:
-    text = read_text(spark, f"{table_path}/_manifest.json")
-    return None if text is None else json.loads(text)["partitions"]
-
-
-def _split_base(entry: str) -> tuple[str, str]:
-    """Split a manifest entry into its base folder and its ``name=value`` part."""
-    parts = entry.split("/")
-    i = next(k for k, p in enumerate(parts) if "=" in p)
-    return "/".join(parts[:i]), "/".join(parts[i:])
-
-
-def read_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
-    """A partitioned table, restricted to its manifest's folders when it has one.
+def _rewritten(spark: SparkSession, root: str, folders: list[str], keep) -> list[str]:
+    """New folders with only the rows of ``folders`` for which ``keep`` holds."""
+    if not folders:
+        return []
+    return stage_facts(read_folders(spark, root, folders).where(keep).drop("month", "load"), root)
 
-    Rewritten partitions live under ``_rewrites/<tag>/`` with the same
-    ``name=value`` folders, so each base is read with its own ``basePath`` and
-    the reads are unioned.
-    """
-    parts = _manifest(spark, table_path)
-    if parts is None:
-        return spark.read.parquet(table_path)
-    groups: dict[str, list[str]] = {}
-    for entry in parts:
-        base, rel = _split_base(entry)
-        groups.setdefault(base, []).append(rel)
-    frames = []
-    for base, rels in sorted(groups.items()):
-        root = f"{table_path}/{base}" if base else table_path
-        frames.append(spark.read.option("basePath", root).parquet(*[f"{root}/{r}" for r in rels]))
-    if not frames:
-        return spark.read.parquet(table_path).limit(0)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
 
+def retain_facts(spark: SparkSession, root: str, as_of: dt.datetime | str, years: int = 2) -> None:
+    """Expire facts older than the retention period; one exactly at the cut-off stays.
 
-def read_facts(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, f"{root}/facts")
-
-
-def _leaf_partitions(spark: SparkSession, table_path: str) -> list[str]:
-    """Relative leaf folders (``month=../batch=..``) of a partitioned table."""
-    parts = _manifest(spark, table_path)
-    if parts is not None:
-        return parts
-    out = []
-    for top in list_dirs(spark, table_path):
-        if "=" not in top:
-            continue
-        subs = [s for s in list_dirs(spark, f"{table_path}/{top}") if "=" in s]
-        out.extend(f"{top}/{s}" for s in subs) if subs else out.append(top)
-    return [p for p in out if "=" in p.split("/")[0]]
-
-
-def rewrite_partitions(spark: SparkSession, table_path: str, keep_row, touched: list[str],
-                       dropped: list[str], tag: str) -> list[str]:
-    """Rewrite ``touched`` partitions with only the rows where ``keep_row`` holds,
-    leave ``dropped`` out, and publish a manifest of the resulting folders.
-
-    All touched partitions of one base folder are rewritten by a single job
-    into ``_rewrites/<tag>/`` with the same partition folders; untouched
-    partitions are referenced as they are.
-    """
-    live = _leaf_partitions(spark, table_path)
-    new_parts = [p for p in live if p not in touched and p not in dropped]
-    groups: dict[str, list[str]] = {}
-    for part in touched:
-        base, rel = _split_base(part)
-        groups.setdefault(base, []).append(rel)
-    target_root = f"{table_path}/_rewrites/{tag}"
-    for base, rels in sorted(groups.items()):
-        source = f"{table_path}/{base}" if base else table_path
-        part_cols = [kv.split("=", 1)[0] for kv in rels[0].split("/")]
-        rows = (spark.read.option("basePath", source).parquet(*[f"{source}/{r}" for r in rels])
-                .where(keep_row))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*part_cols).parquet(target_root))
-        for rel in rels:
-            if exists(spark, f"{target_root}/{rel}"):
-                new_parts.append(f"_rewrites/{tag}/{rel}")
-    write_text(spark, f"{table_path}/_manifest.json", json.dumps({"partitions": sorted(new_parts)}))
-    return sorted(new_parts)
-
-
-def retain_facts(spark: SparkSession, root: str, as_of: dt.datetime | str,
-                 years: int = 2) -> list[str]:
-    """Expire facts older than the retention period in a month-partitioned store.
-
-    Months wholly before the cut-off are dropped from the manifest (no read,
-    no rewrite); the month containing the cut-off is rewritten with the rows at
-    or after it; later months are untouched.
+    Months wholly before it leave the commit unread, its own month is
+    rewritten, later months are untouched.
     """
     cutoff = retention_cutoff(as_of, years)
-    cut_month = f"{cutoff.year:04d}_{cutoff.month:02d}"
-    table = f"{root}/facts"
-    live = _leaf_partitions(spark, table)
+    month = f"month={cutoff.year:04d}_{cutoff.month:02d}"
+    base = latest_commit(spark, root)
+    cut = [f for f in base["facts"] if f.split("/")[0] == month]
+    later = [f for f in base["facts"] if f.split("/")[0] > month]
+    publish(spark, root, base, facts=later + _rewritten(spark, root, cut, F.col("timestamp") >= F.lit(cutoff)))
 
-    def month_of(part: str) -> str:
-        return _split_base(part)[1].split("/")[0].split("=", 1)[1]
 
-    dropped = [p for p in live if month_of(p) < cut_month]
-    touched = [p for p in live if month_of(p) == cut_month]
-    keep = F.col("timestamp") >= F.lit(cutoff)
-    return rewrite_partitions(spark, table, keep, touched, dropped,
-                              f"retained-{cutoff:%Y%m%dT%H%M%S}")
+def retain_log_lines(lines: DataFrame, as_of: dt.datetime | str, years: int = 1) -> DataFrame:
+    """The raw lines of files modified on or after the cut-off."""
+    return lines.where(F.col("mtime") >= F.lit(retention_cutoff(as_of, years)))
 
 
-def expired_log_files(lines: DataFrame, as_of: dt.datetime | str, years: int = 1) -> DataFrame:
-    """Raw log files whose modification time is before the 1-year cut-off."""
-    cutoff = F.lit(retention_cutoff(as_of, years))
-    return (lines.groupBy("file").agg(F.max("mtime").alias("mtime"))
-            .where(F.col("mtime") < cutoff))
-
-
-def retain_summaries(summaries: DataFrame, as_of: dt.datetime | str, years: int = 5,
-                     date_col: str = "date") -> DataFrame:
-    """Summary rows whose date is on or after the 5-year cut-off date."""
+def retain_summaries(summaries: DataFrame, as_of: dt.datetime | str, years: int = 5) -> DataFrame:
+    """Summary rows that end on or after the cut-off date: by ``date``, else by ``year`` and ``month``."""
     cutoff = retention_cutoff(as_of, years).date()
-    return summaries.where(F.col(date_col) >= F.lit(cutoff))
+    if "date" in summaries.columns:
+        return summaries.where(F.col("date") >= F.lit(cutoff))
+    return summaries.where(F.last_day(F.make_date("year", "month", F.lit(1))) >= F.lit(cutoff))
 
 
-def retain_summary_partitions(spark: SparkSession, table_path: str, as_of: dt.datetime | str,
-                              years: int = 5) -> list[str]:
-    """Drop date partitions of a summary table that lie before the 5-year cut-off."""
-    cutoff = retention_cutoff(as_of, years).date().isoformat()
-    live = _leaf_partitions(spark, table_path)
-    dropped = [p for p in live if _split_base(p)[1].split("/")[0].split("=", 1)[1] < cutoff]
-    return rewrite_partitions(spark, table_path, F.lit(True), [], dropped, "retained")
+def retain_snapshots(spark: SparkSession, root: str, as_of: dt.datetime | str, years: int = 5) -> None:
+    """Apply the summary retention to the store's daily and monthly summaries."""
+    base = latest_commit(spark, root)
+    tables = dict(base["tables"])
+    for table in {"daily_summaries", "monthly_summaries"} & tables.keys():
+        kept = retain_summaries(read_snapshot(spark, root, table, base), as_of, years)
+        tables[table] = stage_table(kept, root, table)
+    publish(spark, root, base, tables=tables)
 
 
-def cascade_delete(spark: SparkSession, root: str, ids: list[int]) -> dict:
-    """Remove hotspots ``ids`` with their devices, facts and summaries.
+def cascade_delete(spark: SparkSession, root: str, ids: list[int]) -> None:
+    """Remove hotspots ``ids`` with their devices, facts and summaries, in one commit.
 
-    Dimension and device tables get a new snapshot; fact and summary tables
-    rewrite only the partitions that held rows of those hotspots.
+    Tables get a new snapshot; of the facts only the folders that hold such
+    rows are rewritten.
     """
     from ..operators.entities import without_hotspots
-    result = {}
-    for table, key in (("hotspots", "id"), ("users", "hotspot_id"), ("devices", "hotspot_id")):
-        df = read_snapshot(spark, root, table)
-        if df is not None:
-            write_snapshot(without_hotspots(df, ids, key), root, table)
-            result[table] = current_version(spark, root, table)
-    for table in ("facts", "daily_summaries", "monthly_summaries"):
-        path = f"{root}/{table}"
-        if not exists(spark, path):
-            continue
-        df = read_partitioned(spark, path)
-        part_cols = [c for c in ("month", "batch", "date", "year") if c in df.columns]
-        if not part_cols:
-            continue
-        # Only the partition folders that hold such rows reach the driver (one
-        # row per folder, not per file or row).
-        folder = F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]*$", 1)
-        hit = (df.where(F.col("hotspot_id").isin(*[F.lit(i) for i in ids]))
-               .select(folder.alias("d")).distinct())
-        folders = [r["d"] for r in hit.collect()]
-        live = _leaf_partitions(spark, path)
-        touched = sorted({p for p in live for d in folders if d.endswith(f"/{p}")})
-        keep = F.col("hotspot_id").isNull() | ~F.col("hotspot_id").isin(*[F.lit(i) for i in ids])
-        result[table] = rewrite_partitions(spark, path, keep, touched, [], "without-deleted")
-    return result
+    base = latest_commit(spark, root)
+    tables, highest = dict(base["tables"]), dict(base["highest_ids"])
+    for table in tables:
+        df = read_snapshot(spark, root, table, base)
+        key = "id" if table == "hotspots" else "hotspot_id"
+        if table in ("hotspots", "users"):  # a deleted id is never given out again
+            highest[table] = max(highest.get(table, 0), df.agg(F.max("id")).first()[0] or 0)
+        if key in df.columns:
+            tables[table] = stage_table(without_hotspots(df, ids, key), root, table)
+    touched: set[str] = set()
+    if base["facts"]:
+        rows = read_folders(spark, root, base["facts"]).where(F.col("hotspot_id").isin(ids))
+        # One row per folder reaches the driver.
+        touched = {f"month={r.month}/load={r.load}" for r in rows.select("month", "load").distinct().collect()}
+    keep = F.col("hotspot_id").isNull() | ~F.col("hotspot_id").isin(ids)
+    facts = [f for f in base["facts"] if f not in touched]
+    publish(spark, root, base, tables=tables, highest_ids=highest,
+            facts=facts + _rewritten(spark, root, sorted(touched), keep))
 
 
 # --- exports ---------------------------------------------------------------
@@ -348,6 +254,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; nulls as empty fields; RFC 4180 quoting of text that holds
     a comma, quote or line break."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""')
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
@@ -365,11 +272,3 @@ def write_quarantine(rows: DataFrame, root: str, batch_id: str) -> None:
 
 def append_audit(rows: DataFrame, root: str, batch_id: str) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/audit/batch={batch_id}")
-
-
-def batch_published(spark: SparkSession, root: str, batch_id: str) -> bool:
-    return exists(spark, f"{root}/batches/{batch_id}")
-
-
-def publish_batch(spark: SparkSession, root: str, batch_id: str, info: dict) -> None:
-    write_text(spark, f"{root}/batches/{batch_id}", json.dumps(info, default=str))

@@ -11,6 +11,7 @@ whose watermark is its expiry rule.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,8 @@ def cache_entries(conns: DataFrame, ttl: str = "1 hour") -> DataFrame:
         second_floor("timestamp").alias("second"))
     keyed = keyed.withColumn("cache_key", F.concat(
         F.lit("connection:"), F.col("src_mac"), F.lit(":"), compact_text("second")))
-    return (keyed.withWatermark("second", ttl)
+    # One second more, so that a fact exactly on the limit still counts.
+    return (keyed.withWatermark("second", f"{_ttl_seconds(ttl) + 1} seconds")
             .groupBy("cache_key", "second")
             .agg(F.max_by(F.struct(*CACHE_FIELDS), "id").alias("r"))
             .select("cache_key", "second", *[F.col(f"r.{c}").alias(c) for c in CACHE_FIELDS]))
@@ -312,10 +314,8 @@ def start_log_ingest(lines: DataFrame, root: str, checkpoint: str, year: int,
     Per batch: directories seen for the first time are upserted as active
     hotspots, lines are parsed with the tolerant grammar and hosts mapped
     through ``aliases``, refused lines are quarantined, facts are appended by
-    event month under the epoch, and device state is merged. The store's
-    batch markers make a replayed epoch a no-op, and an epoch interrupted
-    before its marker is rebuilt from the tables before it. Epoch ``e``
-    writes table version ``e + 2``; version 1 is the store's initial snapshot.
+    event month, and device state is merged. An epoch is one commit of the
+    store: a replayed one is skipped, an interrupted one leaves nothing behind.
     """
     from ..plans.ingest import ingest_batch
     spark = lines.sparkSession
@@ -323,7 +323,7 @@ def start_log_ingest(lines: DataFrame, root: str, checkpoint: str, year: int,
     def load(batch: DataFrame, epoch: int) -> None:
         dirs = batch.select(F.col("directory").alias("name")).distinct()
         ingest_batch(spark, batch, root, year, f"epoch-{epoch}", lenient=True,
-                     aliases=aliases, as_of=as_of, seq=epoch + 2, discovered=dirs)
+                     aliases=aliases, as_of=as_of, discovered=dirs)
 
     return _start(lines, checkpoint, trigger, "append", load)
 
@@ -355,3 +355,27 @@ def number_batch_lines(batch: DataFrame) -> DataFrame:
     return number_lines(batch).select(
         "file", F.regexp_extract("file", r"([^/]+)/[^/]+$", 1).alias("directory"),
         "mtime", "line_no", "line")
+
+
+def stream_ingest(spark: SparkSession, roots: list[str] | str, store: str, checkpoint: str, year: int,
+                  aliases: DataFrame, trigger: str | None = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+    """Follow the log trees ``<root>/<hotspot>/*.log`` and load every new file into the store.
+
+    One query per root, each with its own folder under ``checkpoint``. With ``trigger=None`` the
+    files there are now are loaded and the queries end, one root after the other.
+    Files must be closed when they appear, as rotated logs are.
+    """
+    from ..plans.ingest import ingest_batch
+    queries = []
+    for root in [roots] if isinstance(roots, str) else roots:
+        name = f"{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+        def load(batch: DataFrame, epoch: int, name: str = name) -> None:
+            lines = number_batch_lines(batch)
+            ingest_batch(spark, lines, store, year, f"{name}-{epoch}", lenient=True, aliases=aliases,
+                         discovered=lines.select(F.col("directory").alias("name")))
+
+        queries.append(_start(log_text_stream(spark, root), f"{checkpoint}/{name}", trigger, "append", load))
+        if trigger is None:
+            queries[-1].awaitTermination()
+    return queries

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from hotspot_analytics.operators import entities as E
+import pytest
 from hotspot_analytics.plans import ingest as I
 from hotspot_analytics.sources import logs as LG
 from hotspot_analytics.sources import store as S
@@ -120,26 +120,101 @@ def test_retention_and_cascade_rewrite_only_touched_partitions(spark, workdir):
     conns = spark.createDataFrame(
         [(1, 7, dt.datetime(2024, 1, 5, tzinfo=UTC)), (2, 1, dt.datetime(2024, 2, 14, tzinfo=UTC)),
          (3, 1, dt.datetime(2024, 2, 15, tzinfo=UTC)), (4, 7, dt.datetime(2024, 3, 1, tzinfo=UTC)),
-         (5, None, dt.datetime(2024, 4, 1, tzinfo=UTC))],
+         (5, None, dt.datetime(2024, 4, 1, tzinfo=UTC)), (6, 8, dt.datetime(2024, 3, 2, tzinfo=UTC)),
+         (7, 9, dt.datetime(2024, 3, 3, tzinfo=UTC))],
         "id bigint, hotspot_id bigint, timestamp timestamp")
     root = f"{workdir}/store"
-    S.partition_by_month(conns, f"{root}/facts")
+    S.write_facts(conns, root)
+    before = S.latest_commit(spark, root)["facts"]
     S.retain_facts(spark, root, dt.datetime(2026, 2, 15, tzinfo=UTC), 2)
-    assert sorted(r["id"] for r in S.read_facts(spark, root).collect()) == [3, 4, 5]
-    manifest = S._manifest(spark, f"{root}/facts")
-    assert "month=2024_03" in manifest and "month=2024_01" not in manifest
+    assert sorted(r["id"] for r in S.read_facts(spark, root).collect()) == [3, 4, 5, 6, 7]
+    assert {f for f in before if f > "month=2024_03"} <= set(S.latest_commit(spark, root)["facts"])
     S.cascade_delete(spark, root, [7])
+    S.cascade_delete(spark, root, [8])
+    assert sorted(r["id"] for r in S.read_facts(spark, root).collect()) == [3, 5, 7]
+    S.cascade_delete(spark, root, [9])
     rows = S.read_facts(spark, root).collect()
-    assert sorted(r["id"] for r in rows) == [3, 5]
-    assert {r["month"] for r in rows} == {"2024_02", "2024_04"}
-    assert "month=2024_04" in S._manifest(spark, f"{root}/facts")
+    assert {(r["id"], r["month"]) for r in rows} == {(3, "2024_02"), (5, "2024_04")}
 
 
-def test_device_ids_are_stable_and_above_serial_range(spark):
-    df = spark.createDataFrame([("02:00:00:00:00:01", 1)], "m string, h bigint")
-    a = df.select(E.device_id(F.col("m"), F.col("h"))).first()[0]
-    b = df.select(E.device_id(F.col("m"), F.col("h"))).first()[0]
-    assert a == b and a >= 1 << 62
+def test_load_after_retention_is_visible(spark, workdir):
+    root = f"{workdir}/store"
+    _store(spark, root)
+    I.ingest_batch(spark, _numbered(spark, [LINE.format(s=1, host="cafe", m=1)]), root, 2025, "b1")
+    S.retain_facts(spark, root, dt.datetime(2025, 6, 1, tzinfo=UTC), 2)
+    I.ingest_batch(spark, _numbered(spark, [LINE.format(s=2, host="cafe", m=2)], "/logs/cafe/b.log"), root, 2025, "b2")
+    facts, users, _ = _tables(spark, root)
+    assert len(facts) == 2 and len(users) == 2
+
+
+def test_interrupted_load_leaves_nothing_behind(spark, workdir, monkeypatch):
+    root = f"{workdir}/store"
+    _store(spark, root)
+    lines = _numbered(spark, [LINE.format(s=1, host="cafe", m=1), LINE.format(s=2, host="kiosk", m=1)])
+
+    def stop(*args, **kwargs):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "publish", stop)
+        with pytest.raises(OSError):
+            I.incremental_load(spark, lines, root, 2025, "g1")
+    I.incremental_load(spark, lines, root, 2025, "g1")
+    I.incremental_load(spark, lines, root, 2025, "g2")
+    facts, users, _ = _tables(spark, root)
+    assert len(facts) == 2 and [u[2] for u in users] == [1, 1]
+
+
+def test_delete_between_loads_stays_deleted_and_ids_are_new(spark, workdir):
+    root = f"{workdir}/store"
+    _store(spark, root)
+    line = _numbered(spark, [LINE.format(s=1, host="kiosk", m=1)])
+    I.ingest_batch(spark, line, root, 2025, "epoch-0")
+    S.cascade_delete(spark, root, [2])
+    I.ingest_batch(spark, _numbered(spark, [LINE.format(s=2, host="bar", m=2)]), root, 2025, "epoch-1")
+    facts, users, hots = _tables(spark, root)
+    assert hots == [(1, "cafe"), (3, "bar")]
+    assert [u[:2] for u in users] == [("02:00:00:00:00:02", 3)] and len(facts) == 1
+    # The same file path and line number again: a replaced file.
+    I.ingest_batch(spark, _numbered(spark, [LINE.format(s=3, host="bar", m=2)]), root, 2025, "epoch-2")
+    assert S.read_facts(spark, root).select("id").distinct().count() == 2
+
+
+def test_second_of_two_changes_from_one_commit_fails(spark, workdir):
+    root = f"{workdir}/store"
+    _store(spark, root)
+    base = S.latest_commit(spark, root)
+    S.publish(spark, root, base, loads=["a"])
+    with pytest.raises(RuntimeError):
+        S.publish(spark, root, base, loads=["b"])
+    assert S.latest_commit(spark, root)["loads"] == ["a"]
+
+
+def test_csv_and_json_files_hold_the_stored_values(spark, workdir):
+    # Made-up values with spaces, quotes and line breaks.
+    rows = [(1, " pad "), (2, 'say "hi", twice'), (3, "two\nlines"), (4, "")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    S.write_csv(df, f"{workdir}/csv")
+    back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", "").schema("id int, text string").csv(f"{workdir}/csv"))
+    assert sorted((r.id, r.text or "") for r in back.collect()) == rows
+    docs = spark.createDataFrame([("2025-01-01", "t1", " a "), ("2025-01-02", "t2", "b")],
+                                 "day string, timestamp_text string, hotspot_name string")
+    S.write_search_documents(docs, f"{workdir}/docs")
+    S.write_search_documents(docs.where("day = '2025-01-02'"), f"{workdir}/docs")
+    got = spark.read.json(f"{workdir}/docs").select("timestamp_text", "hotspot_name").collect()
+    assert sorted(tuple(r) for r in got) == [("t1", " a "), ("t2", "b")]
+
+
+def test_retention_of_summaries_and_raw_lines(spark):
+    as_of = dt.datetime(2025, 6, 15, tzinfo=UTC)
+    days = spark.createDataFrame([(dt.date(2020, 6, 14),), (dt.date(2020, 6, 15),)], "date date")
+    assert [r.date.day for r in S.retain_summaries(days, as_of).collect()] == [15]
+    months = spark.createDataFrame([(2020, 5), (2020, 6)], "year int, month int")
+    assert [r.month for r in S.retain_summaries(months, as_of).collect()] == [6]
+    lines = spark.createDataFrame([(dt.datetime(2024, 6, 14, tzinfo=UTC),), (as_of,)], "mtime timestamp")
+    assert S.retain_log_lines(lines, as_of).count() == 1
 
 
 def test_user_merge_refuses_a_replayed_batch(spark, workdir):
@@ -151,7 +226,7 @@ def test_user_merge_refuses_a_replayed_batch(spark, workdir):
     assert not I.merge_user_batch(spark, root, facts, "b1")
     rows = S.read_snapshot(spark, root, "users").collect()
     assert [(r["total_connections"], r["total_bytes"]) for r in rows] == [(1, 10)]
-    assert S.current_version(spark, root, "users") == 1
+    assert S.latest_commit(spark, root)["loads"] == ["users-b1"]
 
 
 def test_invalid_bytes_and_crlf(spark, workdir):

@@ -81,22 +81,17 @@ def test_log_ingest_stream_from_files(spark, workdir):
         [(1, "stadium.example.net", None, None, None, None, "active", None, None)],
         "id bigint, name string, location string, ip_range string, created_at timestamp, "
         "updated_at timestamp, status string, description string, contact_info string")
-    S.write_snapshot(hotspots, store, "hotspots", 1)
+    S.write_snapshot(hotspots, store, "hotspots")
     aliases = spark.createDataFrame([("stadium", "stadium.example.net", None)],
                                     "alias string, hotspot_name string, display_name string")
-    stream = J.log_text_stream(spark, root)
-
-    def numbered(batch, epoch):
-        from hotspot_analytics.plans.ingest import ingest_batch
-        lines = J.number_batch_lines(batch)
-        ingest_batch(spark, lines, store, 2025, f"epoch-{epoch}", lenient=True, aliases=aliases,
-                     seq=epoch + 2, discovered=lines.select(F.col("directory").alias("name")))
-
-    q = (stream.writeStream.option("checkpointLocation", f"{workdir}/ck4")
-         .foreachBatch(numbered).trigger(availableNow=True).start())
-    q.awaitTermination()
+    J.stream_ingest(spark, root, store, f"{workdir}/ck4", 2025, aliases, trigger=None)
+    J.stream_ingest(spark, root, store, f"{workdir}/ck4", 2025, aliases, trigger=None)
+    assert S.read_facts(spark, store).count() == 8
+    with open(f"{root}/cafe/srcnat-2.log", "w") as f:
+        f.write(line.format(d=4, s=1, host="cafe") + "\n")
+    J.stream_ingest(spark, root, store, f"{workdir}/ck4", 2025, aliases, trigger=None)
+    assert S.read_facts(spark, store).count() == 9
     facts = S.read_facts(spark, store).collect()
-    assert len(facts) == 8
     assert {r["hotspot_name"] for r in facts} == {"cafe", "stadium.example.net"}
     assert {r["hotspot_id"] for r in facts if r["hotspot_name"] == "stadium.example.net"} == {1}
     assert sorted({r["line_no"] for r in facts}) == [1, 2, 3, 4]
@@ -110,9 +105,9 @@ def test_log_ingest_replay_after_crash_changes_nothing(spark, workdir):
         lines.where(F.pmod(F.xxhash64("file"), F.lit(3)) == i).write.parquet(f"{src}/part{i}")
     store = f"{workdir}/store"
     S.write_snapshot(spark.read.parquet(f"{data_dir('sf0.001')}/hotspots.parquet"), store,
-                     "hotspots", 1)
+                     "hotspots")
     users = spark.read.parquet(f"{data_dir('sf0.001')}/users.parquet").select(*E.USER_COLUMNS)
-    S.write_snapshot(users, store, "users", 1)
+    S.write_snapshot(users, store, "users")
     aliases = spark.read.parquet(f"{data_dir('sf0.001')}/host_aliases.parquet")
     ck = f"{workdir}/ck"
 
@@ -142,11 +137,10 @@ def test_log_ingest_replay_after_crash_changes_nothing(spark, workdir):
     drop_commit()
     run()
     assert tables() == first
-    # Crash before the batch was published: it is rebuilt from the versions before it.
+    # Crash before the batch was published: its last commit does not exist yet.
     drop_commit()
-    for name in (f"epoch-{last}", f".epoch-{last}.crc"):
-        if os.path.exists(f"{store}/batches/{name}"):
-            os.remove(f"{store}/batches/{name}")
+    newest = max(n for n in os.listdir(f"{store}/commits") if n.endswith(".json"))
+    os.remove(f"{store}/commits/{newest}")
     run()
     assert tables() == first
     assert len(first[0]) == lines.count() - spark.read.parquet(
