@@ -68,27 +68,28 @@ def strict_tail(line: Line) -> list[str]:
     return [protocol, endpoints, length(line)]
 
 
-def ends(line: Line) -> list[int]:
-    """Where a value without commas may end, the longest first."""
-    stop = line.text.find(",", line.at)
-    return list(range(len(line.text) if stop < 0 else stop, line.at, -1))
+def values(line: Line) -> list[tuple[int, int]]:
+    """Starts and ends that a value behind white space may have: the latest start, then the longest."""
+    first = line.at
+    line.spaces()
+    comma = line.text.find(",", first)
+    stop = len(line.text) if comma < 0 else comma
+    return [(start, end) for start in range(line.at, first, -1) for end in range(stop, start, -1)]
 
 
 def lenient_tail(line: Line) -> list[str]:
-    """Commas may be missing: the longest protocol for which endpoints and a length follow."""
-    value_start(line)
-    for end in ends(line):
-        second = Line(line.text, end)
+    """Commas may be missing: the first protocol for which endpoints and a length follow."""
+    text = line.text
+    for start, end in values(line):
+        second = Line(text, end)
         second.comma()
-        try:
-            value_start(second)
-        except NoMatch:
+        if not text[second.at:second.at + 1].isspace():
             continue
-        for last in ends(second):
-            rest = Line(line.text, last)
+        for first, last in values(second):
+            rest = Line(text, last)
             rest.comma()
             try:
-                return [line.text[line.at:end], line.text[second.at:last], length(rest)]
+                return [text[start:end], text[first:last], length(rest)]
             except NoMatch:
                 continue
     raise NoMatch("length")
