@@ -26,6 +26,9 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements that stand inside a line of text; all others break it into blocks.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
+#: Elements that make up the text of an article.
+PROSE = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd td th tr tbody thead table pre blockquote figure figcaption "
+            "hr".split())
 #: Elements that a start tag of the named kind closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -109,8 +112,8 @@ def hash_subtrees(root: Element) -> None:
 def removable(root: Element) -> list[int]:
     """Hashes of the subtrees that may belong to a site's template.
 
-    Articles and what encloses them may not, nor may paragraphs, headings and
-    lines inside an article: a copied article and a stock phrase are its own text.
+    Articles and what encloses them may not, nor may parts of a line, nor paragraphs,
+    headings and lists inside an article: a copied article and a stock phrase are its own text.
     """
     holds_article: set[int] = set()
     found = []
@@ -118,8 +121,7 @@ def removable(root: Element) -> list[int]:
         if element.tag in ("article", "main") or any(
                 id(part) in holds_article for part in element.parts if isinstance(part, Element)):
             holds_article.add(id(element))
-        elif element.tag and not (inside and (element.tag in INLINE or re.fullmatch(
-                r"p|h[1-6]|li|ul|ol|dl|dt|dd|td|th|tr|tbody|thead|table|pre|blockquote|figure|figcaption|hr", element.tag))):
+        elif element.tag and element.tag not in INLINE and not (inside and element.tag in PROSE):
             found.append(element.code - (1 << 64) if element.code >> 63 else element.code)
     return found
 
