@@ -27,11 +27,12 @@ DECAY = 3e-5
 _MARKS = ".,;:!?\"'()[]{}<>#*$%&|-_/\\"
 
 
-def subwords(word: str) -> list[int]:
+def subwords(word: str) -> set[int]:
     """Buckets of the whole word and of its 3- to 6-letter n-grams, ends marked."""
     raw = f"<{word.strip(_MARKS).lower()}>".encode("utf-8", "surrogatepass")[:60]
-    grams = {raw} | {raw[i:i + n] for n in (3, 4, 5, 6) for i in range(len(raw) - n + 1)}
-    return sorted({zlib.crc32(gram) % BUCKETS for gram in grams})
+    found = {zlib.crc32(raw[i:i + n]) % BUCKETS for n in (3, 4, 5, 6) for i in range(len(raw) - n + 1)}
+    found.add(zlib.crc32(raw) % BUCKETS)
+    return found
 
 
 def segments(words: list[str]) -> list[set[str]]:
@@ -56,7 +57,7 @@ class Training:
         self.document = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
         self.first = np.searchsorted(self.document, np.arange(len(texts)))
         in_documents = np.unique(self.words + len(names) * np.repeat(self.document, self.sizes)) % len(names)
-        grams = [subwords(word) for word in names]
+        grams = [sorted(subwords(word)) for word in names]
         seen = np.zeros(BUCKETS, np.int64)
         for word, count in enumerate(np.bincount(in_documents, minlength=len(names)).tolist()):
             seen[grams[word]] += count
@@ -130,12 +131,18 @@ class WordMargins(dict):
 
     def __init__(self, bucket_margins: np.ndarray, limit: int = 400_000):
         super().__init__()
-        self.bucket_margins, self.limit = bucket_margins, limit
+        self.bucket_margins, self.limit = bucket_margins.tolist(), limit
 
     def __missing__(self, word: str) -> float:
         if len(self) >= self.limit:
             self.clear()
-        value = self[word] = float(self.bucket_margins[subwords(word)].mean())
+        plain = word.strip(_MARKS).lower()
+        if plain != word:
+            value = self[plain]
+        else:
+            found = subwords(word)
+            value = sum(map(self.bucket_margins.__getitem__, found)) / len(found)
+        self[word] = value
         return value
 
 
