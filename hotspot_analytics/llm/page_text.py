@@ -130,7 +130,7 @@ def main_text(root: Element, template: set[int]) -> str:
     """Blocks of the article, or of the whole page if it has none, without removed subtrees."""
     articles = Counter(element.tag for element, _ in walk(root) if element.tag in ("article", "main"))
     wanted = next((tag for tag in ("article", "main") if articles[tag]), "")
-    can_go = set(removable(root)) & template
+    can_go = template.intersection(removable(root)) if template else template
     blocks, line = [], []
 
     def close() -> None:
@@ -175,7 +175,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
             root = parse(page or "")
-            hash_subtrees(root)
+            if template:
+                hash_subtrees(root)
             texts.append(main_text(root, set(template or ())))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
