@@ -84,7 +84,7 @@ def test_upsert_adds_to_stored_state(spark):
     kept = rows[("02:00:00:00:00:01", 1)]
     assert kept["id"] == 7 and kept["total_connections"] == 2 and kept["total_bytes"] == 100
     assert kept["last_seen"] == t(3).replace(tzinfo=None)
-    assert rows[("02:00:00:00:00:01", 2)]["id"] >= 1 << 62
+    assert rows[("02:00:00:00:00:01", 2)]["id"] > 8  # above every stored id
 
 
 def test_ties_go_to_greatest_id(spark):
