@@ -15,22 +15,23 @@ BUCKETS = 1 << 16
 DIMENSIONS = 6
 #: Words of one segment. A document is as toxic as its most toxic segment. A word that a
 #: segment repeats counts once in its average, so that no text of one repeated word stands out.
-SEGMENT_WORDS = 16
+SEGMENT_WORDS = 2
 #: Bounds of the training sample: documents of each label, and evenly spread segments of each document.
 TRAINING_DOCUMENTS = 3_000
-TRAINING_SEGMENTS = 16
+TRAINING_SEGMENTS = 400
 STEPS = 200
 #: Subwords of fewer words than this, over all documents of the sample, teach nothing.
 LEAST_SEEN = 25
 #: Pull of the subword vectors towards zero.
-DECAY = 3e-5
+DECAY = 3e-4
 _MARKS = ".,;:!?\"'()[]{}<>#*$%&|-_/\\"
 
 
 def subwords(word: str) -> set[int]:
     """Buckets of the whole word and of its 3- to 6-letter n-grams, ends marked."""
-    raw = f"<{word.strip(_MARKS).lower()}>".encode("utf-8", "surrogatepass")[:60]
-    found = {zlib.crc32(raw[i:i + n]) % BUCKETS for n in (3, 4, 5, 6) for i in range(len(raw) - n + 1)}
+    # Two bytes a letter, so that accented letters count as one.
+    raw = f"<{word.strip(_MARKS).lower()}>".encode("utf-16-le", "surrogatepass")[:120]
+    found = {zlib.crc32(raw[i:i + 2 * n]) % BUCKETS for n in (3, 4, 5, 6) for i in range(0, len(raw) - 2 * n + 1, 2)}
     found.add(zlib.crc32(raw) % BUCKETS)
     return found
 
@@ -47,10 +48,10 @@ class Training:
     that a few insults in a long text are not averaged away.
     """
 
-    def __init__(self, texts: list[list[list[str]]], labels: list[int]):
+    def __init__(self, texts: list[list[str]], labels: list[int]):
         random = np.random.default_rng(0)
         names: dict[str, int] = {}
-        flat = [[names.setdefault(w, len(names)) for w in run] for text in texts for run in text]
+        flat = [[names.setdefault(w, len(names)) for w in run.split()] for text in texts for run in text]
         self.sizes = np.array([len(run) for run in flat])
         self.words = np.concatenate([np.array(run, np.int64) for run in flat])
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -63,19 +64,21 @@ class Training:
             seen[grams[word]] += count
         self.known = seen >= LEAST_SEEN
         self.gram_sizes = np.array([len(g) for g in grams])
+        # Unknown subwords stay zero: they count in a word's average, but need no sums.
+        grams = [[g for g in found if self.known[g]] for found in grams]
+        self.gram_counts = np.array([len(g) for g in grams])
         self.grams = np.concatenate([np.array(g, np.int64) for g in grams])
-        self.gram_starts = np.cumsum(self.gram_sizes) - self.gram_sizes
+        self.gram_starts = np.cumsum(self.gram_counts) - self.gram_counts
+        self.gram_words = np.repeat(np.arange(len(names)), self.gram_counts)
         self.labels = np.array(labels, float)
         self.vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)) * self.known[:, None]
         self.softmax = random.normal(0, 1, (DIMENSIONS, 2))
         self.bias = np.zeros(2)
 
-    def word_vectors(self) -> np.ndarray:
-        return np.add.reduceat(self.vectors[self.grams], self.gram_starts) / self.gram_sizes[:, None]
-
     def margins(self) -> np.ndarray:
         """Toxic minus clean score of every segment."""
-        scores = self.word_vectors() @ (self.softmax[:, 1] - self.softmax[:, 0])
+        subword_scores = self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])
+        scores = np.bincount(self.gram_words, subword_scores[self.grams], len(self.gram_sizes)) / self.gram_sizes
         return np.add.reduceat(scores[self.words], self.starts) / SEGMENT_WORDS
 
     def top_segments(self) -> np.ndarray:
@@ -96,10 +99,10 @@ class Training:
             words = self.words[np.arange(len(owner)) + np.repeat(
                 self.starts[chosen] - np.cumsum(sizes) + sizes, sizes)]
             used, words = np.unique(words, return_inverse=True)
-            gram_sizes = self.gram_sizes[used]
-            gram_owner = np.repeat(np.arange(len(used)), gram_sizes)
+            gram_sizes, counts = self.gram_sizes[used], self.gram_counts[used]
+            gram_owner = np.repeat(np.arange(len(used)), counts)
             grams = self.grams[np.arange(len(gram_owner)) + np.repeat(
-                self.gram_starts[used] - np.cumsum(gram_sizes) + gram_sizes, gram_sizes)]
+                self.gram_starts[used] - np.cumsum(counts) + counts, counts)]
             vectors = _sums(self.vectors[grams], gram_owner, len(used)) / gram_sizes[:, None]
             means = _sums(vectors[words], owner, len(chosen)) / SEGMENT_WORDS
             logits = means @ self.softmax + self.bias
@@ -110,7 +113,7 @@ class Training:
             back = _sums(back[owner], words, len(used)) / gram_sizes[:, None]
             self._move(moments, "softmax", means.T @ error, step)
             self._move(moments, "bias", error.sum(axis=0), step)
-            self._move(moments, "vectors", 
+            self._move(moments, "vectors",
                        (_sums(back[gram_owner], grams, BUCKETS) + DECAY * self.vectors) * self.known[:, None], step)
 
     def _move(self, moments: dict, name: str, gradient: np.ndarray, step: int, rate: float = 0.05) -> None:
@@ -149,17 +152,22 @@ class WordMargins(dict):
 def score_text(text: str | None, margins: WordMargins, bias: float) -> float:
     """Toxicity of the most toxic segment; that of the bias alone for a text without words."""
     words = (text or "").split()
-    top = max((sum(map(margins.__getitem__, run)) for run in segments(words)), default=0.0) / SEGMENT_WORDS
+    values = np.zeros((-(-len(words) // SEGMENT_WORDS), SEGMENT_WORDS))
+    values.flat[:len(words)] = list(map(margins.__getitem__, words))
+    values.sort(axis=1)
+    # Equal words have equal margins, and count once.
+    values[:, 1:][values[:, 1:] == values[:, :-1]] = 0
+    top = float(values.sum(axis=1).max(initial=-np.inf)) / SEGMENT_WORDS if words else 0.0
     return 1 / (1 + math.exp(-max(-50.0, min(50.0, top + bias))))
 
 
 def _training_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = [segments((text or "").split()) for text in batch.column("text").to_pylist()]
-        picked = [[sorted({w[:60] for w in runs_[int(i)]}) for i in
+        picked = [[" ".join(sorted({w[:60] for w in runs_[int(i)]})) for i in
                    np.unique(np.linspace(0, len(runs_) - 1, TRAINING_SEGMENTS).astype(int))] for runs_ in runs]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("toxic"), pa.array(picked, pa.list_(pa.list_(pa.string())))], names=["toxic", "runs"])
+            [batch.column("toxic"), pa.array(picked, pa.list_(pa.string()))], names=["toxic", "runs"])
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -175,7 +183,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7)
     share = F.when(F.col("toxic") == 1, TRAINING_DOCUMENTS / max(1, found.toxic or 0)).otherwise(
         TRAINING_DOCUMENTS / max(1, found.clean or 0))
     sample = (labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
-              .mapInArrow(_training_segments, "toxic int, runs array<array<string>>").toArrow().to_pylist())
+              .mapInArrow(_training_segments, "toxic int, runs array<string>").toArrow().to_pylist())
     sample = [row for row in sample if row["runs"] and row["runs"][0]]
     margins, bias = np.zeros(BUCKETS), -50.0
     if len({row["toxic"] for row in sample}) == 2:
