@@ -118,9 +118,11 @@ def quality_verdicts(docs: DataFrame, model_file: str) -> DataFrame:
             f"{name} {'long' if i < 6 else 'double'}" for i, name in enumerate(_TEXT_COLUMNS)))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))), "quality")
-    medians = measured.where("not base_failed").groupBy("language").agg(
+    # One row per language. Once written its size is known, so that Spark need not
+    # shuffle the documents by language, most of which may be in one.
+    medians = written(measured.where("not base_failed").groupBy("language").agg(
         *[F.percentile_approx(name, 0.5).alias(f"usual_{name}")
-          for name in ("letters_per_token", "fallback_share", "entropy")])
+          for name in ("letters_per_token", "fallback_share", "entropy")]), "medians")
     fits = ((F.col("letters_per_token") >= LEAST_LETTERS * F.col("usual_letters_per_token"))
             & (F.col("fallback_share") <= F.col("usual_fallback_share") + MOST_FALLBACK)
             & (F.col("entropy") >= LEAST_ENTROPY * F.col("usual_entropy")))
