@@ -11,6 +11,7 @@ are not multiplied by the rows of the other side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,13 +160,16 @@ def location_statistics(conns: DataFrame, hotspots: DataFrame) -> DataFrame:
 
 def device_usage(conns: DataFrame) -> DataFrame:
     """Per exact MAC: connections, bytes, active days, hotspots, destinations, first/last."""
-    return (conns.groupBy("src_mac")
-            .agg(F.count(F.lit(1)).alias("connections"),
-                 F.sum("packet_size").cast("long").alias("total_bytes"),
-                 F.count_distinct(utc_date("timestamp")).alias("active_days"),
+    # The distinct counts copy each row once per count, so facts are reduced first.
+    visits = (conns.groupBy("src_mac", utc_date("timestamp").alias("day"), "hotspot_id", "dst_ip")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("packet_size").alias("bytes"),
+                   F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    return (visits.groupBy("src_mac")
+            .agg(F.sum("n").alias("connections"), F.sum("bytes").cast("long").alias("total_bytes"),
+                 F.count_distinct("day").alias("active_days"),
                  F.count_distinct("hotspot_id").alias("hotspot_count"),
                  F.count_distinct("dst_ip").alias("destination_count"),
-                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+                 F.min("first").alias("first_seen"), F.max("last").alias("last_seen")))
 
 
 def retention_compliance(conns: DataFrame, as_of: dt.datetime | str, years: int = 2) -> DataFrame:
@@ -319,12 +323,12 @@ def late_arrivals(conns: DataFrame, late_after_seconds: int = 86_400) -> DataFra
 HLL_LG_K = 14
 
 
-def daily_device_sketches(conns: DataFrame) -> DataFrame:
-    """Per UTC date: exact facts and a mergeable HLL sketch of device MACs.
+def daily_device_sketches(conns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per UTC date (and ``keys``): exact facts and a mergeable HLL sketch of device MACs.
 
     Sketches of several days (or hotspots) merge with ``hll_union_agg``.
     """
-    return (conns.groupBy(utc_date("timestamp").alias("date"))
+    return (conns.groupBy(*keys, utc_date("timestamp").alias("date"))
             .agg(F.count(F.lit(1)).alias("connections"),
                  F.hll_sketch_agg("src_mac", HLL_LG_K).alias("devices_sketch")))
 
@@ -345,6 +349,17 @@ def approx_weekly_unique_devices(daily_sketches: DataFrame) -> DataFrame:
                  .cast("double").alias("unique_devices_estimate")))
 
 
+def approx_monthly_unique_devices(daily_sketches: DataFrame) -> DataFrame:
+    """Per hotspot and UTC month: facts and distinct devices, by merging daily sketches.
+
+    The relative standard error is about 0.8 %.
+    """
+    return (daily_sketches.groupBy("hotspot_id", F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(F.sum("connections").alias("connections"),
+                 F.hll_sketch_estimate(F.hll_union_agg("devices_sketch"))
+                 .cast("double").alias("unique_devices_estimate")))
+
+
 def approx_hotspot_unique_devices(conns: DataFrame) -> DataFrame:
     """Per hotspot over all history: exact facts and an estimate of distinct devices."""
     return (conns.where(F.col("hotspot_id").isNotNull()).groupBy("hotspot_id")

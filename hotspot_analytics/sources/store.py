@@ -88,6 +88,11 @@ def stage_table(df: DataFrame, root: str, table: str) -> str:
     return path
 
 
+def read_folder(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """What ``stage_table`` wrote to this folder."""
+    return spark.read.parquet(f"{root}/{path}")
+
+
 def write_snapshot(df: DataFrame, root: str, table: str) -> None:
     """Replace ``table`` by ``df``."""
     spark = df.sparkSession
