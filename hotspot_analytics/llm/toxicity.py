@@ -24,14 +24,17 @@ STEPS = 200
 LEAST_SEEN = 25
 #: Pull of the subword vectors towards zero.
 DECAY = 3e-4
+#: Letters of an n-gram, word ends included.
+GRAM_LETTERS = 4
 _MARKS = ".,;:!?\"'()[]{}<>#*$%&|-_/\\"
 
 
 def subwords(word: str) -> set[int]:
-    """Buckets of the whole word and of its 3- to 6-letter n-grams, ends marked."""
+    """Buckets of the whole word and of its n-grams, ends marked."""
     # Two bytes a letter, so that accented letters count as one.
     raw = f"<{word.strip(_MARKS).lower()}>".encode("utf-16-le", "surrogatepass")[:120]
-    found = {zlib.crc32(raw[i:i + 2 * n]) % BUCKETS for n in (3, 4, 5, 6) for i in range(0, len(raw) - 2 * n + 1, 2)}
+    size = 2 * GRAM_LETTERS
+    found = {zlib.crc32(raw[i:i + size]) % BUCKETS for i in range(0, len(raw) - size + 1, 2)}
     found.add(zlib.crc32(raw) % BUCKETS)
     return found
 
@@ -51,23 +54,24 @@ class Training:
     def __init__(self, texts: list[list[str]], labels: list[int]):
         random = np.random.default_rng(0)
         names: dict[str, int] = {}
-        flat = [[names.setdefault(w, len(names)) for w in run.split()] for text in texts for run in text]
-        self.sizes = np.array([len(run) for run in flat])
-        self.words = np.concatenate([np.array(run, np.int64) for run in flat])
+        self.sizes = np.array([run.count(" ") + 1 for text in texts for run in text])
+        self.words = np.fromiter((names.setdefault(w, len(names)) for text in texts for run in text
+                                  for w in run.split(" ")), np.int64, self.sizes.sum())
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.document = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
         self.first = np.searchsorted(self.document, np.arange(len(texts)))
         in_documents = np.unique(self.words + len(names) * np.repeat(self.document, self.sizes)) % len(names)
-        grams = [sorted(subwords(word)) for word in names]
+        # Buckets fit into 16 bits, which keeps the sample's words small in memory.
+        grams = [np.array(sorted(subwords(word)), np.uint16) for word in names]
         seen = np.zeros(BUCKETS, np.int64)
         for word, count in enumerate(np.bincount(in_documents, minlength=len(names)).tolist()):
             seen[grams[word]] += count
         self.known = seen >= LEAST_SEEN
         self.gram_sizes = np.array([len(g) for g in grams])
         # Unknown subwords stay zero: they count in a word's average, but need no sums.
-        grams = [[g for g in found if self.known[g]] for found in grams]
+        grams = [found[self.known[found]] for found in grams]
         self.gram_counts = np.array([len(g) for g in grams])
-        self.grams = np.concatenate([np.array(g, np.int64) for g in grams])
+        self.grams = np.concatenate(grams).astype(np.int64)
         self.gram_starts = np.cumsum(self.gram_counts) - self.gram_counts
         self.gram_words = np.repeat(np.arange(len(names)), self.gram_counts)
         self.labels = np.array(labels, float)
