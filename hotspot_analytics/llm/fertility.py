@@ -21,6 +21,9 @@ LEAST_LETTERS = 0.86
 MOST_FALLBACK = 0.15
 LEAST_ENTROPY = 0.7
 
+#: Tokens over which entropy is taken. Each longer run would repeat more, whatever the text.
+ENTROPY_TOKENS = 256
+
 #: Longer words are names of files, keys and links rather than language.
 LONGEST_WORD_BYTES = 24
 
@@ -68,6 +71,24 @@ def repeated_lines(lines: list[bytes]) -> int:
     return len(lines) - len(set(lines))
 
 
+def relative_entropy(ids: np.ndarray) -> float:
+    """Entropy of runs of ENTROPY_TOKENS tokens, relative to runs without repetition, averaged.
+
+    The last run ends with the text, so that every token counts. A shorter text is one run.
+    """
+    if len(ids) < 2:
+        return 1.0
+    width = min(ENTROPY_TOKENS, len(ids))
+    runs = ids[:len(ids) // width * width].reshape(-1, width)
+    if len(ids) % width:
+        runs = np.vstack([runs, ids[-width:]])
+    runs = np.sort(runs, axis=1)
+    first = np.ones(runs.shape, bool)
+    first[:, 1:] = runs[:, 1:] != runs[:, :-1]
+    counts = np.diff(np.r_[np.flatnonzero(first), runs.size])
+    return 1.0 - float((counts * np.log2(counts)).sum()) / runs.size / float(np.log2(width))
+
+
 def measure(text: str | None, pieces: WordPieces, hashes: WordHashes) -> tuple:
     """The values of _TEXT_COLUMNS for one text."""
     raw = (text or "").encode("utf-8", "surrogatepass")
@@ -77,14 +98,11 @@ def measure(text: str | None, pieces: WordPieces, hashes: WordHashes) -> tuple:
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     language = [word for word in words if len(word) <= LONGEST_WORD_BYTES]
     ids = np.frombuffer(b"".join(map(pieces.__getitem__, language)), np.uint32)
-    counts = np.unique(ids, return_counts=True)[1] if len(ids) < 20_000 else np.bincount(ids)
-    shares = counts[counts > 0] / max(1, len(ids))
-    entropy = -float((shares * np.log2(shares)).sum())
     return (len(words), len(text) - sum(map(text.count, _SPACE.decode())),
             sum(map(text.count, SYMBOLS)), repeated_lines(raw.split(b"\n")), repeated_words(codes), len(ids),
             len(b"".join(language).translate(None, _NO_LETTER)) / max(1, len(ids)),
             float(pieces.is_byte[ids].mean()) if len(ids) else 0.0,
-            entropy / np.log2(len(ids)) if len(ids) > 1 else 1.0)
+            relative_entropy(ids))
 
 
 def _measures(model_file: str):
@@ -106,7 +124,8 @@ def quality_verdicts(docs: DataFrame, model_file: str) -> DataFrame:
     of its words lie in repeated 3-word windows. The others are held against
     bands around the median of their language (column ``lang``, "und" if it is null
     or absent): letters per token, share of tokens that are single fallback
-    bytes, and entropy of the tokens relative to a text without any repetition. Markup,
+    bytes, and entropy of the tokens relative to a text without any repetition, taken
+    over runs of equal length so that long texts are held to the same band. Markup,
     symbols and mangled text need more tokens per letter than the language does.
 
     Medians are taken over all documents with enough words. A null text has no

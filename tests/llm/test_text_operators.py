@@ -214,6 +214,19 @@ def test_quality_statistics_match_brute_force(spark):
     assert set(range(len(ODD), len(ODD) + 8)) <= kept and len(texts) - 1 not in kept
 
 
+def test_quality_keeps_long_texts(spark):
+    pick = random.Random(4)
+    letters = "etaoinshrdlu"
+    names = ["".join(pick.choices(letters, k=pick.randint(2, 9))) for _ in range(3000)]
+    common = [1 / (i + 3) for i in range(len(names))]
+    texts = [" ".join(pick.choices(names, common, k=n)) for n in [150] * 9 + [60_000]]
+    got = fertility.quality_verdicts(frame(spark, texts), tokenizer("piece_bpe_32k.model")).collect()
+    assert all(row.kept for row in got)
+    few = [" ".join(pick.choices(names[:12], k=2000))]
+    got = fertility.quality_verdicts(frame(spark, few + texts), tokenizer("piece_bpe_32k.model")).collect()
+    assert not [row for row in got if row.doc_id == 0][0].kept
+
+
 def test_language_held_out_accuracy(spark):
     other = "der stein liegt unter dem hellen morgen während sieben stille vögel kleine briefe nach hause tragen".split()
     german = [" ".join(random.Random(i).choices(other, k=30)) for i in range(40)]
