@@ -24,8 +24,12 @@ LEAST_ENTROPY = 0.7
 #: Tokens over which entropy is taken. Each longer run would repeat more, whatever the text.
 ENTROPY_TOKENS = 256
 
-#: Longer words are names of files, keys and links rather than language.
+#: Longer words of ASCII alone are names of files, keys and links. A text may hold some, but
+#: if they make up more than this share of its tokens, they are judged with the rest.
 LONGEST_WORD_BYTES = 24
+MOST_LINKS = 0.5
+#: Longer words hardly come twice, and are not remembered.
+REMEMBERED_BYTES = 64
 
 _SPACE = b" \t\n\v\f\r"
 #: Bytes that start no letter: ASCII other than letters, and UTF-8 continuation bytes.
@@ -45,10 +49,12 @@ class WordPieces(dict):
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
         ids = self.model.encode(word.decode("utf-8", "replace"))
-        ids = self[word] = struct.pack(f"={len(ids)}I", *ids)
+        ids = struct.pack(f"={len(ids)}I", *ids)
+        if len(word) <= REMEMBERED_BYTES:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
         return ids
 
 
@@ -96,11 +102,17 @@ def measure(text: str | None, pieces: WordPieces, hashes: WordHashes) -> tuple:
     if not words:
         return (0, 0, sum(map((text or "").count, SYMBOLS)), 0, 0, 0, 0.0, 0.0, 0.0)
     codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    language = [word for word in words if len(word) <= LONGEST_WORD_BYTES]
-    ids = np.frombuffer(b"".join(map(pieces.__getitem__, language)), np.uint32)
+    found = list(map(pieces.__getitem__, words))
+    ids = np.frombuffer(b"".join(found), np.uint32)
+    letters, n_tokens = len(raw.translate(None, _NO_LETTER)), len(ids)
+    links = [(word, own) for word, own in zip(words, found) if len(word) > LONGEST_WORD_BYTES and word.isascii()]
+    link_tokens = sum(len(own) for _, own in links) // ids.itemsize
+    if link_tokens <= MOST_LINKS * n_tokens:
+        letters -= len(b"".join(word for word, _ in links).translate(None, _NO_LETTER))
+        n_tokens -= link_tokens
     return (len(words), len(text) - sum(map(text.count, _SPACE.decode())),
             sum(map(text.count, SYMBOLS)), repeated_lines(raw.split(b"\n")), repeated_words(codes), len(ids),
-            len(b"".join(language).translate(None, _NO_LETTER)) / max(1, len(ids)),
+            letters / max(1, n_tokens),
             float(pieces.is_byte[ids].mean()) if len(ids) else 0.0,
             relative_entropy(ids))
 

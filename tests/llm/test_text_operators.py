@@ -227,6 +227,21 @@ def test_quality_keeps_long_texts(spark):
     assert not [row for row in got if row.doc_id == 0][0].kept
 
 
+def test_quality_measures_long_words(spark):
+    pick = random.Random(8)
+    # Encoded data and a key, both made up for the test.
+    blob = " ".join("".join(pick.choices("ABCDEFghijklmnop0123456789+/", k=76)) for _ in range(40))
+    key = "".join(pick.choices("0123456789abcdef", k=40))
+    texts = [prose(i, 80) for i in range(8)] + [f"{prose(8, 80)} {key}", f"{prose(9, 80)} {blob}"]
+    got = fertility.quality_verdicts(frame(spark, texts), tokenizer("piece_bpe_32k.model")).collect()
+    assert {row.doc_id for row in got if row.kept and row.doc_id is not None} == set(range(9))
+    pieces, hashes = fertility.WordPieces(tokenizer("piece_bpe_32k.model")), fertility.WordHashes()
+    for text in ("достопримечательность " * 3, "石头在明亮的早晨下面安静地走回家 " * 3):
+        values = dict(zip(fertility._TEXT_COLUMNS, fertility.measure(text, pieces, hashes)))
+        assert values["n_tokens"] == sum(len(pieces.model.encode(word)) for word in text.split())
+        assert values["letters_per_token"] == sum(map(str.isalpha, text)) / values["n_tokens"]
+
+
 def test_language_held_out_accuracy(spark):
     other = "der stein liegt unter dem hellen morgen während sieben stille vögel kleine briefe nach hause tragen".split()
     german = [" ".join(random.Random(i).choices(other, k=30)) for i in range(40)]
