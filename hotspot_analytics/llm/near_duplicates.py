@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from hotspot_analytics.session import written
 BINS = 256
 BAND_BINS = 8
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
+#: Shingles are counted by their top 16 bits, which is enough to tell common passages from rare ones.
+_COUNTED = 1 << 16
+_COUNT_SHIFT = np.uint64(48)
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -84,6 +88,70 @@ def _confirm(numerator: int, denominator: int):
     return run
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of the task hold a shingle of each counted group."""
+    hashes, counts = WordHashes(), np.zeros(_COUNTED, np.int64)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            counts += np.bincount((shingle_set(text, hashes) >> _COUNT_SHIFT).astype(np.int64), minlength=_COUNTED)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counted", "n"])
+
+
+def _rarest(counts: Broadcast, numerator: int, denominator: int):
+    """Adds the rarest shingles of each text, so many that two similar texts share one of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sizes, found = [], []
+            for text in batch.column("text").to_pylist():
+                shingles = shingle_set(text, hashes)
+                common = -(-len(shingles) * numerator // denominator)
+                order = np.lexsort((shingles, counts.value[(shingles >> _COUNT_SHIFT).astype(np.int64)]))
+                sizes.append(len(shingles))
+                found.append(shingles[order[:len(shingles) - common + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, ("node", "class", "apart")), pa.array(sizes, pa.int64()),
+                 pa.array(found, pa.list_(pa.int64()))], names=["node", "class", "apart", "size", "rarest"])
+    return run
+
+
+def _pairs_apart(starred: DataFrame, classes: DataFrame, texts: DataFrame,
+                 numerator: int, denominator: int) -> DataFrame:
+    """Pairs (a, b) of different classes that may be similar, for all bands that hold several classes.
+
+    In each band, the nodes outside the centre's class are searched for among all nodes, by a
+    join on their rarest shingles. What many different texts share is hardly among these.
+    """
+    apart = written(_outside_centre(starred, classes).select("band", "node"), "apart")
+    nodes = (starred.join(apart.select("band").distinct(), "band", "left_semi").select("node").distinct()
+             .join(apart.select("node", F.lit(True).alias("apart")).distinct(), "node", "left")
+             .join(classes, "node", "left")
+             .select("node", F.coalesce("component", "node").alias("class"), F.coalesce("apart", F.lit(False)).alias("apart")))
+    involved = written(nodes.join(texts, "node"), "involved")
+    counted = (involved.select("text").mapInArrow(_shingle_counts, "counted long, n long")
+               .groupBy("counted").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(_COUNTED, np.int64)
+    counts[counted.column("counted").to_numpy()] = counted.column("n").to_numpy()
+    shared = starred.sparkSession.sparkContext.broadcast(counts)
+    rarest = written(involved.mapInArrow(
+        _rarest(shared, numerator, denominator),
+        "node binary, class binary, apart boolean, size long, rarest array<long>")
+        .select("node", "class", "apart", "size", F.explode("rarest").alias("shingle")), "rarest")
+    one, other = rarest.where("apart").alias("one"), rarest.alias("other")
+    return (one.join(other, F.expr(f"""one.shingle = other.shingle and one.class <> other.class
+                and (not other.apart or one.node < other.node)
+                and {denominator} * least(one.size, other.size) >= {numerator} * greatest(one.size, other.size)"""))
+            .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
+
+
+def _outside_centre(starred: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows of `starred` whose node is not in the class of its band's centre."""
+    centre_class = classes.select(F.col("node").alias("centre"), F.col("component").alias("centre_class"))
+    return (starred.join(classes, "node", "left").join(centre_class, "centre", "left")
+            .where("coalesce(component, node) <> coalesce(centre_class, centre)").select("band", "node", "reach"))
+
+
 def near_duplicates(docs: DataFrame, numerator: int = 80, denominator: int = 100,
                     rounds: int = 2) -> DataFrame:
     """Per document its class of near copies: doc_id, n_shingles, component_id, kept.
@@ -95,8 +163,9 @@ def near_duplicates(docs: DataFrame, numerator: int = 80, denominator: int = 100
     Equal sets form one node before any search. Nodes that share a band are
     candidates, but a band's nodes are only compared with its centre, the node
     that shares bands with most others: a band of n nodes gives n - 1 pairs. Nodes that
-    stay apart from their centre get a new centre in each further round. Every
-    link is confirmed on the whole sets.
+    stay apart from their centre get a new centre in each further round. Bands that hold
+    several classes after the last round are searched exactly, by the rarest
+    shingles of their nodes. Every link is confirmed on the whole sets.
 
     A document without words is linked with nothing. Rows with a null doc_id come
     back with a null component and kept = true, and link nothing. Rows that repeat a doc_id
@@ -116,26 +185,29 @@ def near_duplicates(docs: DataFrame, numerator: int = 80, denominator: int = 100
     texts = written(docs.join(reach, ["doc_id", "text_hash"]).select("node", "text")
                     .dropDuplicates(["node"]), "texts")
     open_bands = shared.select("band", "node").join(reach.select("node", "reach"), "node")
-    links, tested = None, None
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return written(
+            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInArrow(_confirm(numerator, denominator), "a binary, b binary"), "links")
+
+    links, tested, first_stars = None, None, None
     for _ in range(rounds):
         centres = open_bands.groupBy("band").agg(F.max(F.struct("reach", "node")).alias("centre"))
         starred = open_bands.join(centres.select("band", F.col("centre.node").alias("centre")), "band")
+        first_stars = starred if first_stars is None else first_stars
         pairs = starred.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "pairs")
-        found = written(
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_confirm(numerator, denominator), "a binary, b binary"), "links")
+        found = confirmed(pairs)
         links = found if links is None else links.unionByName(found)
         tested = pairs if tested is None else tested.unionByName(pairs)
         classes = connected_components(links)
-        own = F.coalesce("component", "node").alias("class")
-        labelled = starred.join(classes, "node", "left").select("band", "node", "reach", "centre", own)
-        centre_class = classes.select(F.col("node").alias("centre"), F.col("component").alias("centre_class"))
-        open_bands = (labelled.join(centre_class, "centre", "left")
-                      .where("class <> coalesce(centre_class, centre)").select("band", "node", "reach"))
+        open_bands = _outside_centre(starred, classes)
+    pairs = written(_pairs_apart(first_stars, classes, texts, numerator, denominator), "pairs")
+    classes = connected_components(links.unionByName(confirmed(pairs)))
     named = (nodes.select("node", F.col("first.doc_id").alias("doc_id"))
              .join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

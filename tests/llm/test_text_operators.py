@@ -74,6 +74,18 @@ def test_near_duplicates_match_brute_force(spark):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_near_duplicates_around_a_shared_passage(spark):
+    pick = random.Random(6)
+    fresh = lambda n: " ".join(f"w{pick.randrange(10 ** 9)}" for _ in range(n))
+    passage, texts = fresh(240), []
+    for _ in range(300):
+        own = fresh(30)
+        texts += [f"{passage} {own} {fresh(32)}", f"{passage} {own} {fresh(32)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_library(name):
     encoder, library = TextEncoder(tokenizer(name), limit=200), load_tokenizer(tokenizer(name))
