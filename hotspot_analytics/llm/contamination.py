@@ -52,9 +52,16 @@ def windows(words: Column) -> Column:
 
 
 def _placed(rows: DataFrame, key: str) -> DataFrame:
-    """Rows (key, place, window) of every text that has words."""
-    return (rows.select(key, F.split(template(spaced("text")), " ").alias("words"))
-            .where("words[0] <> ''").select(key, F.posexplode(windows(F.col("words"))).alias("place", "window")))
+    """Rows (key, lowered, place, window) of every text that has words.
+
+    Names are known by their capitals, so a text has a second template in lower
+    case, in which names are plain words. It is the same however the text is capitalised.
+    """
+    words = spaced("text")
+    kinds = [F.struct(F.lit(lowered).alias("lowered"), F.split(template(text), " ").alias("words"))
+             for lowered, text in ((False, words), (True, F.lower(words)))]
+    return (rows.select(key, F.inline(F.array(*kinds))).where("words[0] <> ''")
+            .select(key, "lowered", F.posexplode(windows(F.col("words"))).alias("place", "window")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: doc_id, item_id, share (of the question's distinct windows found in
     the document), n_slots (placeholders compared), exact (the
-    placeholders hold the question's own words). A pair needs LEAST_SHARE of the windows,
+    placeholders hold the question's own words, in any case). A pair needs LEAST_SHARE of the windows,
     and consistent slots: one word of the question always stands for the same word of the
     document, else the likeness is that of two different questions.
 
@@ -72,17 +79,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null").select("item_id", "text")
     asked = written(_placed(items, "item_id").withColumnRenamed("place", "item_place"), "questions")
-    totals = asked.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
+    totals = asked.groupBy("item_id", "lowered").agg(F.countDistinct("window").alias("n_windows"))
     # The benchmark side decides by its own size whether Spark sends it to all tasks.
-    hits = written(_placed(docs, "doc_id").join(asked, "window"), "hits")
-    found = (hits.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n_found"))
-             .join(totals, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows"))
-             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share"))
+    hits = written(_placed(docs, "doc_id").join(asked, ["window", "lowered"]), "hits")
+    found = (hits.groupBy("doc_id", "item_id", "lowered").agg(F.countDistinct("window").alias("n_found"))
+             .join(totals, ["item_id", "lowered"]).withColumn("share", F.col("n_found") / F.col("n_windows"))
+             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "lowered", "share"))
     # Word i of the question lies over word i + shift of the document.
-    runs = (hits.join(found, ["doc_id", "item_id"])
-            .groupBy("doc_id", "item_id", "share", (F.col("place") - F.col("item_place")).alias("shift"))
+    runs = (hits.join(found, ["doc_id", "item_id", "lowered"])
+            .groupBy("doc_id", "item_id", "lowered", "share", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last")))
-    runs = (runs.groupBy("doc_id", "item_id", "share")
+    runs = (runs.groupBy("doc_id", "item_id", "lowered", "share")
             .agg(F.max(F.struct(F.col("last") - F.col("first"), -F.col("shift"), "first", "last", "shift"))
                  .alias("run")).select("doc_id", "item_id", "share", "run.first", "run.last", "run.shift"))
     texts = docs.join(runs.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
@@ -93,11 +100,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = (aligned.select(
         "doc_id", "item_id", "share",
         F.arrays_zip(cut(template(spaced("question")), F.col("first")).alias("kind"),
-                     cut(spaced("question"), F.col("first")).alias("asked"),
-                     cut(spaced("text"), F.col("first") + F.col("shift")).alias("given")).alias("slots"))
+                     cut(F.lower(spaced("question")), F.col("first")).alias("asked"),
+                     cut(F.lower(spaced("text")), F.col("first") + F.col("shift")).alias("given")).alias("slots"))
         .withColumn("slots", F.filter("slots", lambda s: s["kind"].isin(NUMBER, UNIT, NAME) & s["given"].isNotNull())))
     pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["asked"], s["given"])))
     names = F.array_distinct(F.transform("slots", lambda s: s["asked"]))
     return (slots.where(F.size(pairs) == F.size(names))
             .select("doc_id", "item_id", "share", F.size("slots").alias("n_slots"),
-                    F.forall("slots", lambda s: s["asked"] == s["given"]).alias("exact")))
+                    F.forall("slots", lambda s: s["asked"] == s["given"]).alias("exact"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "n_slots", "exact")).alias("best"))
+            .select("doc_id", "item_id", "best.*"))

@@ -190,6 +190,15 @@ def test_contamination_finds_reworded_questions(spark):
     assert got == {(0, 7): True, (1, 7): False}
 
 
+def test_contamination_in_any_case(spark):
+    question = ("Yesterday Anna and Boris met Clara near the old Vienna station while Doris and Emil "
+                "went with Frida to see how 12 boats left Hamburg for Oslo")
+    docs = frame(spark, [question.lower(), question.upper(), question.lower().replace("12", "31"), prose(1, 300)])
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    got = {r.doc_id: r.exact for r in contamination.find_contamination(docs, items).collect()}
+    assert got == {0: True, 1: True, 2: False}
+
+
 def test_page_text_without_site_furniture(spark):
     def page(body: str, extra: str = "") -> str:
         return (f"<html><head><title>t</title><script>if (a < b) x('</p>')</script></head><body><nav><a>Menu</a></nav>"
