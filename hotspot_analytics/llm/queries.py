@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotspot_analytics.llm import (contamination, fertility, language, near_duplicates, packing,
-                                   page_text, personal_data, token_counts, token_files, toxicity)
+                                   page_text, personal_data, token_counts, token_files, toxicity, vector_search)
 from hotspot_analytics.session import new_work_dir
 from hotspot_analytics.sources.tables import load_table
 
@@ -85,3 +85,16 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is fit for training."""
     return fertility.quality_verdicts(load_table(spark, tables_dir, "documents"),
                                       tokenizer_file("piece_bpe_32k.model"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others.
+
+    Components are rounded down to 64ths. Vectors with a component that is null or not finite take no part.
+    """
+    rows = (load_table(spark, tables_dir, "embeddings")
+            .where("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
+            .select(F.col("vec_id").alias("id"),
+                    F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector")))
+    return (vector_search.nearest_vectors(rows, rows.where("id % 20 = 0"), 20)
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
