@@ -91,7 +91,7 @@ def backfill_missing_facts(spark: SparkSession, tables_dir: str, year: int = YEA
     S.write_snapshot(records.missing_facts(lines, hotspots, conns, year), root, "missing")
     missing = S.read_snapshot(spark, root, "missing")
     I.ingest_batch(spark, lines.join(missing.select("file", "line_no"), ["file", "line_no"], "left_semi"),
-                   root, year, "backfill", as_of=AS_OF)
+                   root, year, "backfill", as_of=AS_OF, again=True)
     return missing
 
 
