@@ -11,6 +11,7 @@ whose watermark is its expiry rule.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import compact_text, second_floor, ts_lit, utc_date
 from ..operators import parsing as P
+from ..session import written
 from ..sources import store as S
+from ..sources.growing_logs import growing_log_stream, number_new_lines
 
 DEFAULT_TRIGGER = "30 seconds"
 
@@ -328,54 +331,24 @@ def start_log_ingest(lines: DataFrame, root: str, checkpoint: str, year: int,
     return _start(lines, checkpoint, trigger, "append", load)
 
 
-def log_text_stream(spark: SparkSession, root: str, glob: str = "*.log",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw lines of closed log files under ``<root>/<hotspot>/`` as a stream.
-
-    Rows carry the file path, mtime and split start; line numbers are
-    assigned per micro-batch by ``number_batch_lines``.
-    """
-    reader = spark.readStream.format("text").option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(f"{root.rstrip('/')}/*/{glob}")
-    return df.select(
-        F.make_valid_utf8("value").alias("line"),
-        F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("file"),
-        F.col("_metadata.file_modification_time").alias("mtime"),
-        F.col("_metadata.file_block_start").alias("_block"))
-
-
-def number_batch_lines(batch: DataFrame) -> DataFrame:
-    """Numbered lines (``file, directory, mtime, line_no, line``) of one micro-batch
-    of whole files, by the same split-offset method as the batch reader: the
-    micro-batch is a plain file scan, so the scan position is taken here."""
-    from ..sources.logs import number_lines
-    batch = batch.withColumn("_pos", F.monotonically_increasing_id())
-    return number_lines(batch).select(
-        "file", F.regexp_extract("file", r"([^/]+)/[^/]+$", 1).alias("directory"),
-        "mtime", "line_no", "line")
-
-
 def stream_ingest(spark: SparkSession, roots: list[str] | str, store: str, checkpoint: str, year: int,
-                  aliases: DataFrame, trigger: str | None = DEFAULT_TRIGGER) -> list[StreamingQuery]:
-    """Follow the log trees ``<root>/<hotspot>/*.log`` and load every new file into the store.
-
-    One query per root, each with its own folder under ``checkpoint``. With ``trigger=None`` the
-    files there are now are loaded and the queries end, one root after the other.
-    Files must be closed when they appear, as rotated logs are.
+                  aliases: DataFrame, trigger: str | None = DEFAULT_TRIGGER, glob: str = "*.log",
+                  settle_seconds: float = 60) -> StreamingQuery:
+    """Follow the log trees ``<root>/<hotspot>/<glob>`` and load every new line into the store.
+
+    Lines added to a known file are loaded from where the last trigger stopped; new files, folders and
+    roots join in when they appear. With ``trigger=None`` what is there now is loaded and the
+    query ends. Each trigger is one commit of the store, so a restart loses and repeats nothing. Where logs are rotated by
+    renaming, take ``*.log*`` as ``glob``: the store knows renamed files by their content.
     """
     from ..plans.ingest import ingest_batch
-    queries = []
-    for root in [roots] if isinstance(roots, str) else roots:
-        name = f"{zlib.crc32(root.rstrip('/').encode()):08x}"
-
-        def load(batch: DataFrame, epoch: int, name: str = name) -> None:
-            lines = number_batch_lines(batch)
-            ingest_batch(spark, lines, store, year, f"{name}-{epoch}", lenient=True, aliases=aliases,
-                         discovered=lines.select(F.col("directory").alias("name")))
-
-        queries.append(_start(log_text_stream(spark, root), f"{checkpoint}/{name}", trigger, "append", load))
-        if trigger is None:
-            queries[-1].awaitTermination()
-    return queries
+    roots = [roots] if isinstance(roots, str) else list(roots)
+    name = f"{zlib.crc32(json.dumps(roots).encode()):08x}"
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        known = S.read_snapshot(spark, store, "known_logs")
+        lines = written(number_new_lines(batch, known), "new-lines")
+        ingest_batch(spark, lines, store, year, f"{name}-{epoch}", lenient=True, aliases=aliases,
+                     discovered=lines.select(F.col("directory").alias("name")))
+
+    return _start(growing_log_stream(spark, roots, glob, settle_seconds), checkpoint, trigger, "append", load)

@@ -84,17 +84,29 @@ def test_log_ingest_stream_from_files(spark, workdir):
     S.write_snapshot(hotspots, store, "hotspots")
     aliases = spark.createDataFrame([("stadium", "stadium.example.net", None)],
                                     "alias string, hotspot_name string, display_name string")
-    J.stream_ingest(spark, root, store, f"{workdir}/ck4", 2025, aliases, trigger=None)
-    J.stream_ingest(spark, root, store, f"{workdir}/ck4", 2025, aliases, trigger=None)
-    assert S.read_facts(spark, store).count() == 8
+
+    def poll():
+        J.stream_ingest(spark, [f"{workdir}/missing", root], store, f"{workdir}/ck4", 2025, aliases, trigger=None,
+                        glob="*.log*").awaitTermination()
+        return S.read_facts(spark, store).count()
+
+    assert poll() == 8
+    # Lines added to a known file, the last one unfinished, and a new file; the query starts anew.
+    with open(f"{root}/cafe/srcnat-1.log", "a") as f:
+        f.write(line.format(d=3, s=7, host="cafe") + "\n" + line.format(d=3, s=8, host="cafe")[:40])
     with open(f"{root}/cafe/srcnat-2.log", "w") as f:
         f.write(line.format(d=4, s=1, host="cafe") + "\n")
-    J.stream_ingest(spark, root, store, f"{workdir}/ck4", 2025, aliases, trigger=None)
-    assert S.read_facts(spark, store).count() == 9
+    assert poll() == 10
+    # The rest of the line arrives; then rotation renames the file, which adds nothing.
+    with open(f"{root}/cafe/srcnat-1.log", "a") as f:
+        f.write(line.format(d=3, s=8, host="cafe")[40:] + "\n")
+    assert poll() == 11
+    os.rename(f"{root}/cafe/srcnat-1.log", f"{root}/cafe/srcnat-1.log.1")
+    assert poll() == 11
     facts = S.read_facts(spark, store).collect()
     assert {r["hotspot_name"] for r in facts} == {"cafe", "stadium.example.net"}
     assert {r["hotspot_id"] for r in facts if r["hotspot_name"] == "stadium.example.net"} == {1}
-    assert sorted({r["line_no"] for r in facts}) == [1, 2, 3, 4]
+    assert sorted(r["line_no"] for r in facts if r["file"].endswith("cafe/srcnat-1.log")) == [1, 2, 3, 4, 6, 7]
 
 
 def test_log_ingest_replay_after_crash_changes_nothing(spark, workdir):
@@ -146,3 +158,27 @@ def test_log_ingest_replay_after_crash_changes_nothing(spark, workdir):
     assert len(first[0]) == lines.count() - spark.read.parquet(
         f"{store}/quarantine").count() - sum(
         1 for r in lines.collect() if not r["line"].strip())
+
+
+def test_growing_files_are_read_in_parts(tmp_path, monkeypatch):
+    """Offsets end at whole lines, parts of a file meet at lines, and a replaced file starts anew."""
+    from hotspot_analytics.sources import growing_logs as G
+    monkeypatch.setattr(G, "PART_BYTES", 7)
+    log = tmp_path / "cafe" / "a.log"
+    log.parent.mkdir()
+    lines = [b"one", b"", b"a longer line than a part", b"x\xff", b"two words"]
+    log.write_bytes(b"\n".join(lines) + b"\r\nunfinished")
+    reader = G.GrowingLogReader([str(tmp_path), str(tmp_path / "missing")], "*.log", 3600)
+
+    def new_lines(start, end):
+        return [value for part in reader.partitions(start, end) for batch in reader.read(part)
+                for value in batch.column("value").to_pylist()]
+
+    first = reader.latestOffset()
+    assert new_lines({}, first) == lines
+    with log.open("ab") as file:
+        file.write(b" no more\nlast\n")
+    second = reader.latestOffset()
+    assert new_lines(first, second) == [b"unfinished no more", b"last"] and new_lines(second, second) == []
+    log.write_bytes(b"new content\n" * 20)
+    assert new_lines(second, reader.latestOffset()) == [b"new content"] * 20
