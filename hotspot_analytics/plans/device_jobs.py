@@ -69,11 +69,11 @@ def seal_log_files(spark: SparkSession, tables_dir: str, root: str | None = None
 
 def expire_raw_logs(spark: SparkSession, tables_dir: str,
                     as_of: dt.datetime = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
-    """The stored log lines after files last changed over a year ago have left the store."""
+    """The stored log lines after the files last changed over a year ago were deleted."""
     root = new_work_dir(spark, "raw-logs")
-    S.write_snapshot(load_table(spark, tables_dir, "log_lines"), root, "log_lines")
-    S.write_snapshot(S.retain_log_lines(S.read_snapshot(spark, root, "log_lines"), as_of), root, "log_lines")
-    return S.read_snapshot(spark, root, "log_lines").select("file", "line_no", "mtime", "line")
+    S.add_log_lines(load_table(spark, tables_dir, "log_lines"), root)
+    S.expire_log_lines(spark, root, as_of)
+    return S.read_log_lines(spark, root).select("file", "line_no", "mtime", "line")
 
 
 def _device_store(spark: SparkSession, tables_dir: str, name: str) -> str:

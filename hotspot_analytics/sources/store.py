@@ -4,6 +4,7 @@ Layout under a store root::
 
     commits/<n>.json                     what is live after the n-th change
     facts/month=YYYY_MM/load=<id>/       connection facts
+    raw_logs/day=YYYY-MM-DD/load=<id>/   log lines as read, by the day their file last changed
     <table>/<id>/                        snapshots (hotspots, users, devices...)
     staging/batch=<id>/                  every line of a load with its parse outcome
     quarantine/batch=<id>/               refused and unreadable lines
@@ -13,7 +14,8 @@ Every change writes new folders, then one commit file that names all live fact
 folders, the snapshot of each table, the loads taken in and the highest ids
 given out. Readers and writers start from the newest commit. A change that
 stops early has no commit and no effect; of two changes from the same commit,
-the second fails. Nothing is deleted, so earlier commits stay readable.
+the second fails. Folders that expired or were replaced stay on disk, and earlier
+commits readable, until ``sweep`` removes those that this process wrote.
 """
 
 from __future__ import annotations
@@ -25,7 +27,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import day_label, iso_text, month_label, retention_cutoff
+from ..functions.time import day_label, iso_text, month_label, retention_cutoff, utc_date
+
+
+#: Folders and commit files that this process wrote, by store root. Only these may be removed.
+_written_here: dict[str, set[str]] = {}
 
 
 # --- file system helpers (Hadoop API, so any cluster file system works) ----
@@ -76,15 +82,48 @@ def publish(spark: SparkSession, root: str, base: dict, **changes) -> dict:
         out.close()
     if fs.exists(final) or not fs.rename(draft, final):
         raise RuntimeError(f"the store changed since commit {base['number']}; read it again and retry")
+    _written_here.setdefault(root, set()).add(f"commits/{new['number']:010d}.json")
     return new
 
 
+def _folders(commit: dict) -> set[str]:
+    """All folders that a commit names, below the root."""
+    return {*commit["tables"].values(), *(f"facts/{folder}" for folder in commit["facts"]),
+            *(f"raw_logs/{folder}" for folder in commit.get("raw_logs", []))}
+
+
+def sweep(spark: SparkSession, root: str) -> list[str]:
+    """Free the disk of what earlier commits named and the newest one does not.
+
+    Removes only folders, and commits, that this process wrote itself; what other runs left
+    behind stays. Folders that a load is still writing are in no commit yet and stay too.
+    Readers of an earlier commit must have finished. Returns the removed paths below the root.
+    """
+    here = _written_here.get(root, set())
+    live = latest_commit(spark, root)
+    newest = f"{live['number']:010d}.json"
+    old = [f"commits/{name}" for name in _names(spark, f"{root}/commits")
+           if name < newest and f"commits/{name}" in here]
+    if not old:
+        return []
+    named: set[str] = set()
+    for row in spark.read.text([f"{root}/{name}" for name in old], wholetext=True).toLocalIterator():
+        named |= _folders(json.loads(row[0]))
+    removed = sorted((named - _folders(live)) & here) + old
+    for path in removed:
+        fs, folder = _fs(spark, f"{root}/{path}")
+        fs.delete(folder, True)
+        here.discard(path)
+    return removed
+
+
 # --- snapshots ---------------------------------------------------------------
 
 def stage_table(df: DataFrame, root: str, table: str) -> str:
     """Write a snapshot that no commit names yet; returns its folder below the root."""
     path = f"{table}/{uuid.uuid4().hex}"
     df.write.parquet(f"{root}/{path}")
+    _written_here.setdefault(root, set()).add(path)
     return path
 
 
@@ -120,13 +159,18 @@ def stage_facts(facts: DataFrame, root: str) -> list[str]:
     tasks; each file is sorted by hotspot and time, which keeps parquet min/max
     statistics tight for time and hotspot filters. Returns the folders.
     """
+    return _stage_parts(with_month(facts), root, "facts", "month", ["hotspot_id", "timestamp"])
+
+
+def _stage_parts(rows: DataFrame, root: str, area: str, part: str, order: list[str]) -> list[str]:
+    """Write rows as ``<part>=*/load=<new id>`` folders below ``<root>/<area>``; returns these folders."""
     load = uuid.uuid4().hex
-    (with_month(facts).withColumn("load", F.lit(load))
-     .repartitionByRange("month", "hotspot_id", "timestamp")
-     .sortWithinPartitions("month", "hotspot_id", "timestamp")
-     .write.mode("append").partitionBy("month", "load").parquet(f"{root}/facts"))
-    return [f"{month}/load={load}" for month in list_dirs(facts.sparkSession, f"{root}/facts")
-            if f"load={load}" in list_dirs(facts.sparkSession, f"{root}/facts/{month}")]
+    (rows.withColumn("load", F.lit(load)).repartitionByRange(part, *order).sortWithinPartitions(part, *order)
+     .write.mode("append").partitionBy(part, "load").parquet(f"{root}/{area}"))
+    fs, pattern = _fs(rows.sparkSession, f"{root}/{area}/{part}=*/load={load}")
+    folders = sorted(f"{status.getPath().getParent().getName()}/load={load}" for status in fs.globStatus(pattern) or [])
+    _written_here.setdefault(root, set()).update(f"{area}/{folder}" for folder in folders)
+    return folders
 
 
 def write_facts(facts: DataFrame, root: str) -> None:
@@ -185,6 +229,41 @@ def retain_log_lines(lines: DataFrame, as_of: dt.datetime | str, years: int = 1)
     return lines.where(F.col("mtime") >= F.lit(retention_cutoff(as_of, years)))
 
 
+def add_log_lines(lines: DataFrame, root: str) -> None:
+    """Keep log lines as they were read, in one folder per day on which their file last changed."""
+    spark = lines.sparkSession
+    base = latest_commit(spark, root)
+    folders = _stage_parts(lines.withColumn("day", F.date_format(utc_date("mtime"), "yyyy-MM-dd")), root, "raw_logs", "day",
+                           ["file", "line_no"])
+    publish(spark, root, base, raw_logs=base.get("raw_logs", []) + folders)
+
+
+def read_log_lines(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
+    """The kept log lines, or those in these folders."""
+    folders = latest_commit(spark, root).get("raw_logs", []) if folders is None else folders
+    paths = [f"{root}/raw_logs/{folder}" for folder in folders]
+    rows = spark.read.option("basePath", f"{root}/raw_logs").parquet(*paths or [f"{root}/raw_logs"])
+    return (rows if paths else rows.limit(0)).drop("day", "load")
+
+
+def expire_log_lines(spark: SparkSession, root: str, as_of: dt.datetime | str, years: int = 1) -> None:
+    """Delete the lines of files last changed before the cut-off, and free their disk space.
+
+    Days before it go as whole folders, unread. Only the day of the cut-off is written again.
+    """
+    cutoff = retention_cutoff(as_of, years)
+    day = f"day={cutoff:%Y-%m-%d}"
+    base = latest_commit(spark, root)
+    kept = [folder for folder in base.get("raw_logs", []) if folder.split("/")[0] > day]
+    cut = [folder for folder in base.get("raw_logs", []) if folder.split("/")[0] == day]
+    if cut:
+        rows = retain_log_lines(read_log_lines(spark, root, cut), as_of, years)
+        kept += _stage_parts(rows.withColumn("day", F.lit(day[4:])), root, "raw_logs", "day", ["file", "line_no"])
+    if set(kept) != set(base.get("raw_logs", [])):
+        publish(spark, root, base, raw_logs=kept)
+    sweep(spark, root)
+
+
 def retain_summaries(summaries: DataFrame, as_of: dt.datetime | str, years: int = 5) -> DataFrame:
     """Summary rows that end on or after the cut-off date: by ``date``, else by ``year`` and ``month``."""
     cutoff = retention_cutoff(as_of, years).date()

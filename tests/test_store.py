@@ -282,3 +282,33 @@ def test_every_line_is_accounted_for(spark):
                                  + r["endpoint_rejects"] + r["refused_rows"])
     assert sum(r["lines_read"] for r in audit) == lines.count()
     assert sum(r["stored"] for r in audit) == P.accepted_connections(lines, 2025).count()
+
+
+def _data_folders(root):
+    """Folders with data files below the store, and the commits."""
+    return {os.path.relpath(folder, root) for folder, _, files in os.walk(root)
+            if any(name.endswith(".parquet") for name in files)} | {
+        f"commits/{name}" for name in os.listdir(f"{root}/commits") if name.endswith(".json")}
+
+
+def test_expired_lines_and_facts_leave_the_disk(spark, workdir):
+    days = [dt.datetime(2024, 1, 5, tzinfo=UTC), dt.datetime(2025, 6, 15, tzinfo=UTC),
+            dt.datetime(2025, 6, 15, 0, 0, 1, tzinfo=UTC), dt.datetime(2025, 7, 1, tzinfo=UTC)]
+    lines = spark.createDataFrame([(f"/logs/cafe/{i}.log", "cafe", day, 1, " \t") for i, day in enumerate(days)],
+                                  "file string, directory string, mtime timestamp, line_no bigint, line string")
+    S.add_log_lines(lines, workdir)
+    S.write_facts(spark.createDataFrame([(i, 1, day) for i, day in enumerate(days)],
+                                        "id bigint, hotspot_id bigint, timestamp timestamp"), workdir)
+    foreign = f"{workdir}/facts/month=2024_01/load=of-another-process"
+    os.makedirs(foreign)
+    S.retain_facts(spark, workdir, dt.datetime(2026, 6, 15, 0, 0, 1, tzinfo=UTC), 1)
+    S.expire_log_lines(spark, workdir, dt.datetime(2026, 6, 15, 0, 0, 1, tzinfo=UTC))
+    commit = S.latest_commit(spark, workdir)
+    assert sorted(row["file"][-5] for row in S.read_log_lines(spark, workdir).collect()) == ["2", "3"]
+    assert sorted(row["id"] for row in S.read_facts(spark, workdir).collect()) == [2, 3]
+    assert _data_folders(workdir) == {f"commits/{commit['number']:010d}.json",
+                                      *(f"facts/{folder}" for folder in commit["facts"]),
+                                      *(f"raw_logs/{folder}" for folder in commit["raw_logs"])}
+    assert os.path.isdir(foreign)
+    S.expire_log_lines(spark, workdir, dt.datetime(2026, 6, 15, 0, 0, 1, tzinfo=UTC))
+    assert sorted(row["file"][-5] for row in S.read_log_lines(spark, workdir).collect()) == ["2", "3"]
