@@ -154,11 +154,14 @@ def upsert_discovered_hotspots(hotspots: DataFrame, names: DataFrame,
 
 
 def seed_hotspots(hotspots: DataFrame, seeds: DataFrame,
-                  as_of: dt.datetime | None = None) -> DataFrame:
-    """Stored hotspots plus curated seeds whose names are not stored (case-sensitive)."""
+                  as_of: dt.datetime | None = None, highest_id: int = 0) -> DataFrame:
+    """Stored hotspots plus curated seeds whose names are not stored (case-sensitive).
+
+    New ids lie above all stored ones and above ``highest_id``, the highest ever given out.
+    """
     now = ts_lit(as_of) if as_of else F.lit(None).cast("timestamp")
     new = seeds.join(hotspots.select("name"), "name", "left_anti")
-    new = _next_ids(new, hotspots, ["name"])
+    new = _next_ids(new, hotspots, ["name"], highest_id)
     new_rows = new.select(
         "id", "name", "location", "ip_range", now.alias("created_at"), now.alias("updated_at"),
         F.lit("active").alias("status"), "description",
@@ -181,10 +184,12 @@ USER_COLUMNS = ["id", "mac_address", "hotspot_id", "first_seen", "last_seen",
 def with_new_ids(df: DataFrame, highest: int) -> DataFrame:
     """Give every row an id above ``highest``, without counting or sorting the rows.
 
-    Ids are unique and grow within a partition, with gaps between partitions.
-    They are settled once the result is written.
+    The n-th rows of all partitions share a stretch of 2^20 ids, so a load uses up ids by its
+    largest partition only. They are settled once the result is written.
     """
-    return df.withColumn("id", F.lit(highest + 1) + F.monotonically_increasing_id())
+    place = F.monotonically_increasing_id()  # partition number in the upper bits, place in the lower 33
+    within, partition = place.bitwiseAND(F.lit((1 << 33) - 1)), F.shiftright(place, 33)
+    return df.withColumn("id", F.lit(highest + 1) + within * F.lit(1 << 20) + partition)
 
 
 def batch_device_totals(facts: DataFrame) -> DataFrame:
@@ -200,6 +205,30 @@ def batch_device_totals(facts: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("packet_size"), F.lit(0)).cast("long").alias("b_bytes")))
 
 
+def device_changes(facts: DataFrame, as_of: dt.datetime | None = None, highest_id: int = 0) -> DataFrame:
+    """What a batch of facts adds to the device table, as rows that ``merged_devices`` merges into it."""
+    now = ts_lit(as_of) if as_of else F.current_timestamp()
+    return with_new_ids(batch_device_totals(facts), highest_id).select(
+        "id", "mac_address", "hotspot_id", F.col("b_first").alias("first_seen"), F.col("b_last").alias("last_seen"),
+        F.col("b_count").alias("total_connections"), F.col("b_bytes").alias("total_bytes"),
+        F.lit(None).cast("string").alias("device_info"), now.alias("created_at"), now.alias("updated_at"))
+
+
+def merged_devices(rows: DataFrame) -> DataFrame:
+    """Device rows of the same ``(mac_address, hotspot_id)`` as one: the first id stays, counts and bytes add up.
+
+    Rows without a hotspot are separate devices and stay as they are.
+    """
+    merged = (rows.where(F.col("hotspot_id").isNotNull()).groupBy("mac_address", "hotspot_id")
+              .agg(F.min("id").alias("id"), F.min("first_seen").alias("first_seen"),
+                   F.max("last_seen").alias("last_seen"),
+                   F.coalesce(F.sum("total_connections"), F.lit(0)).cast("long").alias("total_connections"),
+                   F.coalesce(F.sum("total_bytes"), F.lit(0)).cast("long").alias("total_bytes"),
+                   F.max("device_info").alias("device_info"), F.min("created_at").alias("created_at"),
+                   F.max("updated_at").alias("updated_at")))
+    return merged.select(*USER_COLUMNS).unionByName(rows.where(F.col("hotspot_id").isNull()).select(*USER_COLUMNS))
+
+
 def upsert_users(users: DataFrame, facts: DataFrame, as_of: dt.datetime | None = None,
                  highest_id: int = 0) -> DataFrame:
     """Merge a batch of facts into the per-device, per-hotspot state table.
@@ -230,12 +259,14 @@ def upsert_users(users: DataFrame, facts: DataFrame, as_of: dt.datetime | None =
     )
 
 
-def upsert_roaming_devices(facts: DataFrame, devices: DataFrame | None = None) -> DataFrame:
+def upsert_roaming_devices(facts: DataFrame, devices: DataFrame | None = None,
+                           users: DataFrame | None = None) -> DataFrame:
     """One row per MAC across hotspots, following the hotspot of its latest fact.
 
     ``hotspot_id`` comes from the fact with the greatest ``(timestamp, id)``;
     counts span all hotspots. With a stored ``devices`` table the batch is
-    merged into it (the stored latest hotspot wins only when it is later).
+    merged into it (the stored latest hotspot wins only when it is later). The number of
+    hotspots then comes from ``users``, the table per device and hotspot with the batch merged in.
     """
     f = facts.where(F.col("hotspot_id").isNotNull())
     order = F.struct("timestamp", "id") if "id" in facts.columns else F.struct("timestamp")
@@ -247,9 +278,13 @@ def upsert_roaming_devices(facts: DataFrame, devices: DataFrame | None = None) -
         F.count_distinct("hotspot_id").alias("hotspot_count"))
     if devices is None:
         return batch
+    if users is None:
+        raise ValueError("the device table per hotspot is needed to count hotspots over several batches")
+    hotspots = (users.where(F.col("hotspot_id").isNotNull()).groupBy("mac_address")
+                .agg(F.count_distinct("hotspot_id").alias("hotspot_count")))
     m = devices.alias("d").join(batch.alias("b"), "mac_address", "full_outer")
     later = F.col("b.last_seen") >= F.coalesce(F.col("d.last_seen"), F.col("b.last_seen"))
-    return m.select(
+    merged = m.select(
         "mac_address",
         F.when(F.col("b.hotspot_id").isNotNull() & later, F.col("b.hotspot_id"))
         .otherwise(F.col("d.hotspot_id")).alias("hotspot_id"),
@@ -258,9 +293,8 @@ def upsert_roaming_devices(facts: DataFrame, devices: DataFrame | None = None) -
         (F.coalesce(F.col("d.total_connections"), F.lit(0))
          + F.coalesce(F.col("b.total_connections"), F.lit(0))).alias("total_connections"),
         (F.coalesce(F.col("d.total_bytes"), F.lit(0))
-         + F.coalesce(F.col("b.total_bytes"), F.lit(0))).alias("total_bytes"),
-        # Distinct hotspots do not add across batches; the larger count is a lower bound.
-        F.greatest("d.hotspot_count", "b.hotspot_count").alias("hotspot_count"))
+         + F.coalesce(F.col("b.total_bytes"), F.lit(0))).alias("total_bytes"))
+    return merged.join(hotspots, "mac_address", "left")
 
 
 def cascade_delete_counts(hotspots: DataFrame, users: DataFrame, connections: DataFrame,

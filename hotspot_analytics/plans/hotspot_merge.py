@@ -11,9 +11,12 @@ from ..sources import store as S
 
 
 def case_variants(hotspots: DataFrame) -> DataFrame:
-    """Rows (id, kept_id) for hotspots whose lower-cased name belongs to a smaller id as well."""
+    """Rows (id, kept_id) for hotspots whose lower-cased name belongs to a smaller id as well.
+
+    Hotspots without a name stay apart.
+    """
     kept = F.min("id").over(Window.partitionBy(F.lower("name")))
-    return hotspots.select("id", kept.alias("kept_id")).where("id <> kept_id").distinct()
+    return hotspots.where("name is not null").select("id", kept.alias("kept_id")).where("id <> kept_id").distinct()
 
 
 def _moved(rows: DataFrame, variants: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Layout under a store root::
     commits/<n>.json                     what is live after the n-th change
     facts/month=YYYY_MM/load=<id>/       connection facts
     raw_logs/day=YYYY-MM-DD/load=<id>/   log lines as read, by the day their file last changed
-    <table>/<id>/                        snapshots (hotspots, users, devices...)
+    <table>/<id>/                        snapshots (hotspots, users, devices...) and changes to them
     staging/batch=<id>/                  every line of a load with its parse outcome
     quarantine/batch=<id>/               refused and unreadable lines
     audit/batch=<id>/                    one audit row per file and load
@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,9 @@ def publish(spark: SparkSession, root: str, base: dict, **changes) -> dict:
     followed ``base`` first.
     """
     new = {**base, **changes, "number": base["number"] + 1}
+    # A new snapshot of a table contains the changes to its old one.
+    new["changes"] = {table: folders for table, folders in new.get("changes", {}).items()
+                      if new["tables"].get(table) == base["tables"].get(table)}
     fs, final = _fs(spark, f"{root}/commits/{new['number']:010d}.json")
     _, draft = _fs(spark, f"{root}/commits/_{uuid.uuid4().hex}")
     out = fs.create(draft, False)
@@ -88,7 +92,8 @@ def publish(spark: SparkSession, root: str, base: dict, **changes) -> dict:
 
 def _folders(commit: dict) -> set[str]:
     """All folders that a commit names, below the root."""
-    return {*commit["tables"].values(), *(f"facts/{folder}" for folder in commit["facts"]),
+    changes = (folder for folders in commit.get("changes", {}).values() for _, folder in folders)
+    return {*commit["tables"].values(), *changes, *(f"facts/{folder}" for folder in commit["facts"]),
             *(f"raw_logs/{folder}" for folder in commit.get("raw_logs", []))}
 
 
@@ -142,8 +147,37 @@ def write_snapshot(df: DataFrame, root: str, table: str) -> None:
 
 def read_snapshot(spark: SparkSession, root: str, table: str, commit: dict | None = None) -> DataFrame | None:
     """``table`` as of the commit (the newest by default), or None when there is none."""
-    path = (commit or latest_commit(spark, root))["tables"].get(table)
-    return spark.read.parquet(f"{root}/{path}") if path else None
+    commit = commit or latest_commit(spark, root)
+    changes = [folder for _, folder in commit.get("changes", {}).get(table, [])]
+    folders = [folder for folder in (commit["tables"].get(table), *changes) if folder]
+    if not folders:
+        return None
+    return _merged(table, [read_folder(spark, root, folder) for folder in folders])
+
+
+#: Changes of one size that are kept side by side before they are merged into one.
+CHANGES_PER_LEVEL = 8
+
+
+def _merged(table: str, parts: list[DataFrame]) -> DataFrame:
+    """A snapshot and the changes to it as one table; device rows of the same key add up."""
+    from ..operators.entities import merged_devices
+    rows = reduce(DataFrame.unionByName, parts)
+    return merged_devices(rows) if table == "users" and len(parts) > 1 else rows
+
+
+def stage_change(rows: DataFrame, root: str, table: str, base: dict) -> dict:
+    """Write rows that change ``table``, without writing the table again; returns the entry ``changes`` of the commit.
+
+    Whenever enough changes of one level stand side by side, they are merged into one of the
+    next. So each row is written once per level, and readers find few folders.
+    """
+    spark = rows.sparkSession
+    changes = [*base.get("changes", {}).get(table, []), [0, stage_table(rows, root, table)]]
+    while len(same := [change for change in changes if change[0] == changes[-1][0]]) >= CHANGES_PER_LEVEL:
+        parts = [read_folder(spark, root, folder) for _, folder in same]
+        changes = changes[:-len(same)] + [[same[0][0] + 1, stage_table(_merged(table, parts), root, table)]]
+    return {**base.get("changes", {}), table: changes}
 
 
 # --- facts -----------------------------------------------------------------
@@ -291,7 +325,7 @@ def cascade_delete(spark: SparkSession, root: str, ids: list[int]) -> None:
     from ..operators.entities import without_hotspots
     base = latest_commit(spark, root)
     tables, highest = dict(base["tables"]), dict(base["highest_ids"])
-    for table in tables:
+    for table in sorted(tables.keys() | base.get("changes", {}).keys()):
         df = read_snapshot(spark, root, table, base)
         key = "id" if table == "hotspots" else "hotspot_id"
         if table in ("hotspots", "users"):  # a deleted id is never given out again

@@ -10,6 +10,7 @@ from hotspot_analytics.functions.labels import format_bytes
 from hotspot_analytics.operators import entities as E
 from hotspot_analytics.operators import lookups as L
 from hotspot_analytics.operators import reports as R
+from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 CONN = ("id bigint, hotspot_id bigint, timestamp timestamp, src_mac string, src_ip string, "
@@ -271,3 +272,21 @@ def test_pages_and_grains(spark):
             raise AssertionError("accepted")
         except ValueError:
             pass
+
+
+def test_roaming_devices_of_two_batches_equal_one(spark):
+    mac = "02:00:00:00:00:01"
+    one = conn(spark, [(1, 1, t(9), mac), (2, 2, t(10), mac)])
+    two = conn(spark, [(3, 2, t(11), mac), (4, 3, t(12), mac)])
+    both = one.unionByName(two)
+    users = both.select(F.col("src_mac").alias("mac_address"), "hotspot_id").distinct()
+    merged = E.upsert_roaming_devices(two, E.upsert_roaming_devices(one), users)
+    whole = E.upsert_roaming_devices(both)
+    assert merged.select(*whole.columns).collect() == whole.collect()
+
+
+def test_a_deleted_hotspot_id_is_not_given_to_a_seed(spark):
+    stored = hotspots(spark, [(1, "cafe", "active")])
+    seeds = spark.createDataFrame([("kiosk", None, None, None)],
+                                  "name string, location string, ip_range string, description string")
+    assert {r["id"] for r in E.seed_hotspots(stored, seeds, highest_id=7).collect()} == {1, 8}

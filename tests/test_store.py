@@ -312,3 +312,29 @@ def test_expired_lines_and_facts_leave_the_disk(spark, workdir):
     assert os.path.isdir(foreign)
     S.expire_log_lines(spark, workdir, dt.datetime(2026, 6, 15, 0, 0, 1, tzinfo=UTC))
     assert sorted(row["file"][-5] for row in S.read_log_lines(spark, workdir).collect()) == ["2", "3"]
+
+
+def test_loads_write_the_devices_of_their_batch_only(spark, workdir, monkeypatch):
+    monkeypatch.setattr(S, "CHANGES_PER_LEVEL", 3)
+    day = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    stored = spark.createDataFrame(
+        [(i, f"02:00:00:00:00:{i:02d}", hotspot, day, day, 1, 1, "{}", day, day) for i, hotspot in ((1, 1), (2, 1), (3, None))],
+        "id bigint, mac_address string, hotspot_id bigint, first_seen timestamp, last_seen timestamp, "
+        "total_connections bigint, total_bytes bigint, device_info string, created_at timestamp, updated_at timestamp")
+    S.write_snapshot(stored, workdir, "users")
+    snapshot, rows = S.latest_commit(spark, workdir)["tables"]["users"], []
+    for number in range(4):
+        facts = spark.createDataFrame(
+            [(1, day + dt.timedelta(days=number), "02:00:00:00:00:01", 10), (1, day, f"new-{number // 2}", None)],
+            "hotspot_id bigint, timestamp timestamp, src_mac string, packet_size int")
+        I.merge_user_batch(spark, workdir, facts, str(number))
+        changes = S.latest_commit(spark, workdir)["changes"]["users"]
+        rows.append(S.read_folder(spark, workdir, changes[-1][1]).count())
+    assert [level for level, _ in changes] == [1, 0] and rows == [2, 2, 3, 2]
+    assert S.latest_commit(spark, workdir)["tables"]["users"] == snapshot
+    users = {row["mac_address"]: row for row in S.read_snapshot(spark, workdir, "users").collect()}
+    first = users["02:00:00:00:00:01"]
+    assert (first["id"], first["total_connections"], first["total_bytes"], first["device_info"]) == (1, 5, 41, "{}")
+    assert first["last_seen"].day == 4 and users["02:00:00:00:00:03"]["total_connections"] == 1
+    assert [users[f"new-{n}"]["total_connections"] for n in (0, 1)] == [2, 2]
+    assert len({row["id"] for row in users.values()}) == len(users) == 5
