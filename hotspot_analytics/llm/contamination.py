@@ -7,7 +7,7 @@ compared afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotspot_analytics.session import written
@@ -58,9 +58,12 @@ def _placed(rows: DataFrame, key: str) -> DataFrame:
     case, in which names are plain words. It is the same however the text is capitalised.
     """
     words = spaced("text")
-    kinds = [F.struct(F.lit(lowered).alias("lowered"), F.split(template(text), " ").alias("words"))
+    # Each word is hashed once; windows combine the hashes.
+    kinds = [F.struct(F.lit(lowered).alias("lowered"),
+                      F.transform(F.split(template(text), " "), lambda word: F.xxhash64(word)).alias("words"))
              for lowered, text in ((False, words), (True, F.lower(words)))]
-    return (rows.select(key, F.inline(F.array(*kinds))).where("words[0] <> ''")
+    has_words = F.coalesce(F.col("text").rlike(r"[\p{L}\p{M}\p{N}]"), F.lit(False))
+    return (rows.where(has_words).select(key, F.inline(F.array(*kinds)))
             .select(key, "lowered", F.posexplode(windows(F.col("words"))).alias("place", "window")))
 
 
@@ -84,14 +87,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = written(_placed(docs, "doc_id").join(asked, ["window", "lowered"]), "hits")
     found = (hits.groupBy("doc_id", "item_id", "lowered").agg(F.countDistinct("window").alias("n_found"))
              .join(totals, ["item_id", "lowered"]).withColumn("share", F.col("n_found") / F.col("n_windows"))
-             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "lowered", "share"))
+             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "lowered", "share", "n_windows"))
     # Word i of the question lies over word i + shift of the document.
     runs = (hits.join(found, ["doc_id", "item_id", "lowered"])
-            .groupBy("doc_id", "item_id", "lowered", "share", (F.col("place") - F.col("item_place")).alias("shift"))
-            .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last")))
-    runs = (runs.groupBy("doc_id", "item_id", "lowered", "share")
-            .agg(F.max(F.struct(F.col("last") - F.col("first"), -F.col("shift"), "first", "last", "shift"))
-                 .alias("run")).select("doc_id", "item_id", "share", "run.first", "run.last", "run.shift"))
+            .groupBy("doc_id", "item_id", "lowered", "share", "n_windows",
+                     (F.col("place") - F.col("item_place")).alias("shift"))
+            .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"),
+                 F.countDistinct("window").alias("n_here")))
+    # A text may hold the question several times, with other numbers first: every place with enough of it
+    # counts, and the longest one where words were put in or left out.
+    longest = F.row_number().over(Window.partitionBy("doc_id", "item_id", "lowered").orderBy(
+        (F.col("first") - F.col("last")), "shift"))
+    runs = (runs.withColumn("rank", longest).where((F.col("rank") == 1) | (F.col("n_here") >= LEAST_SHARE * F.col("n_windows")))
+            .select("doc_id", "item_id", "share", "first", "last", "shift"))
     texts = docs.join(runs.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
     questions = items.dropDuplicates(["item_id"]).select("item_id", F.col("text").alias("question"))
     aligned = runs.join(texts, "doc_id").join(questions, "item_id")

@@ -18,7 +18,7 @@ UNKNOWN = "und"
 
 
 def letter_table() -> np.ndarray:
-    """Whether each code point below 65,536 is a letter; those above count as letters."""
+    """Whether each code point below 65,536 is a letter."""
     return np.fromiter((chr(code).isalpha() for code in range(1 << 16)), bool, 1 << 16)
 
 
@@ -28,7 +28,10 @@ def ngrams(text: str, is_letter: np.ndarray) -> np.ndarray:
     Letters are lower-cased and everything else is a space; n-grams of spaces alone are left out.
     """
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = is_letter[np.minimum(codes, len(is_letter) - 1)] | (codes >= len(is_letter))
+    letters = is_letter[np.minimum(codes, len(is_letter) - 1)]
+    rare = np.flatnonzero(codes >= len(is_letter))  # emoji, but also letters of some scripts
+    if len(rare):
+        letters[rare] = [chr(code).isalpha() for code in codes[rare]]
     if not letters.any():
         return np.empty(0, np.int64)
     codes = np.where(letters, codes, np.uint32(32))

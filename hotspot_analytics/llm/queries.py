@@ -65,7 +65,7 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learnt from the labelled ones that are not held out."""
     docs = load_table(spark, tables_dir, "documents")
     labels = load_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return (toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    return (toxicity.score_toxicity(docs, labels)
             .select("doc_id", held_out().alias("held_out"), "score", "predicted"))
 
 

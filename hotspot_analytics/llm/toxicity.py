@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotspot_analytics.session import written
+
 BUCKETS = 1 << 16
 DIMENSIONS = 6
 #: Words of one segment. A document is as toxic as its most toxic segment. A word that a
@@ -26,13 +29,28 @@ LEAST_SEEN = 25
 DECAY = 3e-4
 #: Letters of an n-gram, word ends included.
 GRAM_LETTERS = 4
+#: Longer words are cut at marks, and into overlapping parts of this many letters, so that an insult inside stands out.
+LONG_WORD = 40
 _MARKS = ".,;:!?\"'()[]{}<>#*$%&|-_/\\"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text, without losing a letter of very long ones, as in scripts without spaces."""
+    words = (text or "").split()
+    if max(map(len, words), default=0) <= LONG_WORD:
+        return words
+    found = []
+    for word in words:
+        parts = [word] if len(word) <= LONG_WORD else re.findall(r"[^\W_]+|[\W_]+", word)
+        for part in parts:
+            found += [part[i:i + LONG_WORD] for i in range(0, max(len(part) - LONG_WORD // 2, 1), LONG_WORD // 2)]
+    return found
+
+
 def subwords(word: str) -> set[int]:
     """Buckets of the whole word and of its n-grams, ends marked."""
     # Two bytes a letter, so that accented letters count as one.
-    raw = f"<{word.strip(_MARKS).lower()}>".encode("utf-16-le", "surrogatepass")[:120]
+    raw = f"<{word.strip(_MARKS).lower()}>".encode("utf-16-le", "surrogatepass")
     size = 2 * GRAM_LETTERS
     found = {zlib.crc32(raw[i:i + size]) % BUCKETS for i in range(0, len(raw) - size + 1, 2)}
     found.add(zlib.crc32(raw) % BUCKETS)
@@ -40,8 +58,8 @@ def subwords(word: str) -> set[int]:
 
 
 def segments(words: list[str]) -> list[set[str]]:
-    """The distinct words of each run of SEGMENT_WORDS words."""
-    return [set(words[i:i + SEGMENT_WORDS]) for i in range(0, len(words), SEGMENT_WORDS)]
+    """The distinct words of each SEGMENT_WORDS neighbouring words, from every word on."""
+    return [set(words[i:i + SEGMENT_WORDS]) for i in range(max(len(words) - SEGMENT_WORDS + 1, min(len(words), 1)))]
 
 
 class Training:
@@ -155,38 +173,42 @@ class WordMargins(dict):
 
 def score_text(text: str | None, margins: WordMargins, bias: float) -> float:
     """Toxicity of the most toxic segment; that of the bias alone for a text without words."""
-    words = (text or "").split()
-    values = np.zeros((-(-len(words) // SEGMENT_WORDS), SEGMENT_WORDS))
-    values.flat[:len(words)] = list(map(margins.__getitem__, words))
-    values.sort(axis=1)
+    words = words_of(text)
+    values = np.zeros(max(len(words), SEGMENT_WORDS))
+    values[:len(words)] = list(map(margins.__getitem__, words))
+    values = np.sort(np.lib.stride_tricks.sliding_window_view(values, SEGMENT_WORDS), axis=1)
     # Equal words have equal margins, and count once.
     values[:, 1:][values[:, 1:] == values[:, :-1]] = 0
-    top = float(values.sum(axis=1).max(initial=-np.inf)) / SEGMENT_WORDS if words else 0.0
+    top = float(values.sum(axis=1).max()) / SEGMENT_WORDS if words else 0.0
     return 1 / (1 + math.exp(-max(-50.0, min(50.0, top + bias))))
 
 
 def _training_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs = [segments((text or "").split()) for text in batch.column("text").to_pylist()]
-        picked = [[" ".join(sorted({w[:60] for w in runs_[int(i)]})) for i in
+        runs = [segments(words_of(text)) for text in batch.column("text").to_pylist()]
+        picked = [[" ".join(sorted(runs_[int(i)])) for i in
                    np.unique(np.linspace(0, len(runs_) - 1, TRAINING_SEGMENTS).astype(int))] for runs_ in runs]
         yield pa.RecordBatch.from_arrays(
             [batch.column("toxic"), pa.array(picked, pa.list_(pa.string()))], names=["toxic", "runs"])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Per document: doc_id, score (0 to 1), predicted (1 from the threshold on).
 
-    `labelled` (doc_id, text, toxic 0/1) is what the model learns from: about
-    TRAINING_DOCUMENTS of each label at most, thinned by a hash of the id. Rows with a null text or label teach nothing.
+    `labels` (doc_id, toxic 0/1) names the documents that the model learns from: about
+    TRAINING_DOCUMENTS of each label at most, thinned by a hash of the id before their texts are looked up. Rows
+    with a null text or label teach nothing. Texts are scored whole, however long they or their words are.
     A null or empty text scores as a text without any toxic word. Rows stay as they
     come; other columns are ignored. Without labels of both kinds every score is 0.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    found = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    found = labels.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
     share = F.when(F.col("toxic") == 1, TRAINING_DOCUMENTS / max(1, found.toxic or 0)).otherwise(
         TRAINING_DOCUMENTS / max(1, found.clean or 0))
-    sample = (labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
+    # Written first, so that Spark knows how few they are and joins them without moving the documents.
+    chosen = written(labels.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20)),
+                     "toxicity-sample")
+    sample = (docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("text", "toxic")
               .mapInArrow(_training_segments, "toxic int, runs array<string>").toArrow().to_pylist())
     sample = [row for row in sample if row["runs"] and row["runs"][0]]
     margins, bias = np.zeros(BUCKETS), -50.0

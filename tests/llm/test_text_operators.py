@@ -318,3 +318,41 @@ def test_pipeline_keeps_one_clean_copy(spark):
     kept = corpus_pipeline.keep_quality(spark, docs, "")
     one = corpus_pipeline.keep_one_copy(spark, kept, "")
     assert one.columns == docs.columns and one.count() == 6
+
+
+def test_text_of_emoji_has_no_language():
+    table = language.letter_table()
+    assert len(language.ngrams("😀 🎉 12", table)) == 0 and len(language.ngrams("😀 𐐷𐐲", table)) > 0
+
+
+def test_toxicity_reads_words_of_any_length_and_every_pair():
+    insult = "idiot"
+    for word in ("x" * 70 + "-" + insult, "好" * 100 + insult + "好" * 100, insult):
+        assert any(insult in part for part in toxicity.words_of(f"hello {word}"))
+        letters = {letter for part in toxicity.words_of(word) for letter in part}
+        assert letters == set(word)
+    margins = toxicity.WordMargins(np.zeros(toxicity.BUCKETS))
+    margins.update(a=2.0, b=1.5, c=-1.0)
+    pair = toxicity.score_text("a b", margins, 0.0)
+    assert toxicity.score_text("c a b c", margins, 0.0) == toxicity.score_text("c c a b", margins, 0.0) == pair
+
+
+def test_contamination_finds_the_exact_question_behind_a_variant(spark):
+    question = ("A baker sells 12 loaves in the morning and 12 rolls after lunch while 30 people wait outside "
+                "for the shop to open again in the evening")
+    variant = question.replace("12 rolls", "17 rolls")  # two values for one number: another question
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{variant}. Now the next one. {question}."), (2, variant), (3, question)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.exact for r in contamination.find_contamination(docs, items).collect()}
+    assert got == {1: True, 3: True}
+
+
+def test_pipeline_stages_ignore_columns_named_like_their_own(spark):
+    import corpus_pipeline
+    text = prose(1, 200)
+    docs = spark.createDataFrame([(1, text, "en", 0, 0, 0), (2, "short", "en", 0, 0, 0)],
+                                 "doc_id long, text string, lang string, passed int, first int, leak int")
+    for stage in (corpus_pipeline.keep_quality, corpus_pipeline.keep_one_copy):
+        docs = stage(spark, docs, "")
+        assert [row.doc_id for row in docs.collect()] == [1]
