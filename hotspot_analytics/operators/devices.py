@@ -123,3 +123,99 @@ def device_state_differences(users: DataFrame, conns: DataFrame) -> DataFrame:
               .when(F.col("fact_connections").isNull(), "no_facts").otherwise("differs"))
     return (stored.join(facts, pair, "full").where(~same)
             .select(*pair, status.alias("status"), *(f"{side}_{value}" for value in values for side in ("stored", "fact"))))
+
+
+def peak_devices(conns: DataFrame, idle_seconds: int = 3600) -> DataFrame:
+    """Per hotspot and UTC date: the most devices online at once, and when that was first so.
+
+    A device is online from each of its facts for less than ``idle_seconds``. Only the times of facts
+    on the date are looked at, but devices of the evening before count until they are idle.
+
+    Visits become one step up and one down. Each day sums its own steps from what the days before
+    it left, so a busy hotspot is spread over its days.
+    """
+    sessions = device_sessions(conns, idle_seconds)
+    idle = F.make_interval(secs=F.lit(idle_seconds))
+    first_facts = (conns.where(F.col("hotspot_id").isNotNull())
+                   .groupBy("hotspot_id", utc_date("timestamp").alias("date")).agg(F.min("timestamp").alias("at")))
+    steps = (sessions.select("hotspot_id", F.col("session_start").alias("at"), F.lit(1).alias("step"), F.lit(True).alias("fact"))
+             .unionByName(sessions.select("hotspot_id", (F.col("session_end") + idle).alias("at"), F.lit(-1).alias("step"),
+                                          F.lit(False).alias("fact")))
+             .unionByName(first_facts.select("hotspot_id", "at", F.lit(0).alias("step"), F.lit(True).alias("fact")))
+             .groupBy("hotspot_id", "at").agg(F.sum("step").alias("step"), F.max("fact").alias("fact"))
+             .withColumn("date", utc_date("at")))
+    earlier = Window.partitionBy("hotspot_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (steps.groupBy("hotspot_id", "date").agg(F.sum("step").alias("left"))
+            .select("hotspot_id", "date", F.coalesce(F.sum("left").over(earlier), F.lit(0)).alias("before")))
+    online = F.sum("step").over(Window.partitionBy("hotspot_id", "date").orderBy("at"))
+    return (steps.withColumn("online", online).where("fact").join(days, ["hotspot_id", "date"])
+            .groupBy("hotspot_id", "date")
+            .agg(F.max(F.col("online") + F.col("before")).cast("long").alias("peak_devices"),
+                 F.min_by("at", F.struct((-F.col("online")).alias("less"), "at")).alias("peak_at")))
+
+
+def _requested(requests: DataFrame, minutes: int) -> DataFrame:
+    """Each request under the stretches of time that its answers may lie in."""
+    stretch = F.floor(F.unix_micros("requested_at") / (minutes * 60_000_000))
+    return (requests.select("dst_ip", "dst_port", "requested_at").where("dst_port is not null").distinct()
+            .withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))))
+
+
+def answer_requests(conns: DataFrame, requests: DataFrame, minutes: int = 5) -> DataFrame:
+    """Devices that connected to a destination around a time, for requests of authorities.
+
+    ``requests`` has dst_ip, dst_port and requested_at. Clocks may differ by up to ``minutes``. One row per
+    request, device and hotspot (null for facts that lost theirs), with the number of connections, the first and the
+    last. Facts meet requests by destination and stretch of time, so only near ones are compared.
+    """
+    near = F.abs(F.unix_micros("timestamp") - F.unix_micros("requested_at")) <= minutes * 60_000_000
+    stretch = F.floor(F.unix_micros("timestamp") / (minutes * 60_000_000))
+    return (conns.select("dst_ip", "dst_port", "timestamp", "src_mac", "hotspot_id", stretch.alias("stretch"))
+            .join(_requested(requests, minutes), ["dst_ip", "dst_port", "stretch"]).where(near)
+            .groupBy("dst_ip", "dst_port", "requested_at", "src_mac", "hotspot_id")
+            .agg(F.count(F.lit(1)).alias("connections"), F.min("timestamp").alias("first_seen"),
+                 F.max("timestamp").alias("last_seen")))
+
+
+def unanswered_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The requests for which ``answer_requests`` named no device."""
+    match = [requests[name].eqNullSafe(answers[name]) for name in ("dst_ip", "dst_port", "requested_at")]
+    return requests.join(answers, match, "left_anti")
+
+
+#: Hashes that a device sketch keeps, as a power of two. The relative standard error of a union is 0.8 %.
+SKETCH_LG_ENTRIES = 14
+
+
+def monthly_device_sets(conns: DataFrame) -> DataFrame:
+    """One theta sketch of devices (exact MACs) per hotspot and UTC month.
+
+    These sketches merge over months, and also intersect and subtract.
+    """
+    return (conns.where(F.col("hotspot_id").isNotNull())
+            .groupBy("hotspot_id", F.trunc(utc_date("timestamp"), "month").alias("month"))
+            .agg(F.theta_sketch_agg("src_mac", SKETCH_LG_ENTRIES).alias("devices")))
+
+
+def hotspot_overlap(device_sets: DataFrame) -> DataFrame:
+    """Estimated devices at either and at both of two hotspots, for every pair, from stored monthly sketches.
+
+    Both estimates are off by about 0.8 % of the devices at either hotspot (one standard error).
+    Choose months before the call to compare periods.
+    """
+    whole = device_sets.groupBy("hotspot_id").agg(F.theta_union_agg("devices", SKETCH_LG_ENTRIES).alias("devices"))
+    a, b = (whole.select(F.col("hotspot_id").alias(f"hotspot_{side}"), F.col("devices").alias(side)) for side in "ab")
+    return a.join(b, F.col("hotspot_a") < F.col("hotspot_b")).select(
+        "hotspot_a", "hotspot_b",
+        F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_LG_ENTRIES)).cast("double").alias("all_devices_estimate"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).cast("double").alias("shared_devices_estimate"))
+
+
+def lost_devices(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per hotspot, the estimated number of devices in the monthly sketches ``earlier`` that ``later`` has not."""
+    def merged(sets: DataFrame, name: str) -> DataFrame:
+        return sets.groupBy("hotspot_id").agg(F.theta_union_agg("devices", SKETCH_LG_ENTRIES).alias(name))
+
+    both = merged(earlier, "a").join(merged(later, "b"), "hotspot_id", "left")
+    left = F.when(F.col("b").isNull(), F.col("a")).otherwise(F.theta_difference("a", "b"))
+    return both.select("hotspot_id", F.theta_sketch_estimate(left).cast("double").alias("lost_devices_estimate"))

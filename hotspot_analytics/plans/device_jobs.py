@@ -16,6 +16,7 @@ from ..session import new_work_dir
 from ..sources import store as S
 from ..sources.tables import load_table, load_tables
 from . import ingest as I
+from .summaries import refresh_summaries
 
 YEAR = 2025
 AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -49,6 +50,44 @@ def approx_monthly_unique_devices_per_hotspot(spark: SparkSession, tables_dir: s
     return R.approx_monthly_unique_devices(S.read_snapshot(spark, root, "sketches"))
 
 
+def peak_concurrent_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most devices online at once per hotspot and day, an hour after their last connection at most."""
+    return D.peak_devices(load_table(spark, tables_dir, "connections"))
+
+
+def answer_authority_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that reached a destination within five minutes of a reported time.
+
+    Every destination and minute with a connection is asked about.
+    """
+    conns = load_table(spark, tables_dir, "connections")
+    minute = F.timestamp_micros(F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(60_000_000)))
+    return D.answer_requests(conns, conns.select("dst_ip", "dst_port", minute.alias("requested_at")))
+
+
+def hotspot_device_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that each pair of hotspots shares, from stored monthly sketches."""
+    root = new_work_dir(spark, "device-sets")
+    S.write_snapshot(D.monthly_device_sets(load_table(spark, tables_dir, "connections")), root, "device_sets")
+    return D.hotspot_overlap(S.read_snapshot(spark, root, "device_sets"))
+
+
+def refresh_summaries_after_load(spark: SparkSession, tables_dir: str,
+                                 last_refresh: dt.datetime = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Daily figures that facts stored after the last refresh changed; the stored summaries follow."""
+    conns = load_table(spark, tables_dir, "connections")
+    is_new = F.coalesce(F.col("created_at") > F.lit(last_refresh), F.lit(False))
+    root = new_work_dir(spark, "summaries")
+    S.write_facts(conns.where(~is_new), root)
+    refresh_summaries(spark, root)
+    S.write_facts(conns.where(is_new), root)
+    changed = refresh_summaries(spark, root)
+    if changed is None:
+        return spark.createDataFrame([], "hotspot_id bigint, date date, prev_connections bigint, total_connections bigint, "
+                                         "prev_users bigint, unique_users bigint, prev_bytes bigint, total_bytes bigint")
+    return changed
+
+
 def seal_log_files(spark: SparkSession, tables_dir: str, root: str | None = None,
                    as_of: dt.datetime = AS_OF) -> DataFrame:
     """Digests of all log files, added to the seals that the store at ``root`` keeps.

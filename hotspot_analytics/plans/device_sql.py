@@ -113,3 +113,34 @@ SELECT l.file, l.directory, l.mtime, l.lines_done, coalesce(lines_new, 0) AS lin
 FROM (SELECT file, any_value(directory) AS directory, max(mtime) AS mtime, max(line_no) AS lines_done
       FROM log_lines GROUP BY file) l LEFT JOIN n ON n.file = l.file
 """
+
+PEAK_CONCURRENT_DEVICES_SQL = """
+WITH f AS (SELECT DISTINCT hotspot_id, src_mac, "timestamp" AS t FROM connections WHERE hotspot_id IS NOT NULL),
+c AS (SELECT p.hotspot_id, p.t, count(DISTINCT f.src_mac) AS n
+      FROM (SELECT DISTINCT hotspot_id, t FROM f) p
+      JOIN f ON f.hotspot_id = p.hotspot_id AND f.t <= p.t AND f.t > p.t - INTERVAL 1 HOUR GROUP BY 1, 2),
+m AS (SELECT *, CAST(timezone('UTC', t) AS DATE) AS date,
+             max(n) OVER (PARTITION BY hotspot_id, CAST(timezone('UTC', t) AS DATE)) AS most FROM c)
+SELECT hotspot_id, date, most AS peak_devices, min(t) AS peak_at FROM m WHERE n = most GROUP BY 1, 2, 3
+"""
+
+ANSWER_AUTHORITY_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT dst_ip, dst_port, date_trunc('minute', "timestamp") AS requested_at
+           FROM connections WHERE dst_port IS NOT NULL)
+SELECT r.dst_ip, r.dst_port, r.requested_at, c.src_mac, c.hotspot_id, count(*) AS connections,
+       min(c."timestamp") AS first_seen, max(c."timestamp") AS last_seen
+FROM r JOIN connections c ON c.dst_ip = r.dst_ip AND c.dst_port = r.dst_port
+  AND c."timestamp" BETWEEN r.requested_at - INTERVAL 5 MINUTE AND r.requested_at + INTERVAL 5 MINUTE
+GROUP BY ALL
+"""
+
+REFRESH_SUMMARIES_AFTER_LOAD_SQL = """
+WITH f AS (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+                  coalesce(created_at > TIMESTAMPTZ '2025-06-01 00:00:00+00', false) AS fresh
+           FROM connections WHERE hotspot_id IS NOT NULL)
+SELECT hotspot_id, date, count(*) FILTER (WHERE NOT fresh) AS prev_connections, count(*) AS total_connections,
+       count(DISTINCT src_mac) FILTER (WHERE NOT fresh) AS prev_users, count(DISTINCT src_mac) AS unique_users,
+       CAST(coalesce(sum(packet_size) FILTER (WHERE NOT fresh), 0) AS BIGINT) AS prev_bytes,
+       CAST(coalesce(sum(packet_size), 0) AS BIGINT) AS total_bytes
+FROM f GROUP BY hotspot_id, date HAVING bool_or(fresh)
+"""

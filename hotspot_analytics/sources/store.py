@@ -152,18 +152,28 @@ def read_snapshot(spark: SparkSession, root: str, table: str, commit: dict | Non
     folders = [folder for folder in (commit["tables"].get(table), *changes) if folder]
     if not folders:
         return None
-    return _merged(table, [read_folder(spark, root, folder) for folder in folders])
+    rows = _merged(table, [read_folder(spark, root, folder) for folder in folders])
+    return rows.drop("version")
 
 
 #: Changes of one size that are kept side by side before they are merged into one.
 CHANGES_PER_LEVEL = 8
+SUMMARY_KEYS = {"daily_summaries": ["hotspot_id", "date"], "monthly_summaries": ["hotspot_id", "year", "month"]}
 
 
 def _merged(table: str, parts: list[DataFrame]) -> DataFrame:
-    """A snapshot and the changes to it as one table; device rows of the same key add up."""
+    """A snapshot and the changes to it as one table.
+
+    Device rows of the same key add up; of summary rows, the one of the newest version counts.
+    """
     from ..operators.entities import merged_devices
-    rows = reduce(DataFrame.unionByName, parts)
-    return merged_devices(rows) if table == "users" and len(parts) > 1 else rows
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if len(parts) > 1 and table == "users":
+        return merged_devices(rows)
+    if len(parts) > 1 and table in SUMMARY_KEYS:
+        newest = F.max_by(F.struct(*rows.columns), F.coalesce("version", F.lit(0))).alias("newest")
+        return rows.groupBy(*SUMMARY_KEYS[table]).agg(newest).select("newest.*")
+    return rows
 
 
 def stage_change(rows: DataFrame, root: str, table: str, base: dict) -> dict:

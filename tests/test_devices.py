@@ -77,3 +77,54 @@ def test_hotspots_merge_once(spark, tmp_path):
                 .collect()} == {(1, 6), (3, 3)}
         assert {(r.hotspot_id, r.total_connections) for r in
                 store.read_snapshot(spark, root, "daily_summaries").collect()} == {(1, 6), (3, 3)}
+
+
+def test_overlap_and_lost_devices_lie_near_the_exact_counts(spark):
+    rows = spark.range(40_000).select(
+        "id", (F.col("id") % 2 + 1).alias("hotspot_id"), F.concat(F.lit("m"), F.floor(F.col("id") / 4)).alias("src_mac"),
+        F.when(F.col("id") < 30_000, F.lit("2025-01-05")).otherwise(F.lit("2025-02-05")).cast("timestamp").alias("timestamp"))
+    # Hotspot 3 sees 2,000 devices of the others and 1,000 of its own; hotspot 4 shares none.
+    others = spark.range(3_001).select(
+        "id", F.when(F.col("id") < 3_000, 3).otherwise(4).cast("long").alias("hotspot_id"),
+        F.concat(F.lit("m"), F.col("id") + 8_000).alias("src_mac"), F.lit("2025-02-05").cast("timestamp").alias("timestamp"))
+    sets = devices.monthly_device_sets(rows.unionByName(others))
+    got = {(r.hotspot_a, r.hotspot_b): (r.all_devices_estimate, r.shared_devices_estimate)
+           for r in devices.hotspot_overlap(sets).collect()}
+    exact = {(1, 2): (10_000, 10_000), (1, 3): (11_000, 2_000), (2, 3): (11_000, 2_000),
+             (1, 4): (10_001, 0), (2, 4): (10_001, 0), (3, 4): (3_001, 0)}
+    assert got.keys() == exact.keys()
+    for pair, (either, both) in exact.items():
+        assert abs(got[pair][0] - either) <= 0.05 * either and abs(got[pair][1] - both) <= 0.05 * either
+    lost = devices.lost_devices(sets.where("month = '2025-01-01'"), sets.where("month = '2025-02-01'")).collect()
+    assert len(lost) == 2 and all(abs(r.lost_devices_estimate - 7_500) < 400 for r in lost)
+
+
+def test_requests_without_an_answer_are_listed(spark):
+    requests = spark.createDataFrame([("203.0.113.7", 443, t) for t in ("2025-01-01 10:05:00", "2025-01-01 10:05:01")],
+                                     "dst_ip string, dst_port int, at string").withColumn(
+        "requested_at", F.col("at").cast("timestamp")).drop("at")
+    conns = spark.createDataFrame([("203.0.113.7", 443, "02:00:00:00:00:01", None)],
+                                  "dst_ip string, dst_port int, src_mac string, hotspot_id bigint").withColumn(
+        "timestamp", F.lit("2025-01-01 10:00:00").cast("timestamp"))
+    answers = devices.answer_requests(conns, requests)
+    assert [row.connections for row in answers.collect()] == [1]
+    assert [row.requested_at.second for row in devices.unanswered_requests(requests, answers).collect()] == [1]
+
+
+def test_refreshed_summaries_equal_a_rebuild(spark, tmp_path):
+    from compare import data_dir
+    from hotspot_analytics.plans.summaries import refresh_summaries
+    conns = spark.read.parquet(f"{data_dir('sf0.001')}/connections.parquet")
+    root = str(tmp_path / "store")
+    late = F.col("timestamp") >= F.lit("2025-06-29").cast("timestamp")
+    store.write_facts(conns.where(~late), root)
+    refresh_summaries(spark, root)
+    store.write_facts(conns.where(late), root)
+    changed = refresh_summaries(spark, root)
+    assert changed.count() == reports.daily_summaries(conns.where(late)).count()
+    newest = store.latest_commit(spark, root)["changes"]["daily_summaries"][-1][1]
+    assert store.read_folder(spark, root, newest).where("date < '2025-06-29'").isEmpty()
+    for table, whole in (("daily_summaries", reports.daily_summaries(conns)), ("monthly_summaries", reports.monthly_summaries(conns))):
+        stored = store.read_snapshot(spark, root, table).select(*whole.columns)
+        assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
+    assert refresh_summaries(spark, root) is None
