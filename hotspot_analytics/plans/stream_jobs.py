@@ -46,7 +46,7 @@ def stream_user_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "user-state")
     _run(J.start_user_state(table_stream(spark, tables_dir, "connections"), f"{work}/out",
                             f"{work}/checkpoint", trigger=None))
-    return J.latest_epoch_table(spark, f"{work}/out")
+    return J.user_state_table(spark, f"{work}/out")
 
 
 def recent_connection_state(spark: SparkSession, tables_dir: str,

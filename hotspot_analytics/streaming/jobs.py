@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import zlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,19 +91,48 @@ def user_state_updates(conns: DataFrame) -> DataFrame:
                  F.max_by("src_ip", F.struct("timestamp", "id")).alias("latest_hotspot_src_ip")))
 
 
-def _merge_keyed(spark: SparkSession, out: str, epoch: int, updates: DataFrame,
-                 keys: list[str]) -> None:
-    """Write version ``epoch`` of a keyed table: the previous version with the
-    updated keys replaced by their new rows."""
-    prev = _read_epoch(spark, out, _versions_before(spark, out, epoch))
-    merged = updates if prev is None else prev.join(
-        updates.select(*keys), keys, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+#: Epochs of one level that are merged into one folder of the next.
+EPOCHS_PER_LEVEL = 8
+
+
+def _newest_rows(spark: SparkSession, folders: list[str], keys: list[str]) -> DataFrame:
+    """The last version of each key; later folders hold later versions."""
+    parts = [spark.read.parquet(folder).withColumn("_version", F.lit(place)) for place, folder in enumerate(folders)]
+    rows = reduce(DataFrame.unionByName, parts)
+    columns = [name for name in rows.columns if name != "_version"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "_version").alias("_row")).select("_row.*")
+
+
+def _write_changes(spark: SparkSession, out: str, epoch: int, updates: DataFrame, keys: list[str]) -> None:
+    """Write the keys that an epoch changed, not the whole table.
+
+    Every EPOCHS_PER_LEVEL epochs, their folders are merged into one of the next level, and so
+    on, so each row is written once per level. A replayed epoch writes the same folders again.
+    """
+    updates.write.mode("overwrite").parquet(f"{out}/level=0/epoch={epoch}")
+    level, width = 0, 1
+    while (epoch + 1) % (width * EPOCHS_PER_LEVEL) == 0:
+        folders = [f"{out}/level={level}/epoch={epoch - back * width}" for back in reversed(range(EPOCHS_PER_LEVEL))]
+        level, width = level + 1, width * EPOCHS_PER_LEVEL
+        _newest_rows(spark, folders, keys).write.mode("overwrite").parquet(f"{out}/level={level}/epoch={epoch}")
+
+
+def user_state_table(spark: SparkSession, out: str) -> DataFrame | None:
+    """The device state that ``start_user_state`` keeps in ``out``; None before its first epoch."""
+    epochs = [int(name.split("=")[1]) for name in S.list_dirs(spark, f"{out}/level=0")]
+    end, folders = max(epochs, default=-1) + 1, []
+    while end:
+        level, width = 0, 1
+        while end % (width * EPOCHS_PER_LEVEL) == 0:
+            level, width = level + 1, width * EPOCHS_PER_LEVEL
+        folders.append(f"{out}/level={level}/epoch={end - 1}")
+        end -= width
+    return _newest_rows(spark, folders[::-1], ["mac_address", "hotspot_id"]) if folders else None
 
 
 def start_user_state(conns: DataFrame, out: str, checkpoint: str,
                      trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Keep per-device state current in ``out`` (one version per micro-batch).
+    """Keep per-device state current in ``out``; ``user_state_table`` reads it.
 
     Update mode emits only the keys a micro-batch changed, with their full
     state, so re-applying a batch is harmless; the state store (RocksDB)
@@ -112,7 +142,7 @@ def start_user_state(conns: DataFrame, out: str, checkpoint: str,
     use_rocksdb_state(spark)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        _merge_keyed(spark, out, epoch, batch, ["mac_address", "hotspot_id"])
+        _write_changes(spark, out, epoch, batch, ["mac_address", "hotspot_id"])
 
     return _start(user_state_updates(conns), checkpoint, trigger, "update", merge)
 

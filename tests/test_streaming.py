@@ -24,21 +24,26 @@ def _stream(spark, src, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
 
 
-def test_user_state_survives_restart(spark, workdir):
-    conns, src = _split_facts(spark, workdir)
+def test_user_state_survives_restart(spark, workdir, monkeypatch):
+    monkeypatch.setattr(J, "EPOCHS_PER_LEVEL", 2)
+    conns, src = _split_facts(spark, workdir, parts=3)
     out, ck = f"{workdir}/out", f"{workdir}/ck"
     q = J.start_user_state(_stream(spark, src, conns.schema), out, ck, trigger=None)
     q.awaitTermination()
-    first = spark_rows(J.latest_epoch_table(spark, out))
+    first = spark_rows(J.user_state_table(spark, out))
     q = J.start_user_state(_stream(spark, src, conns.schema), out, ck, trigger=None)
     q.awaitTermination()
-    again = spark_rows(J.latest_epoch_table(spark, out))
+    again = spark_rows(J.user_state_table(spark, out))
     assert sorted(first, key=sort_key) == sorted(again, key=sort_key)
     expected = (conns.where("hotspot_id is not null").groupBy("src_mac", "hotspot_id")
                 .agg(F.count(F.lit(1)).alias("n")).collect())
     got = {(r["mac_address"], r["hotspot_id"]): r["total_connections"]
-           for r in J.latest_epoch_table(spark, out).collect()}
+           for r in J.user_state_table(spark, out).collect()}
     assert got == {(r["src_mac"], r["hotspot_id"]): r["n"] for r in expected}
+    # Three epochs: the first two were merged, the third stands beside them with its own devices only.
+    assert sorted(os.listdir(f"{out}/level=1")) == ["epoch=1"]
+    third = spark.read.parquet(f"{out}/level=0/epoch=2").count()
+    assert third < len(got)
 
 
 def test_daily_stats_stream_equals_batch(spark, workdir):
