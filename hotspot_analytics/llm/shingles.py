@@ -21,16 +21,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """64-bit hash of a word given as bytes; keeps recent words, at most `limit`."""
+    """64-bit hash of a word given as bytes; keeps recent short words, at most `limit`."""
 
     def __init__(self, limit: int = 300_000):
         super().__init__()
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotspot_analytics.llm.tokens import TextEncoder, load_tokenizer
+from hotspot_analytics.llm.tokens import LONGEST_KEPT, TextEncoder, load_tokenizer
 
 
 def whole_tokens(tokenizer: str) -> list[str]:
@@ -33,10 +33,12 @@ class PieceCounts(dict):
         self.proven, self.limit = proven, limit
 
     def __missing__(self, piece: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-            self.update(dict.fromkeys(self.proven, 1))
-        count = self[piece] = len(self.encoder[piece]) // 4
+        count = len(self.encoder[piece]) // 4
+        if len(piece) <= LONGEST_KEPT:
+            if len(self) >= self.limit:
+                self.clear()
+                self.update(dict.fromkeys(self.proven, 1))
+            self[piece] = count
         return count
 
     def count(self, text: str | None) -> int:

@@ -16,6 +16,10 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _LINES = re.compile(r"(.*\S)\n(\S.*)", re.DOTALL)
 
 
+#: Longer pieces, as in text without spaces, are encoded anew each time, which bounds the memory of caches.
+LONGEST_KEPT = 64
+
+
 def load_tokenizer(path: str):
     """The tokenizers library's reader for a .json file, on one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -39,7 +43,7 @@ class TextEncoder(dict):
     Supports byte-level BPE files that break before the last space ahead of a
     word, and word BPE files that drop white space. As both always break at such
     a space, the ids of a piece between two of them depend on that piece alone;
-    this dict keeps them (little-endian 32-bit) for at most `limit` pieces, under
+    this dict keeps them (little-endian 32-bit) for at most `limit` short pieces, under
     the piece with the character before it. Any other file is encoded text by text.
     """
 
@@ -70,9 +74,10 @@ class TextEncoder(dict):
             ids = self[lines[1]] + self.line_start["\n"] + self.line_start[lines[2]]
         else:
             ids = self.whole(" " + piece)
-        if len(self) >= self.limit:
-            self.clear()
-        self[piece] = ids
+        if len(piece) <= LONGEST_KEPT:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def word(self, word: str, before: str = "") -> bytes:
@@ -120,7 +125,8 @@ class StartOfLine(dict):
             ids = self[lines[1]] + self["\n"] + self[lines[2]]
         else:
             ids = self.encoder.whole(piece)
-        if len(self) >= self.encoder.limit // 4:
-            self.clear()
-        self[piece] = ids
+        if len(piece) <= LONGEST_KEPT:
+            if len(self) >= self.encoder.limit // 4:
+                self.clear()
+            self[piece] = ids
         return ids

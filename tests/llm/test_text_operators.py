@@ -356,3 +356,11 @@ def test_pipeline_stages_ignore_columns_named_like_their_own(spark):
     for stage in (corpus_pipeline.keep_quality, corpus_pipeline.keep_one_copy):
         docs = stage(spark, docs, "")
         assert [row.doc_id for row in docs.collect()] == [1]
+
+
+def test_caches_do_not_keep_text_without_spaces():
+    encoder = TextEncoder(tokenizer("byte_bpe_50k.json"))
+    text = "".join(random.Random(1).choices("日本語漢字仮名", k=5000))
+    ids = encoder.encode(f"{text} {text}")
+    assert len(ids) // 4 == len(encoder.library.encode(f"{text} {text}", add_special_tokens=False).ids)
+    assert max(map(len, [*encoder, *encoder.line_start]), default=0) <= 64
