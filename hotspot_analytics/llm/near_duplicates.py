@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotspot_analytics.llm.components import connected_components
@@ -19,9 +19,17 @@ from hotspot_analytics.session import written
 BINS = 256
 BAND_BINS = 8
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
-#: Shingles are counted by their top 16 bits, which is enough to tell common passages from rare ones.
-_COUNTED = 1 << 16
-_COUNT_SHIFT = np.uint64(48)
+#: Texts of crowded bands are sorted in so many orders, and each is compared with so many that follow it.
+#: Of 600 texts that share two thirds of their shingles, a pair at similarity 0.8 meets with probability 0.99999.
+ORDERS = 32
+NEIGHBOURS = 64
+#: So many pairs of two classes are compared in full, the most similar first.
+CLASS_PAIRS = 8
+#: Further one-permutation hashes of such texts.
+FRESH_HASHES = 4
+_KEY_BINS = np.array([np.random.RandomState(order).permutation(FRESH_HASHES * BINS)[:24] for order in range(ORDERS)])
+_PAIR_SCHEMA = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("class_a", pa.int64()),
+                          ("class_b", pa.int64()), ("alike", pa.float64())])
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -88,31 +96,63 @@ def _confirm(numerator: int, denominator: int):
     return run
 
 
-def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of the task hold a shingle of each counted group."""
-    hashes, counts = WordHashes(), np.zeros(_COUNTED, np.int64)
+def _laid_in_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each text a sketch of its shingles and its sort key in each order.
+
+    Both come from fresh minima: a key is one byte of each of 24 of them, so that texts
+    stand the closer together the more of their shingles are equal; the sketch is one bit of each.
+    """
+    hashes = WordHashes()
     for batch in batches:
+        sizes, sketches, keys = [], [], []
         for text in batch.column("text").to_pylist():
-            counts += np.bincount((shingle_set(text, hashes) >> _COUNT_SHIFT).astype(np.int64), minlength=_COUNTED)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counted", "n"])
+            shingles = shingle_set(text, hashes)
+            minima = np.concatenate([minhash(np.sort(mix(shingles + np.uint64(salt))))
+                                     for salt in range(1, FRESH_HASHES + 1)])
+            sizes.append(len(shingles))
+            sketches.append(np.packbits((minima & np.uint64(1)).astype(bool)).tobytes())
+            places = (minima >> np.uint64(8)).astype(np.uint8)[_KEY_BINS]
+            keys.append([bytes([order]) + key.tobytes() for order, key in enumerate(places)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), batch.column("class"), pa.array(sizes, pa.int64()),
+             pa.array(sketches, pa.binary()), pa.array(keys, pa.list_(pa.binary()))],
+            names=["node", "class", "size", "sketch", "keys"])
+
 
+def _alike_neighbours(numerator: int, denominator: int):
+    """Pairs of different classes that stand close in an order and have similar sketches."""
+    least, bits = numerator / denominator, FRESH_HASHES * BINS
 
-def _rarest(counts: Broadcast, numerator: int, denominator: int):
-    """Adds the rarest shingles of each text, so many that two similar texts share one of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        before = None
         for batch in batches:
-            sizes, found = [], []
-            for text in batch.column("text").to_pylist():
-                shingles = shingle_set(text, hashes)
-                common = -(-len(shingles) * numerator // denominator)
-                order = np.lexsort((shingles, counts.value[(shingles >> _COUNT_SHIFT).astype(np.int64)]))
-                sizes.append(len(shingles))
-                found.append(shingles[order[:len(shingles) - common + 1]].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, ("node", "class", "apart")), pa.array(sizes, pa.int64()),
-                 pa.array(found, pa.list_(pa.int64()))], names=["node", "class", "apart", "size", "rarest"])
+            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
+            done = 0 if before is None else before.num_rows
+            nodes = np.array(rows.column("node").to_pylist(), object)
+            order = np.array([key[0] for key in rows.column("key").to_pylist()])
+            group, size = rows.column("class").to_numpy(), rows.column("size").to_numpy()
+            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(size), -1)
+            # Three standard deviations of the estimate; short texts fill few bins, so theirs is less sure.
+            slack = 3 * np.sqrt((1 - least ** 2) / (bits * -np.expm1(-size / BINS)))
+            found = []
+            for gap in range(1, NEIGHBOURS + 1):
+                one = np.arange(max(0, done - gap), len(size) - gap)
+                two = one + gap
+                open_ = ((group[one] != group[two]) & (order[one] == order[two]) &
+                         (denominator * np.minimum(size[one], size[two])
+                          >= numerator * np.maximum(size[one], size[two])))
+                one, two = one[open_], two[open_]
+                alike = 1 - 2 * np.bitwise_count(sketch[one] ^ sketch[two]).sum(axis=1, dtype=np.int64) / bits
+                close = alike >= least - np.maximum(slack[one], slack[two])
+                one, two = one[close], two[close]
+                swap = group[one] > group[two]
+                one, two = np.where(swap, two, one), np.where(swap, one, two)
+                found.append(pd.DataFrame({"a": nodes[one], "b": nodes[two], "class_a": group[one],
+                                           "class_b": group[two], "alike": alike[close]}))
+            pairs = pd.concat(found).drop_duplicates(["a", "b"]).sort_values(["alike", "a", "b"])
+            pairs = pairs.groupby(["class_a", "class_b"]).tail(CLASS_PAIRS)
+            yield pa.RecordBatch.from_pandas(pairs, _PAIR_SCHEMA, preserve_index=False)
+            before = rows.slice(max(0, len(size) - NEIGHBOURS)).to_batches()[0]
     return run
 
 
@@ -120,29 +160,22 @@ def _pairs_apart(starred: DataFrame, classes: DataFrame, texts: DataFrame,
                  numerator: int, denominator: int) -> DataFrame:
     """Pairs (a, b) of different classes that may be similar, for all bands that hold several classes.
 
-    In each band, the nodes outside the centre's class are searched for among all nodes, by a
-    join on their rarest shingles. What many different texts share is hardly among these.
+    The nodes of these bands are sorted in ORDERS ways, and each is compared by sketch with
+    the NEIGHBOURS nodes that follow it. The pairs thus grow with the nodes, however
+    many share a band. Of two classes only the most similar pairs are returned: one link joins them.
     """
-    apart = written(_outside_centre(starred, classes).select("band", "node"), "apart")
-    nodes = (starred.join(apart.select("band").distinct(), "band", "left_semi").select("node").distinct()
-             .join(apart.select("node", F.lit(True).alias("apart")).distinct(), "node", "left")
-             .join(classes, "node", "left")
-             .select("node", F.coalesce("component", "node").alias("class"), F.coalesce("apart", F.lit(False)).alias("apart")))
-    involved = written(nodes.join(texts, "node"), "involved")
-    counted = (involved.select("text").mapInArrow(_shingle_counts, "counted long, n long")
-               .groupBy("counted").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(_COUNTED, np.int64)
-    counts[counted.column("counted").to_numpy()] = counted.column("n").to_numpy()
-    shared = starred.sparkSession.sparkContext.broadcast(counts)
-    rarest = written(involved.mapInArrow(
-        _rarest(shared, numerator, denominator),
-        "node binary, class binary, apart boolean, size long, rarest array<long>")
-        .select("node", "class", "apart", "size", F.explode("rarest").alias("shingle")), "rarest")
-    one, other = rarest.where("apart").alias("one"), rarest.alias("other")
-    return (one.join(other, F.expr(f"""one.shingle = other.shingle and one.class <> other.class
-                and (not other.apart or one.node < other.node)
-                and {denominator} * least(one.size, other.size) >= {numerator} * greatest(one.size, other.size)"""))
-            .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
+    crowded = _outside_centre(starred, classes).select("band").distinct()
+    nodes = (starred.join(crowded, "band", "left_semi").select("node").distinct().join(classes, "node", "left")
+             .select("node", F.xxhash64(F.coalesce("component", "node")).alias("class")))
+    laid = written(nodes.join(texts, "node").mapInArrow(
+        _laid_in_orders, "node binary, class long, size long, sketch binary, keys array<binary>"), "orders")
+    pairs = (laid.select("node", "class", "size", "sketch", F.explode("keys").alias("key"))
+             .repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+             .mapInArrow(_alike_neighbours(numerator, denominator),
+                         "a binary, b binary, class_a long, class_b long, alike double")
+             .dropDuplicates(["a", "b"]))
+    best = Window.partitionBy("class_a", "class_b").orderBy(F.desc("alike"), "a", "b")
+    return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CLASS_PAIRS).select("a", "b")
 
 
 def _outside_centre(starred: DataFrame, classes: DataFrame) -> DataFrame:
@@ -163,9 +196,9 @@ def near_duplicates(docs: DataFrame, numerator: int = 80, denominator: int = 100
     Equal sets form one node before any search. Nodes that share a band are
     candidates, but a band's nodes are only compared with its centre, the node
     that shares bands with most others: a band of n nodes gives n - 1 pairs. Nodes that
-    stay apart from their centre get a new centre in each further round. Bands that hold
-    several classes after the last round are searched exactly, by the rarest
-    shingles of their nodes. Every link is confirmed on the whole sets.
+    stay apart from their centre get a new centre in each further round. The nodes of bands
+    that hold several classes after the last round are sorted by further hashes, and
+    neighbours are compared. Every link is confirmed on the whole sets.
 
     A document without words is linked with nothing. Rows with a null doc_id come
     back with a null component and kept = true, and link nothing. Rows that repeat a doc_id
