@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotspot_analytics.llm.tokens import TextEncoder
+from hotspot_analytics.llm.tokens import TextEncoder, load_tokenizer
 from hotspot_analytics.session import written
 
 END_ID = 0
@@ -112,29 +112,32 @@ class Decoder:
         return out.reshape(-1)[:n_ids]
 
 
-def _encoded(tokenizer: str):
+def _encoded(tokenizer: str, id_type: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer), END_ID.to_bytes(4, "little")
         for batch in batches:
-            ids = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
+            ids = [np.frombuffer(encoder.encode(text) + end, "<u4").astype(id_type).tobytes()
+                   for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())],
                                              names=["doc_id", "ids"])
     return run
 
 
-def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            found[:len(total)] += total
-            total = found
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())],
-                                     names=["id", "n"])
+def _id_counts(id_type: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                found = np.bincount(np.frombuffer(ids.as_buffer(), id_type), minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())],
+                                         names=["id", "n"])
+    return run
 
 
-def _blocks(lengths: np.ndarray):
+def _blocks(lengths: np.ndarray, id_type: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, _ = canonical_codes(lengths)
         part, start = TaskContext.get().partitionId(), 0
@@ -153,7 +156,7 @@ def _blocks(lengths: np.ndarray):
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 docs.append(doc)
-                texts.append(np.frombuffer(ids.as_py(), "<u4"))
+                texts.append(np.frombuffer(ids.as_py(), id_type))
                 size += len(texts[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -170,16 +173,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     Each document is its ids and an end id 0; a null or empty text is the end id
     alone. Rows with a null doc_id come first, rows with equal ones side by side.
     """
+    # Ids are stored and shuffled in two bytes each where the vocabulary allows it.
+    id_type = "<u2" if max(load_tokenizer(tokenizer).get_vocab().values()) < 1 << 16 else "<u4"
     encoded = written(docs.select("doc_id", "text").mapInArrow(
-        _encoded(tokenizer), "doc_id long, ids binary"), "token-ids")
+        _encoded(tokenizer, id_type), "doc_id long, ids binary"), "token-ids")
     # One row per id of the vocabulary: bounded, whatever the number of documents.
-    counts = (encoded.select("ids").mapInArrow(_id_counts, "id long, n long")
+    counts = (encoded.select("ids").mapInArrow(_id_counts(id_type), "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     totals = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     totals[counts["id"]] = counts["n"]
     lengths = code_lengths(totals)
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_blocks(lengths), BLOCK_SCHEMA).write.parquet(f"{path}/blocks.parquet"))
+     .mapInArrow(_blocks(lengths, id_type), BLOCK_SCHEMA).write.parquet(f"{path}/blocks.parquet"))
     encoded.sparkSession.createDataFrame([(lengths.tolist(),)], "lengths array<long>").write.parquet(
         f"{path}/code.parquet")
 
