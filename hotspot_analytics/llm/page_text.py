@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from hotspot_analytics.session import written
 
-#: A subtree is part of a site's template if it stands beside at least so many different articles.
+#: A subtree is part of a site's template if it stands beside at least so many different articles,
+#: and beside at least this share of all the articles of the host.
 TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.2
 
 #: Elements that are never part of the article.
 FURNITURE = set("nav header footer aside form menu dialog button select textarea template noscript iframe "
@@ -29,6 +31,8 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 #: Elements that make up the text of an article.
 PROSE = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd td th tr tbody thead table pre blockquote figure figcaption "
             "hr".split())
+#: Those of them that hold a single piece of it.
+LINES = PROSE - set("ul ol dl table tbody thead".split())
 #: Elements that a start tag of the named kind closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -36,7 +40,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 _OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|"
                     r"notice|sidebar|menu|nav(?:igation|bar)?|breadcrumbs?|footer|comments?|replies|"
                     r"newsletter|subscribe|share|social|related|popup|modal)(?:$|[\s_-])", re.IGNORECASE)
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+#: A tag ends before the next "<" outside quotes, so that pages full of unclosed tags are read in linear time.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>",
+                    re.DOTALL)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -52,7 +58,13 @@ class Element:
 def parse(page: str) -> Element:
     """The page as a tree. Unclosed and stray tags are mended as browsers do, roughly."""
     root = Element("")
-    stack, place = [root], 0
+    stack, place, unclosed = [root], 0, Counter()
+
+    def leave() -> str:
+        tag = stack.pop().tag
+        unclosed[tag] -= 1
+        return tag
+
     while place < len(page):
         token = _TOKEN.search(page, place)
         end = token.start() if token else len(page)
@@ -65,16 +77,16 @@ def parse(page: str) -> Element:
             continue
         tag = token[2].lower()
         if token[1]:
-            if any(e.tag == tag for e in stack[1:]):
-                while stack.pop().tag != tag:
+            if unclosed[tag]:
+                while leave() != tag:
                     pass
             continue
         if tag not in INLINE and stack[-1].tag == "p":
-            stack.pop()
+            leave()
         while stack[-1].tag in CLOSES.get(tag, ()):
-            stack.pop()
+            leave()
         named = " ".join(filter(None, (x for m in _NAMED.findall(token[3]) for x in m))) if token[3] else ""
-        element = Element(tag, tag in FURNITURE or bool(named and tag not in ("body", "html", "article", "main")
+        element = Element(tag, tag in FURNITURE or bool(named and tag not in ("body", "html", "main")
                                                         and _OTHER.search(named)))
         stack[-1].parts.append(element)
         if tag in RAW:
@@ -83,6 +95,7 @@ def parse(page: str) -> Element:
             element.other = True
         elif tag not in VOID and not token[3].endswith("/"):
             stack.append(element)
+            unclosed[tag] += 1
     return root
 
 
@@ -112,8 +125,9 @@ def hash_subtrees(root: Element) -> None:
 def removable(root: Element) -> list[int]:
     """Hashes of the subtrees that may belong to a site's template.
 
-    Articles and what encloses them may not, nor may parts of a line, nor paragraphs,
-    headings and lists inside an article: a copied article and a stock phrase are its own text.
+    Articles and what encloses them may not, nor may parts of a line, single paragraphs,
+    headings and items, nor lists and tables of an article: a copied article and a stock
+    phrase are a page's own text.
     """
     holds_article: set[int] = set()
     found = []
@@ -121,16 +135,29 @@ def removable(root: Element) -> list[int]:
         if element.tag in ("article", "main") or any(
                 id(part) in holds_article for part in element.parts if isinstance(part, Element)):
             holds_article.add(id(element))
-        elif element.tag and element.tag not in INLINE and not (inside and element.tag in PROSE):
+        elif element.tag and element.tag not in INLINE and element.tag not in (PROSE if inside else LINES):
             found.append(element.code - (1 << 64) if element.code >> 63 else element.code)
     return found
 
 
 def main_text(root: Element, template: set[int]) -> str:
-    """Blocks of the article, or of the whole page if it has none, without removed subtrees."""
-    articles = Counter(element.tag for element, _ in walk(root) if element.tag in ("article", "main"))
-    wanted = next((tag for tag in ("article", "main") if articles[tag]), "")
+    """The page's own text, without removed subtrees.
+
+    It is that of its articles, unless the main element has more than twice as much: then the
+    articles are teasers. A page with neither gives all its text.
+    """
     can_go = template.intersection(removable(root)) if template else template
+    tags = {element.tag for element, _ in walk(root) if not element.other}
+    main = text_within(root, "main", can_go) if "main" in tags else ""
+    if "article" in tags:
+        articles = text_within(root, "article", can_go)
+        if articles and 2 * len(articles) >= len(main):
+            return articles
+    return main or text_within(root, "", can_go)
+
+
+def text_within(root: Element, wanted: str, can_go: set[int]) -> str:
+    """Blocks of text inside elements of the wanted kind ("": everywhere), without what can go."""
     blocks, line = [], []
 
     def close() -> None:
@@ -183,11 +210,12 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
+                      template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """Per page: page_id, url, text (blocks joined by an empty line) and n_chars.
 
     Every element subtree is hashed and counted per host. One that stands beside at least
-    `template_pages` different articles belongs to the site's template and is
+    `template_pages` different articles, and `template_share` of all those of the host, belongs to the site's template and is
     deleted, as are elements that HTML or their class name as menus, adverts, forms, notices or comments.
     A null or empty page gives an empty text; pages without a host in their url are one site.
     Rows stay as they come, also with null or repeated ids; other columns are ignored.
@@ -196,8 +224,10 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) ->
                          F.lower(F.coalesce(F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1), F.lit(""))).alias("host"))
     subtrees = written(pages.mapInArrow(_hashes, "page long, host string, article long, codes array<long>"), "subtrees")
     placed = subtrees.select("page", "host", "article", F.explode("codes").alias("code"))
+    articles = subtrees.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     template = (placed.select("host", "code", "article").distinct().groupBy("host", "code").count()
-                .where(F.col("count") >= template_pages).select("host", "code"))
+                .where(F.col("count") >= template_pages).join(articles, "host")
+                .where(F.col("count") >= template_share * F.col("articles")).select("host", "code"))
     repeated = (placed.join(template, ["host", "code"]).groupBy("page")
                 .agg(F.collect_set("code").alias("template")))
     return (pages.join(repeated, "page", "left").select("page_id", "url", "html", "template")
