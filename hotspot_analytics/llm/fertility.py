@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import struct
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +120,21 @@ def measure(text: str | None, pieces: WordPieces, hashes: WordHashes) -> tuple:
             relative_entropy(ids))
 
 
+@lru_cache(maxsize=1 << 16)
+def script(letter: str) -> str:
+    """The script of a letter, as its Unicode name begins ("LATIN", "CJK"); empty for other characters."""
+    return unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
+
+
+def main_script(text: str | None) -> str:
+    """The script of most letters of the text; on ties the first by name, "und" without letters."""
+    counts = Counter()
+    for letter, n in Counter(text or "").items():
+        counts[script(letter)] += n
+    del counts[""]
+    return min(counts, key=lambda name: (-counts[name], name), default="und")
+
+
 def _measures(model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, hashes = WordPieces(model_file), WordHashes()
@@ -124,7 +142,9 @@ def _measures(model_file: str):
             rows = [measure(text, pieces, hashes) for text in batch.column("text").to_pylist()]
             columns = [pa.array(list(c), pa.int64() if i < 6 else pa.float64())
                        for i, c in enumerate(zip(*rows) if rows else [[]] * len(_TEXT_COLUMNS))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("language"), *columns],
+            languages = [main_script(text) if language is None else language for language, text in
+                         zip(batch.column("language").to_pylist(), batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()), *columns],
                                              names=["doc_id", "language", *_TEXT_COLUMNS])
     return run
 
@@ -134,8 +154,8 @@ def quality_verdicts(docs: DataFrame, model_file: str) -> DataFrame:
 
     A document fails the base rules with fewer than 50 words, or if more than half
     of its words lie in repeated 3-word windows. The others are held against
-    bands around the median of their language (column ``lang``, "und" if it is null
-    or absent): letters per token, share of tokens that are single fallback
+    bands around the median of their language (column ``lang``; where it is null
+    or absent, the script of most letters): letters per token, share of tokens that are single fallback
     bytes, and entropy of the tokens relative to a text without any repetition, taken
     over runs of equal length so that long texts are held to the same band. Markup,
     symbols and mangled text need more tokens per letter than the language does.
@@ -143,7 +163,7 @@ def quality_verdicts(docs: DataFrame, model_file: str) -> DataFrame:
     Medians are taken over all documents with enough words. A null text has no
     words. Rows stay as they come, also with null or repeated ids.
     """
-    language = F.coalesce("lang", F.lit("und")) if "lang" in docs.columns else F.lit("und")
+    language = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     measured = written(docs.select("doc_id", language.alias("language"), "text").mapInArrow(
         _measures(model_file), "doc_id long, language string, " + ", ".join(
             f"{name} {'long' if i < 6 else 'double'}" for i, name in enumerate(_TEXT_COLUMNS)))

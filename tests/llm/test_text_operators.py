@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -216,6 +217,38 @@ def test_page_text_without_site_furniture(spark):
     assert texts[10] == "One\n\nTwo" and texts[11] == texts[None] == ""
 
 
+def test_page_text_prefers_the_story_to_teasers_and_comments(spark):
+    story = "A long story about the river and the town. " * 5
+    bodies = [f"<article class='teaser'>Read more</article><main><h1>River</h1><p>{story}</main>",
+              f"<article><p>{story}</article><article class='comment'>Well said</article>"]
+    # Pages without an article element: what a site repeats goes, but not its headings and short answers.
+    bodies += [f"<div><ul><li>Home<li>Shop</ul></div><h2>References</h2><p>{story} {i}<p>Yes" for i in range(6)]
+    pages = spark.createDataFrame([(i, f"https://{'a' if i > 1 else i}.example.org/{i}", body)
+                                   for i, body in enumerate(bodies)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    assert texts[0] == f"River\n\n{story.strip()}" and texts[1] == story.strip()
+    assert all(texts[i + 2] == f"References\n\n{story.strip()} {i}\n\nYes" for i in range(6))
+
+
+def test_pages_of_unclosed_tags_are_read_in_linear_time():
+    for piece in ("<a ", "<a", "<!", "<a '", '<a "', "<div></p>", "<!--"):
+        start = time.monotonic()
+        page_text.main_text(page_text.parse(piece * (400_000 // len(piece))), set())
+        assert time.monotonic() - start < 10, piece
+
+
+def test_quality_bands_follow_the_script_without_languages(spark):
+    chinese = "石头河流早晨安静鸟儿小信回家明亮走路七个下面"
+    pick = random.Random(2)
+    texts = [prose(i, 80) for i in range(12)]
+    texts += [" ".join("".join(pick.choices(chinese, k=8)) for _ in range(80)) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = fertility.quality_verdicts(docs, tokenizer("piece_bpe_32k.model")).collect()
+    assert all(row.kept for row in got)
+    assert [fertility.main_script(t) for t in (None, "12 !", "ab", "ж ab", "жя", "漢字a")] == [
+        "und", "und", "LATIN", "LATIN", "CYRILLIC", "CJK"]
+
+
 def test_quality_statistics_match_brute_force(spark):
     texts = ODD + [prose(i, 80) for i in range(8)] + ["a b c d\na b c d\n\n \nx <|>"] + ["## ".join(prose(99, 90).split(" "))]
     rows = frame(spark, texts)
