@@ -65,8 +65,8 @@ def source_address_history(conns: DataFrame) -> DataFrame:
     days = (runs.groupBy(*address, "day")
             .agg(F.max("run").alias("runs"), F.min_by("src_mac", "run").alias("opener"),
                  F.max_by("src_mac", "run").alias("closer"))
-            .withColumn("continued", F.coalesce(F.col("opener") == F.lag("closer").over(by_day), F.lit(False))
-                        .cast("long"))
+            .withColumn("continued", (F.col("opener").eqNullSafe(F.lag("closer").over(by_day))
+                                      & (F.row_number().over(by_day) > 1)).cast("long"))
             .withColumn("before", F.sum(F.col("runs") - F.col("continued")).over(by_day) - F.col("runs"))
             .select(*address, "day", "before"))
     return (runs.join(days, [*address, "day"])

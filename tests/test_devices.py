@@ -34,6 +34,12 @@ def test_address_periods_run_over_midnight(spark):
         (1, "a", 1), (2, "b", 1), (3, "a", 2), (4, "b", 2), (5, "a", 1)]
 
 
+def test_periods_of_an_unknown_device_run_over_midnight(spark):
+    rows = [(0, None, "i", "x"), (8000, None, "i", "x"), (9000, "a", "i", "x"), (100_000, None, "i", "x")]
+    got = devices.source_address_history(facts(spark, rows)).orderBy("period").collect()
+    assert [(r.period, r.src_mac, r.connections) for r in got] == [(1, None, 2), (2, "a", 1), (3, None, 1)]
+
+
 def test_changed_lines_break_the_seal(spark):
     lines = spark.createDataFrame([("f", i, f"line {i}") for i in range(1, 2500)] + [("g", 1, "")],
                                   "file string, line_no long, line string")
