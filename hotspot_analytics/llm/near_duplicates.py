@@ -1,13 +1,12 @@
-"""Near-duplicate documents by one-permutation MinHash and star-shaped candidates."""
+"""Near-duplicate documents by one-permutation MinHash, star-shaped candidates and an exact search of what they leave."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotspot_analytics.llm.components import connected_components
@@ -15,21 +14,13 @@ from hotspot_analytics.llm.shingles import WordHashes, mix, shingle_set
 from hotspot_analytics.session import written
 
 #: Bins of the one-permutation hash, and how many neighbouring bins form one band.
-#: A pair at similarity 0.85 shares at least one of the 32 bands with probability 0.99996.
+#: A pair at similarity 0.8 shares at least one of the 42 bands with probability 0.999997.
 BINS = 256
-BAND_BINS = 8
+BAND_BINS = 6
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
-#: Texts of crowded bands are sorted in so many orders, and each is compared with so many that follow it.
-#: Of 600 texts that share two thirds of their shingles, a pair at similarity 0.8 meets with probability 0.99999.
-ORDERS = 32
-NEIGHBOURS = 64
-#: So many pairs of two classes are compared in full, the most similar first.
-CLASS_PAIRS = 8
-#: Further one-permutation hashes of such texts.
-FRESH_HASHES = 4
-_KEY_BINS = np.array([np.random.RandomState(order).permutation(FRESH_HASHES * BINS)[:24] for order in range(ORDERS)])
-_PAIR_SCHEMA = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("class_a", pa.int64()),
-                          ("class_b", pa.int64()), ("alike", pa.float64())])
+#: Texts of a band that are compared by one task at a time, and the bits that their parity maps may take together.
+BLOCK_TEXTS = 1024
+BLOCK_BITS = 1 << 28
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -56,7 +47,7 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
 
 def bands(signature: np.ndarray) -> np.ndarray:
     """One hash per band of the signature; the band's number is part of it."""
-    rows = signature.reshape(-1, BAND_BINS)
+    rows = signature[:BINS // BAND_BINS * BAND_BINS].reshape(-1, BAND_BINS)
     code = np.arange(1, len(rows) + 1, dtype=np.uint64)
     for column in rows.T:
         code = mix(code * np.uint64(31) + column)
@@ -96,86 +87,93 @@ def _confirm(numerator: int, denominator: int):
     return run
 
 
-def _laid_in_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds to each text a sketch of its shingles and its sort key in each order.
+def parity_map(shingles: np.ndarray, level: int) -> bytes:
+    """4 * 2**level bits, at least 64: whether an odd number of shingles fall on each.
 
-    Both come from fresh minima: a key is one byte of each of 24 of them, so that texts
-    stand the closer together the more of their shingles are equal; the sketch is one bit of each.
+    Two sets differ by at least as many shingles as their maps differ by bits.
     """
-    hashes = WordHashes()
-    for batch in batches:
-        sizes, sketches, keys = [], [], []
-        for text in batch.column("text").to_pylist():
-            shingles = shingle_set(text, hashes)
-            minima = np.concatenate([minhash(np.sort(mix(shingles + np.uint64(salt))))
-                                     for salt in range(1, FRESH_HASHES + 1)])
-            sizes.append(len(shingles))
-            sketches.append(np.packbits((minima & np.uint64(1)).astype(bool)).tobytes())
-            places = (minima >> np.uint64(8)).astype(np.uint8)[_KEY_BINS]
-            keys.append([bytes([order]) + key.tobytes() for order, key in enumerate(places)])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), batch.column("class"), pa.array(sizes, pa.int64()),
-             pa.array(sketches, pa.binary()), pa.array(keys, pa.list_(pa.binary()))],
-            names=["node", "class", "size", "sketch", "keys"])
+    width = max(6, level + 2)
+    places = (shingles >> np.uint64(64 - width)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=1 << width) & 1).astype(bool)).tobytes()
+
+
+def _mapped(numerator: int, denominator: int):
+    """Adds to each text its parity maps: one for each level, a doubling of the set size, that may hold similar texts.
+
+    Of two similar texts, the larger has a map at the level of the smaller.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows, levels, sizes, maps = [], [], [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                shingles = shingle_set(text, hashes)
+                least = max(1, -(-len(shingles) * numerator // denominator))
+                for level in range(least.bit_length() - 1, len(shingles).bit_length()):
+                    rows.append(row)
+                    levels.append(level)
+                    sizes.append(len(shingles))
+                    maps.append(parity_map(shingles, level))
+            texts = batch.select(["node", "class"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*texts.columns, pa.array(levels, pa.int32()), pa.array(sizes, pa.int64()), pa.array(maps, pa.binary())],
+                names=["node", "class", "level", "size", "map"])
+    return run
 
 
-def _alike_neighbours(numerator: int, denominator: int):
-    """Pairs of different classes that stand close in an order and have similar sketches."""
-    least, bits = numerator / denominator, FRESH_HASHES * BINS
+def _compared(numerator: int, denominator: int):
+    """Pairs of texts of different classes, one of each block, whose parity maps do not rule out that they are similar."""
+    def opened(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+        rows = block.values
+        maps = np.frombuffer(b"".join(rows.field("map").to_pylist()), np.uint64).reshape(len(rows), -1)
+        return (np.array(rows.field("node").to_pylist(), object), rows.field("class").to_numpy(),
+                rows.field("size").to_numpy(), np.ascontiguousarray(maps.T))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
         for batch in batches:
-            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-            done = 0 if before is None else before.num_rows
-            nodes = np.array(rows.column("node").to_pylist(), object)
-            order = np.array([key[0] for key in rows.column("key").to_pylist()])
-            group, size = rows.column("class").to_numpy(), rows.column("size").to_numpy()
-            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(size), -1)
-            # Three standard deviations of the estimate; short texts fill few bins, so theirs is less sure.
-            slack = 3 * np.sqrt((1 - least ** 2) / (bits * -np.expm1(-size / BINS)))
-            found = []
-            for gap in range(1, NEIGHBOURS + 1):
-                one = np.arange(max(0, done - gap), len(size) - gap)
-                two = one + gap
-                open_ = ((group[one] != group[two]) & (order[one] == order[two]) &
-                         (denominator * np.minimum(size[one], size[two])
-                          >= numerator * np.maximum(size[one], size[two])))
-                one, two = one[open_], two[open_]
-                alike = 1 - 2 * np.bitwise_count(sketch[one] ^ sketch[two]).sum(axis=1, dtype=np.int64) / bits
-                close = alike >= least - np.maximum(slack[one], slack[two])
-                one, two = one[close], two[close]
-                swap = group[one] > group[two]
-                one, two = np.where(swap, two, one), np.where(swap, one, two)
-                found.append(pd.DataFrame({"a": nodes[one], "b": nodes[two], "class_a": group[one],
-                                           "class_b": group[two], "alike": alike[close]}))
-            pairs = pd.concat(found).drop_duplicates(["a", "b"]).sort_values(["alike", "a", "b"])
-            pairs = pairs.groupby(["class_a", "class_b"]).tail(CLASS_PAIRS)
-            yield pa.RecordBatch.from_pandas(pairs, _PAIR_SCHEMA, preserve_index=False)
-            before = rows.slice(max(0, len(size) - NEIGHBOURS)).to_batches()[0]
+            for one, two in zip(batch.column("one"), batch.column("two")):
+                nodes, classes, sizes, maps = opened(one)
+                others, other_classes, other_sizes, other_maps = opened(two)
+                a, b = [], []
+                for place, other in enumerate(others):
+                    differ = np.bitwise_count(maps ^ other_maps[:, place:place + 1]).sum(axis=0, dtype=np.uint32)
+                    # Similar sets have numerator / denominator of their union in common and differ by the rest.
+                    total = sizes + other_sizes[place]
+                    near = nodes[(classes != other_classes[place])
+                                 & ((total - differ) * (numerator + denominator) >= 2 * numerator * total)]
+                    a += [min(node, other) for node in near]
+                    b += [max(node, other) for node in near]
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
     return run
 
 
 def _pairs_apart(starred: DataFrame, classes: DataFrame, texts: DataFrame,
                  numerator: int, denominator: int) -> DataFrame:
-    """Pairs (a, b) of different classes that may be similar, for all bands that hold several classes.
+    """All pairs (a, b) of different classes that share a band and may be similar.
 
-    The nodes of these bands are sorted in ORDERS ways, and each is compared by sketch with
-    the NEIGHBOURS nodes that follow it. The pairs thus grow with the nodes, however
-    many share a band. Of two classes only the most similar pairs are returned: one link joins them.
+    Every two nodes of a band are compared by parity maps, which rule out only pairs that are not
+    similar. Large bands are cut into blocks, and each two blocks are a row of their own, so that
+    neither the memory nor the time of a task grows with the band.
     """
     crowded = _outside_centre(starred, classes).select("band").distinct()
-    nodes = (starred.join(crowded, "band", "left_semi").select("node").distinct().join(classes, "node", "left")
+    members = starred.join(crowded, "band", "left_semi").select("band", "node")
+    nodes = (members.select("node").distinct().join(classes, "node", "left")
              .select("node", F.xxhash64(F.coalesce("component", "node")).alias("class")))
-    laid = written(nodes.join(texts, "node").mapInArrow(
-        _laid_in_orders, "node binary, class long, size long, sketch binary, keys array<binary>"), "orders")
-    pairs = (laid.select("node", "class", "size", "sketch", F.explode("keys").alias("key"))
-             .repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-             .mapInArrow(_alike_neighbours(numerator, denominator),
-                         "a binary, b binary, class_a long, class_b long, alike double")
-             .dropDuplicates(["a", "b"]))
-    best = Window.partitionBy("class_a", "class_b").orderBy(F.desc("alike"), "a", "b")
-    return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CLASS_PAIRS).select("a", "b")
+    maps = written(nodes.join(texts, "node").mapInArrow(
+        _mapped(numerator, denominator), "node binary, class long, level int, size long, map binary"), "maps")
+    placed = members.join(maps, "node")
+    room = F.greatest(F.lit(1), F.least(F.lit(BLOCK_TEXTS), F.floor(BLOCK_BITS / F.pow(F.lit(2), F.col("level") + 2))))
+    groups = (placed.groupBy("band", "level")
+              .agg(F.count("*").alias("n"), F.min("class").alias("first"), F.max("class").alias("last"))
+              .where("first <> last").select("band", "level", F.ceil(F.col("n") / room).alias("blocks")))
+    blocks = written(placed.join(groups, ["band", "level"])
+                     .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+                     .groupBy("band", "level", "blocks", "block")
+                     .agg(F.collect_list(F.struct("node", "class", "size", "map")).alias("texts")), "blocks")
+    earlier = blocks.select("band", "level", F.explode(F.expr("sequence(block, blocks - 1)")).alias("block"),
+                            F.col("texts").alias("one"))
+    return (earlier.join(blocks.withColumnRenamed("texts", "two"), ["band", "level", "block"]).select("one", "two")
+            .mapInArrow(_compared(numerator, denominator), "a binary, b binary").distinct())
 
 
 def _outside_centre(starred: DataFrame, classes: DataFrame) -> DataFrame:
@@ -196,9 +194,9 @@ def near_duplicates(docs: DataFrame, numerator: int = 80, denominator: int = 100
     Equal sets form one node before any search. Nodes that share a band are
     candidates, but a band's nodes are only compared with its centre, the node
     that shares bands with most others: a band of n nodes gives n - 1 pairs. Nodes that
-    stay apart from their centre get a new centre in each further round. The nodes of bands
-    that hold several classes after the last round are sorted by further hashes, and
-    neighbours are compared. Every link is confirmed on the whole sets.
+    stay apart from their centre get a new centre in each further round. In bands that hold
+    several classes after the last round, every two nodes of different classes are compared, so
+    that no link within a band is lost. Every link is confirmed on the whole sets.
 
     A document without words is linked with nothing. Rows with a null doc_id come
     back with a null component and kept = true, and link nothing. Rows that repeat a doc_id

@@ -87,6 +87,28 @@ def test_near_duplicates_around_a_shared_passage(spark):
     assert got == {i: i - i % 2 for i in range(600)}
 
 
+def test_every_similar_pair_of_a_band_is_a_candidate(spark):
+    pick = random.Random(8)
+    fresh = lambda n: " ".join(f"w{pick.randrange(10 ** 9)}" for _ in range(n))
+    passage, texts = fresh(240), []
+    # Twenty similar pairs between the same two classes, among texts that share two thirds of their shingles.
+    for _ in range(20):
+        own = fresh(45)
+        texts += [f"{passage} {own} {fresh(25)}", f"{passage} {own} {fresh(25)}"]
+    texts += [f"{passage} {fresh(70)}" for _ in range(200)]
+    rows = [(f"{place:04}".encode(), text) for place, text in enumerate(texts)]
+    nodes = spark.createDataFrame(rows, "node binary, text string")
+    classes = spark.createDataFrame([(node, b"0000" if place % 2 == 0 else b"0001")
+                                     for place, (node, _) in enumerate(rows) if place < 40], "node binary, component binary")
+    starred = nodes.select(F.lit(1).cast("long").alias("band"), "node", F.lit(1).alias("reach"), F.lit(b"0000").alias("centre"))
+    found = {(bytes(row.a), bytes(row.b)) for row in near_duplicates._pairs_apart(starred, classes, nodes, 80, 100).collect()}
+    sets = {node: set(zip(*(text.split()[i:] for i in range(5)))) for node, text in rows}
+    group = {row.node: row.component for row in classes.collect()}
+    alike = {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+             if group.get(a, a) != group.get(b, b) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(alike) == 20 and found == alike
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_library(name):
     encoder, library = TextEncoder(tokenizer(name), limit=200), load_tokenizer(tokenizer(name))
