@@ -103,6 +103,11 @@ def _group_array(df: DataFrame, text: str, pattern: str, n: int, search: bool,
     return df.withColumn(out, F.when(has_sep, slow).otherwise(fast)).drop(spl)
 
 
+def with_raw_line(lines: DataFrame) -> DataFrame:
+    """Add ``raw_line``: the line without outer whitespace, empty for a null one."""
+    return lines.withColumn("raw_line", strip_ws(F.coalesce(F.col("line"), F.lit(""))))
+
+
 def parse_stage(lines: DataFrame, year, lenient: bool = False) -> DataFrame:
     """Every input line with its parse outcome.
 
@@ -115,7 +120,7 @@ def parse_stage(lines: DataFrame, year, lenient: bool = False) -> DataFrame:
     signed 32 bits become null.
     """
     pattern = LENIENT_PATTERN if lenient else STRICT_PATTERN
-    staged = lines.withColumn("raw_line", strip_ws(F.coalesce(F.col("line"), F.lit(""))))
+    staged = with_raw_line(lines)
     staged = _group_array(staged, "raw_line", pattern, len(_GROUPS), False, "_g")
     g = {k: F.get(F.col("_g"), i) for i, k in enumerate(_GROUPS)}
     staged = staged.withColumn("_endpoints", g["endpoints"])

@@ -41,11 +41,12 @@ def missing_facts(lines: DataFrame, hotspots: DataFrame, conns: DataFrame, year:
     """
     names = hotspots.groupBy(F.col("name").alias("hotspot_name")).agg(F.min("id").alias("hotspot_id"))
     events = accepted_connections(lines, year).join(names, "hotspot_name", "left")
-    copies = Window.partitionBy(*EVENT).orderBy("file", "line_no")
-    events = events.withColumn("copy", F.row_number().over(copies))
-    stored = conns.where(F.col("hotspot_id").isNotNull()).groupBy(*EVENT).agg(F.count(F.lit(1)).alias("facts"))
-    alike = F.lit(True)
-    for name in EVENT:
-        alike = alike & events[name].eqNullSafe(stored[name])
-    return (events.join(stored, alike & (events["copy"] <= stored["facts"]), "left_anti")
+    # Facts and events are shuffled once, into the same groups; in each the facts come first.
+    stored = conns.where(F.col("hotspot_id").isNotNull()).select(*EVENT, F.lit(1).alias("stored"))
+    rows = (events.select("file", "line_no", "hotspot_name", *EVENT, F.lit(0).alias("stored"))
+            .unionByName(stored, allowMissingColumns=True))
+    alike = Window.partitionBy(*EVENT).orderBy(F.desc("stored"), "file", "line_no")
+    so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("place", F.row_number().over(alike)).withColumn("facts", F.sum("stored").over(so_far))
+            .where("stored = 0 and place - facts > facts")
             .select("file", "line_no", "hotspot_name", *EVENT[1:]))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from hotspot_analytics.operators import devices, records, reports
+from hotspot_analytics.operators import devices, parsing, records, reports
 from hotspot_analytics.plans import hotspot_merge
 from hotspot_analytics.sources import store
 from pyspark.sql import functions as F
+from test_parsing import BASE
 
 START = dt.datetime(2025, 1, 31, 22, 0, tzinfo=dt.timezone.utc)
 
@@ -134,3 +135,21 @@ def test_refreshed_summaries_equal_a_rebuild(spark, tmp_path):
         stored = store.read_snapshot(spark, root, table).select(*whole.columns)
         assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
     assert refresh_summaries(spark, root) is None
+
+
+def test_missing_facts_shuffle_facts_and_events_once(spark, capsys):
+    lines = spark.createDataFrame([("f", i, BASE) for i in (3, 1, 2)], "file string, line_no long, line string")
+    host = parsing.accepted_connections(lines, 2025).first().hotspot_name
+    hotspots = spark.createDataFrame([(7, host)], "id long, name string")
+    conns = parsing.accepted_connections(lines, 2025).where("line_no > 1").withColumn("hotspot_id", F.lit(7).cast("long"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        missing = records.missing_facts(lines, hotspots, conns, 2025)
+        missing.explain()
+        shuffles = [step for step in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in step]
+        assert len([step for step in shuffles if "src_mac" in step]) == 1
+        # Two of three equal events are stored; the last one is missing.
+        assert [(row.file, row.line_no) for row in missing.collect()] == [("f", 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
