@@ -32,14 +32,15 @@ def spaced(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def template(words: Column) -> Column:
+def template(words: Column, names: bool = True) -> Column:
     """The spaced text with numbers, units behind numbers, and names as placeholders.
 
-    A name is a capitalised word behind a word that ends in lower case. Every
-    word keeps its place, so that word i of the template stands for word i of the text.
+    A name is a capitalised word behind a word that ends in lower case; without ``names`` it is a plain
+    word. Every word keeps its place, so that word i of the template stands for word i of the text.
     """
-    named = F.regexp_replace(words, r"(?<=\p{Ll} )\p{Lu}[\p{L}\p{M}]*(?= |$)", "\u0001")
-    numbered = F.regexp_replace(F.lower(named), r"(?<![^ ])\p{N}[^ ]*", NUMBER)
+    if names:
+        words = F.regexp_replace(words, r"(?<=\p{Ll} )\p{Lu}[\p{L}\p{M}]*(?= |$)", "\u0001")
+    numbered = F.regexp_replace(F.lower(words), r"(?<![^ ])\p{N}[^ ]*", NUMBER)
     units = F.regexp_replace(numbered, f"(?<=N )(?:{'|'.join(UNITS.split())})(?= |$)", UNIT)
     return F.translate(units, "\u0001", NAME)
 
@@ -57,13 +58,13 @@ def _placed(rows: DataFrame, key: str) -> DataFrame:
     Names are known by their capitals, so a text has a second template in lower
     case, in which names are plain words. It is the same however the text is capitalised.
     """
-    words = spaced("text")
     # Each word is hashed once; windows combine the hashes.
     kinds = [F.struct(F.lit(lowered).alias("lowered"),
-                      F.transform(F.split(template(text), " "), lambda word: F.xxhash64(word)).alias("words"))
-             for lowered, text in ((False, words), (True, F.lower(words)))]
+                      F.transform(F.split(template(F.col("spaced"), names=not lowered), " "),
+                                  lambda word: F.xxhash64(word)).alias("words"))
+             for lowered in (False, True)]
     has_words = F.coalesce(F.col("text").rlike(r"[\p{L}\p{M}\p{N}]"), F.lit(False))
-    return (rows.where(has_words).select(key, F.inline(F.array(*kinds)))
+    return (rows.where(has_words).select(key, spaced("text").alias("spaced")).select(key, F.inline(F.array(*kinds)))
             .select(key, "lowered", F.posexplode(windows(F.col("words"))).alias("place", "window")))
 
 

@@ -419,3 +419,10 @@ def test_caches_do_not_keep_text_without_spaces():
     ids = encoder.encode(f"{text} {text}")
     assert len(ids) // 4 == len(encoder.library.encode(f"{text} {text}", add_special_tokens=False).ids)
     assert max(map(len, [*encoder, *encoder.line_start]), default=0) <= 64
+
+
+def test_lower_case_templates_have_no_names(spark):
+    # The last word begins with a capital that has no lower-case form.
+    text = F.lit("ask Anna for 12 km of \U0001d400bc")
+    row = spark.range(1).select(contamination.template(text), contamination.template(text, names=False)).first()
+    assert tuple(row) == ("ask P for N U of P", "ask anna for N U of \U0001d400bc")
